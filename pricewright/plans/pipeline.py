@@ -1,0 +1,123 @@
+"""The weekly pricing run as one lazy plan per output.
+
+``run_pricing`` declares every output table of a run from the input tables. Seasonal rows of all
+four segments share one scan and one policy pass; carry-overs have their own. Nothing executes
+until an output is written or collected, and nothing is collected to the driver.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.config import RunConfig
+from pricewright.operators.catalog import carryover_intake, catalogue_intake, union_segments
+from pricewright.operators.channels import price_segment, segment_summary
+from pricewright.operators.consolidate import archive_prices, consolidate_prices
+from pricewright.operators.lookups import tag_protected
+from pricewright.operators.metrics import ideal_margin, stock_coverage, stock_metrics
+from pricewright.operators.policies import (
+    ratchet_to_archive,
+    revise_carryover,
+    revise_seasonal_margins,
+)
+from pricewright.operators.price_books import attach_price_books, widen_price_books
+from pricewright.operators.resellers import (
+    RESELLER_INPUT,
+    reseller_eligibility,
+    reseller_prices,
+    reseller_summary_columns,
+    reseller_target_margin,
+)
+from pricewright.sources.tables import PricingInputs
+
+SEGMENT_NAMES = ("new", "current", "last", "old", "carryover")
+
+
+def seasonal_policy(inputs: PricingInputs, cfg: RunConfig) -> DataFrame:
+    """Seasonal catalogue rows with metrics, protection tags and revised margins (all segments)."""
+    df = stock_metrics(catalogue_intake(inputs.products, cfg), cfg)
+    df = ideal_margin(tag_protected(df, inputs.protected_subcategories), cfg)
+    return revise_seasonal_margins(df, cfg)
+
+
+def carryover_policy(inputs: PricingInputs, cfg: RunConfig,
+                     previous_archive_date: str | Column | None = None) -> DataFrame:
+    """Carry-over rows with metrics, cover and revised margins.
+
+    With ``cfg.ratchet_carryovers`` the IM price is first held at the archived price of
+    ``previous_archive_date`` when that was lower.
+    """
+    df = carryover_intake(inputs.carryovers, cfg)
+    if cfg.ratchet_carryovers:
+        df = ratchet_to_archive(df, inputs.price_archive, previous_archive_date,
+                                cfg.ratchet_missing_price)
+    df = stock_coverage(stock_metrics(df, cfg), cfg.calc_date, cfg.carryover.days_in_month)
+    return revise_carryover(df, cfg).withColumn("segment", F.lit("carryover"))
+
+
+@dataclass
+class PricingRun:
+    """Every output table of one run, as lazy DataFrames."""
+
+    cfg: RunConfig
+    seasonal_detail: DataFrame
+    carryover_detail: DataFrame
+    seasonal_priced: DataFrame
+    carryover_priced: DataFrame
+    consolidated: DataFrame
+    reseller_detail: DataFrame
+    reseller_summary: DataFrame
+    archive: DataFrame
+
+    def summary(self, segment: str) -> DataFrame:
+        """Published summary of ``segment`` (new, current, last, old or carryover)."""
+        priced = self.carryover_priced if segment == "carryover" else self.seasonal_priced
+        return segment_summary(priced, segment)
+
+    def detail(self, segment: str) -> DataFrame:
+        """Policy detail of ``segment``, every intermediate column included."""
+        if segment == "carryover":
+            return self.carryover_detail
+        return self.seasonal_detail.where(F.col("segment") == segment)
+
+
+def reseller_run(seasonal: DataFrame, carryover: DataFrame, inputs: PricingInputs,
+                 cfg: RunConfig) -> DataFrame:
+    """Reseller detail from the policy outputs (before channel pricing) of the chosen segments."""
+    parts = []
+    seasonal_segments = [s for s in cfg.reseller_segments if s != "carryover"]
+    if seasonal_segments:
+        parts.append(seasonal.where(F.col("segment").isin(*seasonal_segments)).select(*RESELLER_INPUT))
+    if "carryover" in cfg.reseller_segments:
+        parts.append(carryover.select(*RESELLER_INPUT))
+    rows = reseller_eligibility(union_segments(*parts), inputs.promos, cfg)
+    rows = reseller_target_margin(
+        rows.select("sku", "season", "season_group", "eur_cost_price", "revised_tm", "max_reduction"),
+        cfg)
+    rows = attach_price_books(rows, widen_price_books(inputs.price_books))
+    return reseller_prices(rows, inputs.variable_costs, cfg)
+
+
+def run_pricing(inputs: PricingInputs, cfg: RunConfig = RunConfig(),
+                previous_archive_date: str | Column | None = None) -> PricingRun:
+    """Declare the whole weekly run."""
+    seasonal = seasonal_policy(inputs, cfg)
+    carryover = carryover_policy(inputs, cfg, previous_archive_date)
+    seasonal_priced = price_segment(seasonal, inputs.promos, inputs.promo_exclusions, cfg)
+    carryover_priced = price_segment(carryover, inputs.promos, inputs.promo_exclusions, cfg)
+    consolidated = consolidate_prices(seasonal_priced, carryover_priced, inputs.brand_exclusions, cfg)
+    reseller_detail = reseller_run(seasonal, carryover, inputs, cfg)
+    return PricingRun(
+        cfg=cfg,
+        seasonal_detail=seasonal,
+        carryover_detail=carryover,
+        seasonal_priced=seasonal_priced,
+        carryover_priced=carryover_priced,
+        consolidated=consolidated,
+        reseller_detail=reseller_detail,
+        reseller_summary=reseller_detail.select(*reseller_summary_columns(cfg)),
+        archive=archive_prices(consolidated),
+    )
