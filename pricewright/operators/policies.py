@@ -46,12 +46,7 @@ def _month_map(months: dict[str, int]) -> Column:
     return F.create_map(*items)
 
 
-def seasonal_start_date(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """``adjusted_date``: selling starts no earlier than the subcategory's peak month.
-
-    The subcategory is matched lower-cased and untrimmed against the segment's calendar; an
-    unmapped or NULL subcategory keeps ``publishing_day``. Only pace segments get a date.
-    """
+def _adjusted_date(cfg: RunConfig) -> Column:
     key = F.lower(F.col("subcat"))
     month = select_by_rules(
         [(_seg(seg), F.try_element_at(_month_map(p.months), key)) for seg, p in _pace_policies(cfg)])
@@ -60,63 +55,29 @@ def seasonal_start_date(df: DataFrame, cfg: RunConfig) -> DataFrame:
     adjusted = (F.when(month.isNotNull(), F.greatest(F.col("publishing_day"), start))
                 .otherwise(F.col("publishing_day")))
     in_pace = F.col("segment").isin(*[seg for seg, _ in _pace_policies(cfg)])
-    return df.withColumn("adjusted_date", F.when(in_pace, adjusted))
-
-
-def season_goals(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Sell-through goal, margin floor and step cap per segment and season group."""
-    def pick(attr: str) -> Column:
-        rules = []
-        for seg, policy in _pace_policies(cfg):
-            for group, goal in policy.goals.items():
-                rules.append((_seg(seg) & (F.col("season_group") == group),
-                              F.lit(getattr(goal, attr)).cast("double")))
-            rules.append((_seg(seg), F.lit(getattr(policy.default_goal, attr)).cast("double")))
-        return select_by_rules(rules)
-
-    return df.withColumns({"eos_st_goal": pick("eos_st_goal"), "eos_tm": pick("eos_tm"),
-                           "max_reduction": pick("max_reduction")})
-
+    return F.when(in_pace, adjusted)
 
-def sell_through_pace(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Weeks available, weekly goal, weeks online, target to date and weeks behind target."""
-    calc = F.lit(cfg.calc_date).cast("date")
-    season_end = select_by_rules(
-        [(_seg(seg), F.lit(p.season_end).cast("date")) for seg, p in _pace_policies(cfg)])
-    df = df.withColumn("possible_weeks", weeks_between(season_end, F.col("adjusted_date")))
-    df = df.withColumn("goal_perc_st_weekly", ieee_divide("eos_st_goal", "possible_weeks"))
-    df = df.withColumn("online_weeks", round_half_even(weeks_between(calc, F.col("adjusted_date")), 0))
-    df = df.withColumn("target", nan_to_null(F.col("goal_perc_st_weekly") * F.col("online_weeks")))
-    behind = ieee_divide(nan_to_null(F.col("target") - F.col("actual_st")), "goal_perc_st_weekly")
-    return df.withColumn("weeks_behind_st",
-                         F.when(F.col("actual_st") > F.col("target"), F.lit(0.0)).otherwise(behind))
 
+def seasonal_start_date(df: DataFrame, cfg: RunConfig) -> DataFrame:
+    """``adjusted_date``: selling starts no earlier than the subcategory's peak month.
 
-def pace_reduction(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Margin given up for the weeks behind, capped at the segment's step.
-
-    The margin above the floor is spread over the weeks left in the current season (for the new
-    season too), so the burn end date is the current season's end.
+    The subcategory is matched lower-cased and untrimmed against the segment's calendar; an
+    unmapped or NULL subcategory keeps ``publishing_day``. Only pace segments get a date.
     """
-    calc = F.lit(cfg.calc_date).cast("date")
-    burn_weeks = weeks_between(F.lit(cfg.current.season_end).cast("date"), calc)
-    df = df.withColumn("tm_margin", nan_to_null(F.col("actual_gm_im") - F.col("eos_tm")))
-    df = df.withColumn("tm_margin_week", ieee_divide("tm_margin", burn_weeks))
-    df = df.withColumn("tm_reduction",
-                       nan_to_null(F.col("weeks_behind_st") * F.col("tm_margin_week")))
-    return df.withColumn("tm_reduction", keep_if(F.col("max_reduction") < F.col("tm_reduction"),
-                                                 "max_reduction", "tm_reduction"))
+    return df.withColumn("adjusted_date", _adjusted_date(cfg))
 
 
-def _pace_margin(df: DataFrame) -> DataFrame:
-    gm = F.col("actual_gm_im")
-    df = df.withColumn("_r", round_half_even(nan_to_null(gm - F.col("tm_reduction")), 3))
-    df = df.withColumn("_r", keep_if(gm >= F.col("_r"), "_r", gm))
-    return df.withColumn("_r", keep_if(F.col("_r") >= F.col("eos_tm"), "_r", "eos_tm"))
+def _goal(cfg: RunConfig, attr: str) -> Column:
+    rules = []
+    for seg, policy in _pace_policies(cfg):
+        for group, goal in policy.goals.items():
+            rules.append((_seg(seg) & (F.col("season_group") == group),
+                          F.lit(getattr(goal, attr)).cast("double")))
+        rules.append((_seg(seg), F.lit(getattr(policy.default_goal, attr)).cast("double")))
+    return select_by_rules(rules)
 
 
-def ladder_targets(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """``calculated_tm`` and ``max_reduction`` of ladder segments from the first matching rung."""
+def _ladder_rules(cfg: RunConfig) -> tuple[list, list]:
     st, group, gm = F.col("actual_st"), F.col("season_group"), F.col("actual_gm_im")
     tm_rules, step_rules = [], []
     for seg, policy in _ladder_policies(cfg):
@@ -127,22 +88,65 @@ def ladder_targets(df: DataFrame, cfg: RunConfig) -> DataFrame:
             step_rules.append((cond, F.lit(rung.max_reduction)))
         tm_rules.append((_seg(seg), F.lit(0.0)))
         step_rules.append((_seg(seg), F.lit(0.0)))
+    return tm_rules, step_rules
+
+
+def season_goals(df: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Sell-through goal, margin floor and step cap of pace segments, by season group."""
+    return df.withColumns({"eos_st_goal": _goal(cfg, "eos_st_goal"), "eos_tm": _goal(cfg, "eos_tm"),
+                           "max_reduction": _goal(cfg, "max_reduction")})
+
+
+def ladder_targets(df: DataFrame, cfg: RunConfig) -> DataFrame:
+    """``calculated_tm`` and ``max_reduction`` of ladder segments from the first matching rung."""
+    tm_rules, step_rules = _ladder_rules(cfg)
     return df.withColumns({
         "calculated_tm": select_by_rules(tm_rules).cast("double"),
-        "max_reduction": F.coalesce(select_by_rules(step_rules).cast("double"),
-                                    F.col("max_reduction")),
+        "max_reduction": F.coalesce(select_by_rules(step_rules).cast("double"), F.col("max_reduction")),
     })
 
 
-def _ladder_margin(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    gm, calc = F.col("actual_gm_im"), F.col("calculated_tm")
-    stepped = nan_to_null(gm + F.col("max_reduction"))
-    df = df.withColumn("_l", keep_if(calc > stepped, calc, stepped))
-    lift = select_by_rules([(_seg(seg), F.lit(p.lift_to_target)) for seg, p in _ladder_policies(cfg)],
-                           F.lit(False))
-    hold = F.when(lift, (F.col("_l") < gm) | (gm < calc)).otherwise(F.col("_l") < gm)
-    df = df.withColumn("_l", keep_if(hold, "_l", gm))
-    return df.withColumn("_l", keep_if(F.col("pb_im") > 0, "_l", calc))
+def _season_end(cfg: RunConfig) -> Column:
+    return select_by_rules(
+        [(_seg(seg), F.lit(p.season_end).cast("date")) for seg, p in _pace_policies(cfg)])
+
+
+def _burn_weeks(cfg: RunConfig) -> Column:
+    """Weeks left in the current season: the margin above the floor is spread over them, for
+    the new season too."""
+    return weeks_between(F.lit(cfg.current.season_end).cast("date"), F.lit(cfg.calc_date).cast("date"))
+
+
+def sell_through_pace(df: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Weeks available, weekly goal, weeks online, target to date and weeks behind target."""
+    calc = F.lit(cfg.calc_date).cast("date")
+    df = df.withColumns({
+        "possible_weeks": weeks_between(_season_end(cfg), F.col("adjusted_date")),
+        "online_weeks": round_half_even(weeks_between(calc, F.col("adjusted_date")), 0),
+    })
+    df = df.withColumn("goal_perc_st_weekly", ieee_divide("eos_st_goal", "possible_weeks"))
+    df = df.withColumn("target", nan_to_null(F.col("goal_perc_st_weekly") * F.col("online_weeks")))
+    behind = ieee_divide(nan_to_null(F.col("target") - F.col("actual_st")), "goal_perc_st_weekly")
+    return df.withColumn("weeks_behind_st",
+                         F.when(F.col("actual_st") > F.col("target"), F.lit(0.0)).otherwise(behind))
+
+
+def pace_reduction(df: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Margin given up for the weeks behind, capped at the segment's step."""
+    df = df.withColumn("tm_margin", nan_to_null(F.col("actual_gm_im") - F.col("eos_tm")))
+    df = df.withColumn("tm_margin_week", ieee_divide("tm_margin", _burn_weeks(cfg)))
+    df = df.withColumn("tm_reduction", nan_to_null(F.col("weeks_behind_st") * F.col("tm_margin_week")))
+    return df.withColumn("tm_reduction", keep_if(F.col("max_reduction") < F.col("tm_reduction"),
+                                                 "max_reduction", "tm_reduction"))
+
+
+def _restricted_override(cfg: RunConfig, margin: Column) -> Column:
+    """``margin``, or for the restricted group the margin of a share of list price."""
+    restricted = F.col("season_group") == cfg.restricted_group
+    min_price = F.when(restricted, F.col("pb_row1") * cfg.restricted_floor_share).otherwise(F.lit(0.0))
+    min_tm = F.when(restricted, nan_to_null(F.lit(1.0) - ieee_divide(
+        "eur_cost_price", F.col("pb_row1") * cfg.restricted_floor_share))).otherwise(F.lit(0.0))
+    return keep_if(min_price == 0, margin, min_tm)
 
 
 def restricted_margin_floor(df: DataFrame, cfg: RunConfig, margin: str = "revised_tm") -> DataFrame:
@@ -151,13 +155,7 @@ def restricted_margin_floor(df: DataFrame, cfg: RunConfig, margin: str = "revise
     It overrides rather than floors. The catalogue filter removes that group, so in the
     standard run this changes nothing.
     """
-    restricted = F.col("season_group") == cfg.restricted_group
-    df = df.withColumn("_min_price", F.when(restricted, F.col("pb_row1") * cfg.restricted_floor_share)
-                       .otherwise(F.lit(0.0)))
-    df = df.withColumn("_min_tm", F.when(restricted, nan_to_null(
-        F.lit(1.0) - ieee_divide("eur_cost_price", "_min_price"))).otherwise(F.lit(0.0)))
-    return (df.withColumn(margin, keep_if(F.col("_min_price") == 0, margin, "_min_tm"))
-              .drop("_min_price", "_min_tm"))
+    return df.withColumn(margin, _restricted_override(cfg, F.col(margin)))
 
 
 def margin_change(df: DataFrame) -> DataFrame:
@@ -170,19 +168,49 @@ def revise_seasonal_margins(df: DataFrame, cfg: RunConfig) -> DataFrame:
 
     New and current seasons use the pace policy; last and old seasons the sell-through ladder.
     Needs ``segment``, ``season_group``, ``subcat``, ``publishing_day``, ``actual_gm_im``,
-    ``actual_st``, ``pb_im``, ``pb_row1`` and ``eur_cost_price``.
+    ``actual_st``, ``pb_im``, ``pb_row1`` and ``eur_cost_price``. Independent columns share a
+    projection, so the plan has one stage per level of dependency.
     """
-    df = seasonal_start_date(df, cfg)
-    df = season_goals(df, cfg)
-    df = sell_through_pace(df, cfg)
-    df = pace_reduction(df, cfg)
-    df = _pace_margin(df)
-    df = ladder_targets(df, cfg)
-    df = _ladder_margin(df, cfg)
-    pace = F.col("segment").isin("new", "current")
-    df = df.withColumn("revised_tm", F.when(pace, F.col("_r")).otherwise(F.col("_l"))).drop("_r", "_l")
-    df = restricted_margin_floor(df, cfg)
-    return margin_change(df)
+    calc_day = F.lit(cfg.calc_date).cast("date")
+    gm, st = F.col("actual_gm_im"), F.col("actual_st")
+    tm_rules, step_rules = _ladder_rules(cfg)
+    df = df.withColumns({
+        "adjusted_date": _adjusted_date(cfg),
+        "eos_st_goal": _goal(cfg, "eos_st_goal"),
+        "eos_tm": _goal(cfg, "eos_tm"),
+        "max_reduction": F.coalesce(_goal(cfg, "max_reduction"), select_by_rules(step_rules).cast("double")),
+        "calculated_tm": select_by_rules(tm_rules).cast("double"),
+    })
+    calc, stepped = F.col("calculated_tm"), nan_to_null(gm + F.col("max_reduction"))
+    df = df.withColumns({
+        "possible_weeks": weeks_between(_season_end(cfg), F.col("adjusted_date")),
+        "online_weeks": round_half_even(weeks_between(calc_day, F.col("adjusted_date")), 0),
+        "tm_margin": nan_to_null(gm - F.col("eos_tm")),
+        "_l": keep_if(calc > stepped, calc, stepped),
+    })
+    lift = select_by_rules([(_seg(seg), F.lit(p.lift_to_target)) for seg, p in _ladder_policies(cfg)],
+                           F.lit(False))
+    hold = F.when(lift, (F.col("_l") < gm) | (gm < calc)).otherwise(F.col("_l") < gm)
+    df = df.withColumns({
+        "goal_perc_st_weekly": ieee_divide("eos_st_goal", "possible_weeks"),
+        "tm_margin_week": ieee_divide("tm_margin", _burn_weeks(cfg)),
+        "_l": keep_if(hold, "_l", gm),
+    })
+    df = df.withColumns({
+        "target": nan_to_null(F.col("goal_perc_st_weekly") * F.col("online_weeks")),
+        "_l": keep_if(F.col("pb_im") > 0, "_l", calc),
+    })
+    behind = ieee_divide(nan_to_null(F.col("target") - st), "goal_perc_st_weekly")
+    df = df.withColumn("weeks_behind_st", F.when(st > F.col("target"), F.lit(0.0)).otherwise(behind))
+    df = df.withColumn("tm_reduction", nan_to_null(F.col("weeks_behind_st") * F.col("tm_margin_week")))
+    df = df.withColumn("tm_reduction", keep_if(F.col("max_reduction") < F.col("tm_reduction"),
+                                               "max_reduction", "tm_reduction"))
+    df = df.withColumn("_r", round_half_even(nan_to_null(gm - F.col("tm_reduction")), 3))
+    df = df.withColumn("_r", keep_if(gm >= F.col("_r"), "_r", gm))
+    pace_r = keep_if(F.col("_r") >= F.col("eos_tm"), "_r", "eos_tm")
+    chosen = F.when(F.col("segment").isin("new", "current"), pace_r).otherwise(F.col("_l"))
+    df = df.withColumn("revised_tm", _restricted_override(cfg, chosen))
+    return df.withColumn("tm_diff", nan_to_null(F.col("revised_tm") - gm)).drop("_r", "_l")
 
 
 def revise_new_season(df: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -246,10 +274,9 @@ def revise_carryover(df: DataFrame, cfg: RunConfig) -> DataFrame:
     df = df.withColumn("revised_tm", keep_if(F.col("calculated_tm") < stepped, stepped, "calculated_tm"))
     floor = F.lit(policy.margin_floor)
     df = df.withColumn("revised_tm", keep_if(F.col("revised_tm") > floor, "revised_tm", floor))
-    df = df.withColumn("revised_tm", keep_if(F.col("_exempt") | (F.col("revised_tm") <= gm),
-                                             "revised_tm", gm)).drop("_exempt")
-    df = restricted_margin_floor(df, cfg)
-    return margin_change(df)
+    capped = keep_if(F.col("_exempt") | (F.col("revised_tm") <= gm), "revised_tm", gm)
+    df = df.withColumn("revised_tm", _restricted_override(cfg, capped))
+    return df.withColumn("tm_diff", nan_to_null(F.col("revised_tm") - gm)).drop("_exempt")
 
 
 def ratchet_to_archive(df: DataFrame, archive: DataFrame, previous_date: str | Column | None,

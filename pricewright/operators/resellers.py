@@ -59,16 +59,17 @@ def variable_cost_lookup(costs: DataFrame, markets: tuple[Market, ...]) -> DataF
 
 
 def variable_cost_columns(costs: DataFrame, markets: tuple[Market, ...]) -> dict[str, Column]:
-    """One scalar-subquery column per market with its variable cost share (NULL if absent).
+    """One column per market with its variable cost share (NULL if the market has no row).
 
-    Each subquery returns one value, computed once per query and inlined as a constant.
+    The lookup is filtered to the markets' keys and reduced to one row per key, so it holds at
+    most ``len(markets)`` entries; it becomes a single map-valued scalar subquery, computed once
+    per query and inlined as a constant.
     """
-    out = {}
-    for m in markets:
-        one = (costs.where(F.col("price_column") == m.cost_key)
-               .agg(F.min_by("total", "row_seq")))
-        out[m.name] = one.scalar()
-    return out
+    keys = [m.cost_key for m in markets]
+    per_key = (costs.where(F.col("price_column").isin(*keys)).groupBy("price_column")
+               .agg(F.min_by("total", "row_seq").alias("total")))
+    shares = per_key.agg(F.map_from_entries(F.collect_list(F.struct("price_column", "total")))).scalar()
+    return {m.name: F.try_element_at(shares, F.lit(m.cost_key)) for m in markets}
 
 
 def _market_price(m: Market, cfg: RunConfig, variable_cost: Column) -> dict[str, Column]:

@@ -7,7 +7,7 @@ until an output is written or collected, and nothing is collected to the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,19 +58,53 @@ def carryover_policy(inputs: PricingInputs, cfg: RunConfig,
     return revise_carryover(df, cfg).withColumn("segment", F.lit("carryover"))
 
 
-@dataclass
 class PricingRun:
-    """Every output table of one run, as lazy DataFrames."""
-
-    cfg: RunConfig
-    seasonal_detail: DataFrame
-    carryover_detail: DataFrame
-    seasonal_priced: DataFrame
-    carryover_priced: DataFrame
-    consolidated: DataFrame
-    reseller_detail: DataFrame
-    reseller_summary: DataFrame
-    archive: DataFrame
+    """Every output table of one run, each declared lazily on first use.
+
+    A job that needs one summary only plans that summary; outputs that share inputs share the
+    same DataFrames, so one action over several outputs reuses their common subplans.
+    """
+
+    def __init__(self, inputs: PricingInputs, cfg: RunConfig = RunConfig(),
+                 previous_archive_date: str | Column | None = None):
+        self.inputs = inputs
+        self.cfg = cfg
+        self.previous_archive_date = previous_archive_date
+
+    @cached_property
+    def seasonal_detail(self) -> DataFrame:
+        return seasonal_policy(self.inputs, self.cfg)
+
+    @cached_property
+    def carryover_detail(self) -> DataFrame:
+        return carryover_policy(self.inputs, self.cfg, self.previous_archive_date)
+
+    @cached_property
+    def seasonal_priced(self) -> DataFrame:
+        return price_segment(self.seasonal_detail, self.inputs.promos, self.inputs.promo_exclusions,
+                             self.cfg)
+
+    @cached_property
+    def carryover_priced(self) -> DataFrame:
+        return price_segment(self.carryover_detail, self.inputs.promos,
+                             self.inputs.promo_exclusions, self.cfg)
+
+    @cached_property
+    def consolidated(self) -> DataFrame:
+        return consolidate_prices(self.seasonal_priced, self.carryover_priced,
+                                  self.inputs.brand_exclusions, self.cfg)
+
+    @cached_property
+    def reseller_detail(self) -> DataFrame:
+        return reseller_run(self.seasonal_detail, self.carryover_detail, self.inputs, self.cfg)
+
+    @cached_property
+    def reseller_summary(self) -> DataFrame:
+        return self.reseller_detail.select(*reseller_summary_columns(self.cfg))
+
+    @cached_property
+    def archive(self) -> DataFrame:
+        return archive_prices(self.consolidated)
 
     def summary(self, segment: str) -> DataFrame:
         """Published summary of ``segment`` (new, current, last, old or carryover)."""
@@ -104,20 +138,4 @@ def reseller_run(seasonal: DataFrame, carryover: DataFrame, inputs: PricingInput
 def run_pricing(inputs: PricingInputs, cfg: RunConfig = RunConfig(),
                 previous_archive_date: str | Column | None = None) -> PricingRun:
     """Declare the whole weekly run."""
-    seasonal = seasonal_policy(inputs, cfg)
-    carryover = carryover_policy(inputs, cfg, previous_archive_date)
-    seasonal_priced = price_segment(seasonal, inputs.promos, inputs.promo_exclusions, cfg)
-    carryover_priced = price_segment(carryover, inputs.promos, inputs.promo_exclusions, cfg)
-    consolidated = consolidate_prices(seasonal_priced, carryover_priced, inputs.brand_exclusions, cfg)
-    reseller_detail = reseller_run(seasonal, carryover, inputs, cfg)
-    return PricingRun(
-        cfg=cfg,
-        seasonal_detail=seasonal,
-        carryover_detail=carryover,
-        seasonal_priced=seasonal_priced,
-        carryover_priced=carryover_priced,
-        consolidated=consolidated,
-        reseller_detail=reseller_detail,
-        reseller_summary=reseller_detail.select(*reseller_summary_columns(cfg)),
-        archive=archive_prices(consolidated),
-    )
+    return PricingRun(inputs, cfg, previous_archive_date)

@@ -7,8 +7,6 @@ unused columns and pushes filters into the Parquet scan. Nothing is collected.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,9 +31,15 @@ def _cast_by_name(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read one table by column name and cast it to ``schema``; missing columns are NULL."""
+    """Read one table by column name with the declared ``schema``.
+
+    Parquet binds columns by name, so the declared schema is passed to the reader and no file
+    footer is opened while planning. CSV is read as text by header and cast by name.
+    """
     if fmt == "csv":
         return read_csv(spark, path, schema)
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
     return _cast_by_name(spark.read.format(fmt).load(path), schema)
 
 
@@ -56,34 +60,52 @@ def read_price_books(spark: SparkSession, root: str, books: tuple[str, ...] = PR
     return df.where(F.col("book").isin(*books))
 
 
-@dataclass
 class PricingInputs:
-    """The run's input tables as lazy DataFrames."""
+    """The run's input tables as lazy DataFrames, each declared on first use.
+
+    Built either from a folder (``PricingInputs.from_folder``) or from DataFrames given by name.
+    """
 
-    products: DataFrame
-    carryovers: DataFrame
-    promos: DataFrame
-    promo_exclusions: DataFrame
-    brand_exclusions: DataFrame
-    variable_costs: DataFrame
-    protected_subcategories: DataFrame
-    price_books: DataFrame
-    price_archive: DataFrame
+    NAMES = tuple(schemas.TABLES)
+
+    def __init__(self, loader=None, **frames: DataFrame):
+        unknown = set(frames) - set(self.NAMES)
+        if unknown:
+            raise ValueError(f"unknown input tables: {sorted(unknown)}")
+        self._loader = loader
+        self._frames: dict[str, DataFrame] = dict(frames)
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "PricingInputs":
+        def loader(name: str) -> DataFrame:
+            return read_table(spark, table_path(root, name, fmt), schemas.TABLES[name], fmt)
+
+        return cls(loader)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._loader is None:
+                raise KeyError(f"input table {name!r} was not given")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    def replace(self, **frames: DataFrame) -> "PricingInputs":
+        """A copy with some tables replaced."""
+        out = PricingInputs(self._loader, **self._frames)
+        out._frames.update(frames)
+        return out
+
+    products = property(lambda self: self.table("products"))
+    carryovers = property(lambda self: self.table("carryovers"))
+    promos = property(lambda self: self.table("promos"))
+    promo_exclusions = property(lambda self: self.table("promo_exclusions"))
+    brand_exclusions = property(lambda self: self.table("brand_exclusions"))
+    variable_costs = property(lambda self: self.table("variable_costs"))
+    protected_subcategories = property(lambda self: self.table("protected_subcategories"))
+    price_books = property(lambda self: self.table("price_books"))
+    price_archive = property(lambda self: self.table("price_archive"))
 
 
 def load_inputs(spark: SparkSession, root: str, fmt: str = "parquet") -> PricingInputs:
-    """Declare reads of all input tables stored as ``<root>/<name>.<fmt>``."""
-    def read(name: str) -> DataFrame:
-        return read_table(spark, table_path(root, name, fmt), schemas.TABLES[name], fmt)
-
-    return PricingInputs(
-        products=read("products"),
-        carryovers=read("carryovers"),
-        promos=read("promos"),
-        promo_exclusions=read("promo_exclusions"),
-        brand_exclusions=read("brand_exclusions"),
-        variable_costs=read("variable_costs"),
-        protected_subcategories=read("protected_subcategories"),
-        price_books=read("price_books"),
-        price_archive=read("price_archive"),
-    )
+    """Inputs stored as ``<root>/<name>.<fmt>``, each read lazily with its declared schema."""
+    return PricingInputs.from_folder(spark, root, fmt)
