@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str | float | int
 
-_NULL_DOUBLE = F.lit(None).cast("double")
+
+
+def _null_double() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _col(value: ColumnLike) -> Column:
@@ -27,7 +30,7 @@ def _col(value: ColumnLike) -> Column:
 
 def nan_to_null(value: ColumnLike) -> Column:
     """NaN becomes NULL; infinities are kept."""
-    return F.nanvl(_col(value).cast("double"), _NULL_DOUBLE)
+    return F.nanvl(_col(value).cast("double"), _null_double())
 
 
 def ieee_divide(numerator: ColumnLike, denominator: ColumnLike) -> Column:
@@ -35,7 +38,7 @@ def ieee_divide(numerator: ColumnLike, denominator: ColumnLike) -> Column:
     a, b = _col(numerator).cast("double"), _col(denominator).cast("double")
     by_zero = (F.when(a > 0, F.lit(float("inf")))
                .when(a < 0, F.lit(float("-inf")))
-               .otherwise(_NULL_DOUBLE))
+               .otherwise(_null_double()))
     return nan_to_null(F.when(b == 0, by_zero).otherwise(a / b))
 
 

@@ -24,9 +24,6 @@ from pricewright.functions import (
     weeks_between,
 )
 
-_NULL = F.lit(None).cast("double")
-
-
 def _seg(name: str) -> Column:
     return F.col("segment") == F.lit(name)
 
