@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.config import CarryoverPolicy, LadderPolicy, PacePolicy, RunConfig
+from pricewright.functions.compiled import per_config
 from pricewright.functions import (
     days_between,
     ieee_divide,
@@ -160,54 +161,57 @@ def margin_change(df: DataFrame) -> DataFrame:
     return df.withColumn("tm_diff", nan_to_null(F.col("revised_tm") - F.col("actual_gm_im")))
 
 
-def revise_seasonal_margins(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Revise the margin of every seasonal row under its segment's policy, in one pass.
-
-    New and current seasons use the pace policy; last and old seasons the sell-through ladder.
-    Needs ``segment``, ``season_group``, ``subcat``, ``publishing_day``, ``actual_gm_im``,
-    ``actual_st``, ``pb_im``, ``pb_row1`` and ``eur_cost_price``. Independent columns share a
-    projection, so the plan has one stage per level of dependency.
-    """
+@per_config
+def _seasonal_stages(cfg: RunConfig) -> list[dict[str, Column]]:
+    """The seasonal policy as projection stages, one per level of dependency."""
     calc_day = F.lit(cfg.calc_date).cast("date")
     gm, st = F.col("actual_gm_im"), F.col("actual_st")
     tm_rules, step_rules = _ladder_rules(cfg)
-    df = df.withColumns({
-        "adjusted_date": _adjusted_date(cfg),
-        "eos_st_goal": _goal(cfg, "eos_st_goal"),
-        "eos_tm": _goal(cfg, "eos_tm"),
-        "max_reduction": F.coalesce(_goal(cfg, "max_reduction"), select_by_rules(step_rules).cast("double")),
-        "calculated_tm": select_by_rules(tm_rules).cast("double"),
-    })
     calc, stepped = F.col("calculated_tm"), nan_to_null(gm + F.col("max_reduction"))
-    df = df.withColumns({
-        "possible_weeks": weeks_between(_season_end(cfg), F.col("adjusted_date")),
-        "online_weeks": round_half_even(weeks_between(calc_day, F.col("adjusted_date")), 0),
-        "tm_margin": nan_to_null(gm - F.col("eos_tm")),
-        "_l": keep_if(calc > stepped, calc, stepped),
-    })
     lift = select_by_rules([(_seg(seg), F.lit(p.lift_to_target)) for seg, p in _ladder_policies(cfg)],
                            F.lit(False))
     hold = F.when(lift, (F.col("_l") < gm) | (gm < calc)).otherwise(F.col("_l") < gm)
-    df = df.withColumns({
-        "goal_perc_st_weekly": ieee_divide("eos_st_goal", "possible_weeks"),
-        "tm_margin_week": ieee_divide("tm_margin", _burn_weeks(cfg)),
-        "_l": keep_if(hold, "_l", gm),
-    })
-    df = df.withColumns({
-        "target": nan_to_null(F.col("goal_perc_st_weekly") * F.col("online_weeks")),
-        "_l": keep_if(F.col("pb_im") > 0, "_l", calc),
-    })
     behind = ieee_divide(nan_to_null(F.col("target") - st), "goal_perc_st_weekly")
-    df = df.withColumn("weeks_behind_st", F.when(st > F.col("target"), F.lit(0.0)).otherwise(behind))
-    df = df.withColumn("tm_reduction", nan_to_null(F.col("weeks_behind_st") * F.col("tm_margin_week")))
-    df = df.withColumn("tm_reduction", keep_if(F.col("max_reduction") < F.col("tm_reduction"),
-                                               "max_reduction", "tm_reduction"))
-    df = df.withColumn("_r", round_half_even(nan_to_null(gm - F.col("tm_reduction")), 3))
-    df = df.withColumn("_r", keep_if(gm >= F.col("_r"), "_r", gm))
     pace_r = keep_if(F.col("_r") >= F.col("eos_tm"), "_r", "eos_tm")
     chosen = F.when(F.col("segment").isin("new", "current"), pace_r).otherwise(F.col("_l"))
-    df = df.withColumn("revised_tm", _restricted_override(cfg, chosen))
-    return df.withColumn("tm_diff", nan_to_null(F.col("revised_tm") - gm)).drop("_r", "_l")
+    return [
+        {"adjusted_date": _adjusted_date(cfg),
+         "eos_st_goal": _goal(cfg, "eos_st_goal"),
+         "eos_tm": _goal(cfg, "eos_tm"),
+         "max_reduction": F.coalesce(_goal(cfg, "max_reduction"),
+                                     select_by_rules(step_rules).cast("double")),
+         "calculated_tm": select_by_rules(tm_rules).cast("double")},
+        {"possible_weeks": weeks_between(_season_end(cfg), F.col("adjusted_date")),
+         "online_weeks": round_half_even(weeks_between(calc_day, F.col("adjusted_date")), 0),
+         "tm_margin": nan_to_null(gm - F.col("eos_tm")),
+         "_l": keep_if(calc > stepped, calc, stepped)},
+        {"goal_perc_st_weekly": ieee_divide("eos_st_goal", "possible_weeks"),
+         "tm_margin_week": ieee_divide("tm_margin", _burn_weeks(cfg)),
+         "_l": keep_if(hold, "_l", gm)},
+        {"target": nan_to_null(F.col("goal_perc_st_weekly") * F.col("online_weeks")),
+         "_l": keep_if(F.col("pb_im") > 0, "_l", calc)},
+        {"weeks_behind_st": F.when(st > F.col("target"), F.lit(0.0)).otherwise(behind)},
+        {"tm_reduction": nan_to_null(F.col("weeks_behind_st") * F.col("tm_margin_week"))},
+        {"tm_reduction": keep_if(F.col("max_reduction") < F.col("tm_reduction"),
+                                 "max_reduction", "tm_reduction")},
+        {"_r": round_half_even(nan_to_null(gm - F.col("tm_reduction")), 3)},
+        {"_r": keep_if(gm >= F.col("_r"), "_r", gm)},
+        {"revised_tm": _restricted_override(cfg, chosen)},
+        {"tm_diff": nan_to_null(F.col("revised_tm") - gm)},
+    ]
+
+
+def revise_seasonal_margins(df: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Revise the margin of every seasonal row under its segment's policy, in one pass.
+
+    New and current seasons use the pace policy; last and old seasons the sell-through ladder.
+    Needs ``segment``, ``season_group``, ``subcat``, ``publishing_day``, ``actual_gm_im``,
+    ``actual_st``, ``pb_im``, ``pb_row1`` and ``eur_cost_price``. Independent columns share a
+    projection, so the plan has one stage per level of dependency and no shuffle.
+    """
+    for stage in _seasonal_stages(cfg):
+        df = df.withColumns(stage)
+    return df.drop("_r", "_l")
 
 
 def revise_new_season(df: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -245,13 +249,8 @@ def _cover_rules(policy: CarryoverPolicy) -> list[tuple[Column, object]]:
     return out
 
 
-def revise_carryover(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Carry-over policy from status and weeks of cover.
-
-    The first matching rule gives a target margin and a step; no match keeps the margin. The
-    margin moves at most one step toward the target, never below the floor, and never above the
-    current margin unless the matching rule is exempt from that ceiling.
-    """
+@per_config
+def _carryover_stages(cfg: RunConfig) -> list[dict[str, Column]]:
     policy = cfg.carryover
     gm = F.col("actual_gm_im")
     rules = _cover_rules(policy)
@@ -262,18 +261,30 @@ def revise_carryover(df: DataFrame, cfg: RunConfig) -> DataFrame:
     for c, r in rules:
         if r.exempt_from_ceiling:
             exempt = exempt | c
-    df = df.withColumns({
-        "calculated_tm": nan_to_null(select_by_rules(tm_rules, gm)),
-        "max_reduction": select_by_rules(step_rules, F.lit(0.0)).cast("double"),
-        "_exempt": exempt,
-    })
     stepped = nan_to_null(gm + F.col("max_reduction"))
-    df = df.withColumn("revised_tm", keep_if(F.col("calculated_tm") < stepped, stepped, "calculated_tm"))
     floor = F.lit(policy.margin_floor)
-    df = df.withColumn("revised_tm", keep_if(F.col("revised_tm") > floor, "revised_tm", floor))
     capped = keep_if(F.col("_exempt") | (F.col("revised_tm") <= gm), "revised_tm", gm)
-    df = df.withColumn("revised_tm", _restricted_override(cfg, capped))
-    return df.withColumn("tm_diff", nan_to_null(F.col("revised_tm") - gm)).drop("_exempt")
+    return [
+        {"calculated_tm": nan_to_null(select_by_rules(tm_rules, gm)),
+         "max_reduction": select_by_rules(step_rules, F.lit(0.0)).cast("double"),
+         "_exempt": exempt},
+        {"revised_tm": keep_if(F.col("calculated_tm") < stepped, stepped, "calculated_tm")},
+        {"revised_tm": keep_if(F.col("revised_tm") > floor, "revised_tm", floor)},
+        {"revised_tm": _restricted_override(cfg, capped)},
+        {"tm_diff": nan_to_null(F.col("revised_tm") - gm)},
+    ]
+
+
+def revise_carryover(df: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Carry-over policy from status and weeks of cover.
+
+    The first matching rule gives a target margin and a step; no match keeps the margin. The
+    margin moves at most one step toward the target, never below the floor, and never above the
+    current margin unless the matching rule is exempt from that ceiling.
+    """
+    for stage in _carryover_stages(cfg):
+        df = df.withColumns(stage)
+    return df.drop("_exempt")
 
 
 def ratchet_to_archive(df: DataFrame, archive: DataFrame, previous_date: str | Column | None,

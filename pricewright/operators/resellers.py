@@ -15,6 +15,7 @@ from pricewright.functions import (
     strict_greatest,
     strict_least,
 )
+from pricewright.functions.compiled import per_config
 from pricewright.operators.promos import promo_summary, repeat_rows
 
 RESELLER_INPUT = ["sku", "season", "season_group", "publishing_day", "private_high",
@@ -72,16 +73,28 @@ def variable_cost_columns(costs: DataFrame, markets: tuple[Market, ...]) -> dict
     return {m.name: F.try_element_at(shares, F.lit(m.cost_key)) for m in markets}
 
 
-def _market_price(m: Market, cfg: RunConfig, variable_cost: Column) -> dict[str, Column]:
+def _market_price(m: Market, cfg: RunConfig) -> Column:
     cost = F.col("eur_cost_price") * F.lit(m.fx)
     ab, retail = F.col(m.reseller_column), F.col(m.retail_column)
     cap = nan_to_null(F.lit(1.0) - null_divide(cost, ab)) - F.col("max_reduction")
-    target_price = null_divide(cost, F.lit(1.0) - (F.col("target_cm") - variable_cost))
+    target_price = null_divide(cost, F.lit(1.0) - (F.col("target_cm") - F.col(f"_vc_{m.name}")))
     step_price = null_divide(cost, F.lit(1.0) - cap)
     capped = strict_least(retail * F.lit(cfg.reseller_retail_share),
                           strict_greatest(target_price, step_price))
-    return {f"{m.reseller_column}_new":
-            round_half_up(F.when(ab > 0, capped).otherwise(target_price), 0)}
+    return round_half_up(F.when(ab > 0, capped).otherwise(target_price), 0)
+
+
+@per_config
+def _reseller_stages(cfg: RunConfig) -> list[dict[str, Column]]:
+    prices = {f"{m.reseller_column}_new": _market_price(m, cfg) for m in cfg.markets}
+    ratios = {}
+    for m in cfg.markets:
+        new = F.col(f"{m.reseller_column}_new")
+        ratios[f"{m.reseller_column}_diff"] = round_half_up(
+            nan_to_null(F.lit(1.0) - null_divide(new, F.col(m.reseller_column))), 2)
+        ratios[f"{m.reseller_column}_disc"] = round_half_up(
+            nan_to_null(F.lit(1.0) - null_divide(new, F.col(m.retail_column))), 2)
+    return [prices, ratios]
 
 
 def reseller_prices(df: DataFrame, costs: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -93,19 +106,11 @@ def reseller_prices(df: DataFrame, costs: DataFrame, cfg: RunConfig) -> DataFram
     the lowest price one step may reach; with a current price the higher of the two, capped at a
     share of retail, else the target price. SQL division and rounding throughout.
     """
-    v = variable_cost_columns(costs, cfg.markets)
-    new_cols: dict[str, Column] = {}
-    for m in cfg.markets:
-        new_cols.update(_market_price(m, cfg, v[m.name]))
-    df = df.withColumns(new_cols)
-    ratios = {}
-    for m in cfg.markets:
-        new = F.col(f"{m.reseller_column}_new")
-        ratios[f"{m.reseller_column}_diff"] = round_half_up(
-            nan_to_null(F.lit(1.0) - null_divide(new, F.col(m.reseller_column))), 2)
-        ratios[f"{m.reseller_column}_disc"] = round_half_up(
-            nan_to_null(F.lit(1.0) - null_divide(new, F.col(m.retail_column))), 2)
-    return df.withColumns(ratios)
+    shares = variable_cost_columns(costs, cfg.markets)
+    df = df.withColumns({f"_vc_{name}": value for name, value in shares.items()})
+    for stage in _reseller_stages(cfg):
+        df = df.withColumns(stage)
+    return df.drop(*[f"_vc_{m.name}" for m in cfg.markets])
 
 
 def reseller_summary_columns(cfg: RunConfig, mirror: str = "hk") -> list[Column]:
