@@ -59,18 +59,16 @@ def variable_cost_lookup(costs: DataFrame, markets: tuple[Market, ...]) -> DataF
     return keys.join(firsts, "price_column", "left").select("market", "price_column", "total")
 
 
-def variable_cost_columns(costs: DataFrame, markets: tuple[Market, ...]) -> dict[str, Column]:
-    """One column per market with its variable cost share (NULL if the market has no row).
+def variable_cost_shares(costs: DataFrame, markets: tuple[Market, ...]) -> Column:
+    """Map from cost key to variable cost share, as one scalar subquery.
 
-    The lookup is filtered to the markets' keys and reduced to one row per key, so it holds at
-    most ``len(markets)`` entries; it becomes a single map-valued scalar subquery, computed once
-    per query and inlined as a constant.
+    The lookup is filtered to the markets' keys and reduced to one row per key, so the map holds
+    at most ``len(markets)`` entries; it is computed once per query and inlined as a constant.
     """
     keys = [m.cost_key for m in markets]
     per_key = (costs.where(F.col("price_column").isin(*keys)).groupBy("price_column")
                .agg(F.min_by("total", "row_seq").alias("total")))
-    shares = per_key.agg(F.map_from_entries(F.collect_list(F.struct("price_column", "total")))).scalar()
-    return {m.name: F.try_element_at(shares, F.lit(m.cost_key)) for m in markets}
+    return per_key.agg(F.map_from_entries(F.collect_list(F.struct("price_column", "total")))).scalar()
 
 
 def _market_price(m: Market, cfg: RunConfig) -> Column:
@@ -106,8 +104,9 @@ def reseller_prices(df: DataFrame, costs: DataFrame, cfg: RunConfig) -> DataFram
     the lowest price one step may reach; with a current price the higher of the two, capped at a
     share of retail, else the target price. SQL division and rounding throughout.
     """
-    shares = variable_cost_columns(costs, cfg.markets)
-    df = df.withColumns({f"_vc_{name}": value for name, value in shares.items()})
+    df = df.withColumn("_vc_shares", variable_cost_shares(costs, cfg.markets))
+    df = df.withColumns({f"_vc_{m.name}": F.try_element_at(F.col("_vc_shares"), F.lit(m.cost_key))
+                         for m in cfg.markets}).drop("_vc_shares")
     for stage in _reseller_stages(cfg):
         df = df.withColumns(stage)
     return df.drop(*[f"_vc_{m.name}" for m in cfg.markets])

@@ -299,9 +299,10 @@ def markdown_exposure_by_brand(spark: SparkSession, tables_dir: str) -> DataFram
 def priced_sku_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced rows per segment summary and for resellers."""
     run = _run(spark, tables_dir)
-    summaries = {seg: run.summary(seg) for seg in SEGMENT_NAMES}
-    summaries["reseller"] = run.reseller_summary
-    return reports.count_priced(summaries)
+    rows = union_segments(run.seasonal_priced.select("segment", "sku"),
+                          run.carryover_priced.select("segment", "sku"),
+                          run.reseller_summary.select(F.lit("reseller").alias("segment"), "sku"))
+    return reports.count_priced(rows, [*SEGMENT_NAMES, "reseller"])
 
 
 def top_stock_value(spark: SparkSession, tables_dir: str) -> DataFrame:
