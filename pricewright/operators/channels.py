@@ -62,15 +62,28 @@ def price_change(df: DataFrame) -> DataFrame:
     return df.withColumn("im_change", nan_to_null(ieee_divide("new_pb_IM", "pb_im") - F.lit(1.0)))
 
 
+def filter_valid_margin(df: DataFrame, segments: tuple[str, ...] = ("last", "old")) -> DataFrame:
+    """Rows of the ladder segments need a revised margin; other segments pass unchanged.
+
+    Infinite margins are kept (they price at 0 and leave the consolidated table through its
+    positive-price filter); only missing margins drop.
+    """
+    if "segment" not in df.columns:
+        return df
+    return df.where(~F.col("segment").isin(*segments) | F.col("revised_tm").isNotNull())
+
+
 def price_segment(policy_output: DataFrame, promos: DataFrame, promo_exclusions: DataFrame,
                   cfg: RunConfig) -> DataFrame:
     """Segment summary rows: promoted SKUs dropped, prices from the revised margin, IM capped.
 
     Promoted SKUs are removed before pricing (an anti join), so their promotion prices are never
     computed here; ``in_promo`` is therefore ``N`` on every row. ``promo_exc`` flags SKUs on the
-    promotion exclusion list. All columns of the input are kept.
+    promotion exclusion list. Last- and old-season rows without a revised margin drop. All
+    columns of the input are kept.
     """
-    df = policy_output.join(promo_summary(promos).select("sku"), "sku", "left_anti")
+    df = filter_valid_margin(policy_output)
+    df = df.join(promo_summary(promos).select("sku"), "sku", "left_anti")
     excluded = distinct_keys(promo_exclusions).withColumn("_excluded", F.lit(True))
     df = (df.join(excluded, "sku", "left")
             .withColumns({"in_promo": F.lit("N"),

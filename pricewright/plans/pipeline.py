@@ -106,6 +106,20 @@ class PricingRun:
     def archive(self) -> DataFrame:
         return archive_prices(self.consolidated)
 
+    def materialize(self, root: str) -> "PricingRun":
+        """Write the policy outputs once under ``root`` and return a run that reads them back.
+
+        Every output derives from the seasonal and carry-over policy outputs; publishing many
+        outputs from the written tables scans the exports once instead of once per output, and
+        cuts the lineage so a lost executor never recomputes the policies from the sources.
+        """
+        spark = self.inputs.products.sparkSession
+        out = PricingRun(self.inputs, self.cfg, self.previous_archive_date)
+        for name in ("seasonal_detail", "carryover_detail"):
+            getattr(self, name).write.mode("overwrite").parquet(f"{root}/{name}")
+            out.__dict__[name] = spark.read.parquet(f"{root}/{name}")
+        return out
+
     def summary(self, segment: str) -> DataFrame:
         """Published summary of ``segment`` (new, current, last, old or carryover)."""
         priced = self.carryover_priced if segment == "carryover" else self.seasonal_priced

@@ -69,3 +69,25 @@ def test_null_sku_rows_are_priced_but_never_match_lookups(spark):
     skus = sorted((r.sku or "") for r in run.summary("current").collect())
     assert skus == ["", "S"]
     assert run.summary("current").where(F.col("in_promo") == "Y").count() == 0
+
+
+def test_publish_run_writes_dated_reports(spark, data_root, scratch):
+    from pricewright.plans.reports import publish_run
+
+    run = run_pricing(load_inputs(spark, f"{data_root}/sf0.001"))
+    written = publish_run(run, scratch, fmt="csv")
+    assert {"archive", "detail/current", "summary/all_prices", "upload/reseller"} <= set(written)
+    summary = spark.read.option("header", True).csv(written["summary/current"])
+    assert summary.count() == run.summary("current").count()
+    # Floats are written with two decimals in CSV reports.
+    values = [r.revised_tm for r in summary.select("revised_tm").limit(20).collect() if r.revised_tm]
+    assert all(len(v.split(".")[-1]) == 2 for v in values)
+
+
+def test_ladder_rows_without_margin_leave_the_summary(spark):
+    prods = builders.products(spark, {"sku": "ok", "season": "SS25"},
+                              {"sku": "no-cost", "season": "SS25", "eur_cost_price": None},
+                              {"sku": "no-cost-new", "season": "SS26", "eur_cost_price": None})
+    run = run_pricing(builders.inputs(spark, products=prods))
+    assert [r.sku for r in run.summary("last").collect()] == ["ok"]
+    assert [r.sku for r in run.summary("new").collect()] == ["no-cost-new"]
