@@ -66,11 +66,11 @@ def filter_valid_margin(df: DataFrame, segments: tuple[str, ...] = ("last", "old
     """Rows of the ladder segments need a revised margin; other segments pass unchanged.
 
     Infinite margins are kept (they price at 0 and leave the consolidated table through its
-    positive-price filter); only missing margins drop.
+    positive-price filter); only missing margins drop. Uses the policy's ``margin_known`` flag.
     """
-    if "segment" not in df.columns:
+    if "segment" not in df.columns or "margin_known" not in df.columns:
         return df
-    return df.where(~F.col("segment").isin(*segments) | F.col("revised_tm").isNotNull())
+    return df.where(~F.col("segment").isin(*segments) | F.col("margin_known"))
 
 
 def price_segment(policy_output: DataFrame, promos: DataFrame, promo_exclusions: DataFrame,

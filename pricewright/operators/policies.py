@@ -196,11 +196,30 @@ def _seasonal_stages(cfg: RunConfig) -> list[dict[str, Column]]:
                                  "max_reduction", "tm_reduction")},
         {"_r": round_half_even(nan_to_null(gm - F.col("tm_reduction")), 3)},
         {"_r": keep_if(gm >= F.col("_r"), "_r", gm)},
-        {"revised_tm": _restricted_override(cfg, chosen)},
+        {"revised_tm": _restricted_override(cfg, chosen),
+         "margin_known": _margin_known(cfg)},
         {"tm_diff": nan_to_null(F.col("revised_tm") - gm)},
     ]
 
 
+def _margin_known(cfg: RunConfig) -> Column:
+    """Whether ``revised_tm`` is non-NULL, stated from the policy's inputs.
+
+    A ladder margin is missing exactly when the current margin is missing while the IM price is
+    positive, or when the rung's target is missing. Pace margins are never missing (the floor
+    comes last). The restricted override replaces the margin when it applies. Filters on this
+    flag stay small when Catalyst pushes them toward the scan, unlike filters on the margin
+    itself, whose staged clamps multiply when inlined.
+    """
+    gm, calc = F.col("actual_gm_im"), F.col("calculated_tm")
+    ladder = F.when(F.col("pb_im") > 0, gm.isNotNull() & calc.isNotNull()).otherwise(calc.isNotNull())
+    known = F.when(F.col("segment").isin("new", "current"), F.lit(True)).otherwise(ladder)
+    restricted = F.col("season_group") == cfg.restricted_group
+    min_price = F.when(restricted, F.col("pb_row1") * cfg.restricted_floor_share).otherwise(F.lit(0.0))
+    min_tm = _restricted_override(cfg, F.lit(0.0))
+    return F.when(min_price == 0, known).otherwise(min_tm.isNotNull())
+
+
 def revise_seasonal_margins(df: DataFrame, cfg: RunConfig) -> DataFrame:
     """Revise the margin of every seasonal row under its segment's policy, in one pass.
 

@@ -358,6 +358,278 @@ SELECT sku, {", ".join(f"{m.reseller_column}_new" for m in MARKETS)}, hk_ab_new
 FROM n
 """
 
+
+def _round3_even(x: str) -> str:
+    return f"(round_even(({x}) * 1000.0, 0) / 1000.0)"
+
+
+def _goal_case(attr_new: tuple, attr_current: tuple) -> str:
+    """Per segment and group: (seasonal, seasonal no markdown, other)."""
+    def arm(values):
+        seasonal, no_md, other = values
+        return (f"CASE WHEN season_group = '3. Seasonal' THEN {seasonal} "
+                f"WHEN season_group = '2. Seasonal no MD' THEN {no_md} ELSE {other} END")
+    return (f"CASE WHEN segment = 'new' THEN ({arm(attr_new)})::DOUBLE "
+            f"WHEN segment = 'current' THEN ({arm(attr_current)})::DOUBLE END")
+
+
+def _ladder_case(column: int) -> str:
+    """Ladder rungs (group, test, target margin, step) of the last and older seasons."""
+    rungs = {
+        "last": [("3. Seasonal", "< 0.30", "-0.15", "-0.15"), ("3. Seasonal", "< 0.60", "-0.13", "-0.10"),
+                 ("3. Seasonal", "< 0.95", "-0.10", "-0.10"), ("3. Seasonal", "<= 1", "actual_gm_im", "0"),
+                 ("2. Seasonal no MD", "< 0.25", "-0.07", "-0.10"), ("2. Seasonal no MD", "< 0.40", "-0.05", "-0.10"),
+                 ("2. Seasonal no MD", "< 0.85", "-0.02", "-0.10"), ("2. Seasonal no MD", "<= 1", "actual_gm_im", "0")],
+        "old": [("3. Seasonal", "< 0.30", "-0.35", "-0.15"), ("3. Seasonal", "< 0.60", "-0.30", "-0.15"),
+                ("3. Seasonal", "< 0.95", "-0.25", "-0.10"), ("3. Seasonal", "<= 1", "actual_gm_im", "0"),
+                ("2. Seasonal no MD", "< 0.25", "-0.25", "-0.15"), ("2. Seasonal no MD", "< 0.40", "-0.20", "-0.10"),
+                ("2. Seasonal no MD", "< 0.85", "-0.15", "-0.10"), ("2. Seasonal no MD", "<= 1", "actual_gm_im", "0")],
+    }
+    arms = []
+    for seg, table in rungs.items():
+        for group, test, tm, step in table:
+            value = tm if column == 0 else step
+            arms.append(f"WHEN segment = '{seg}' AND season_group = '{group}' AND actual_st {test} THEN {value}")
+        arms.append(f"WHEN segment = '{seg}' THEN 0")
+    return f"(CASE {' '.join(arms)} END)::DOUBLE"
+
+
+SEASONAL_POLICY = f"""
+WITH m AS (
+  SELECT i.*, s.brand_subcat, s.protected,
+         i.available_qty * i.eur_cost_price AS stock_on_hand,
+         {_nan_null(_fdiv('coalesce(i.net_whs_value, 0)', 'i.available_qty * i.eur_cost_price - coalesce(i.net_whs_value, 0)') + ' * -1')} AS actual_st,
+         {_nan_null('1 - ' + _fdiv('i.eur_cost_price', 'i.pb_im'))} AS actual_gm_im
+  FROM ({PRODUCTS_INTAKE}) i LEFT JOIN protected_subcategories s
+    ON (lower(i.brand) || lower(i.subcat_merch)) IS NOT DISTINCT FROM s.brand_subcat),
+g AS (
+  SELECT *,
+    {_goal_case(("0.60", "0.55", "NULL"), ("0.85", "0.75", "NULL"))} AS eos_st_goal,
+    {_goal_case(("0.0", "0.10", "0.10"), ("-0.05", "0.05", "0.05"))} AS eos_tm,
+    coalesce({_goal_case(("0.05", "0.05", "0.05"), ("0.10", "0.10", "0.10"))}, {_ladder_case(1)}) AS max_reduction,
+    {_ladder_case(0)} AS calculated_tm,
+    CASE WHEN segment = 'new' THEN make_date(2026, {_month_case(SPRING_SUMMER_MONTHS)}, 1)
+         WHEN segment = 'current' THEN make_date(2025, {_month_case(AUTUMN_WINTER_MONTHS)}, 1) END AS peak,
+    CASE WHEN segment = 'new' THEN DATE '2026-05-01' WHEN segment = 'current' THEN DATE '2026-04-01' END AS season_end
+  FROM m),
+a AS (
+  SELECT *, CASE WHEN segment IN ('new', 'current') THEN
+              (CASE WHEN peak IS NULL THEN publishing_day ELSE greatest(publishing_day, peak) END) END AS adjusted_date
+  FROM g),
+w AS (
+  SELECT *, date_diff('day', adjusted_date, season_end) / 7.0 AS possible_weeks,
+         round_even(date_diff('day', adjusted_date, {CALC}) / 7.0, 0) AS online_weeks,
+         {_nan_null('actual_gm_im - eos_tm')} AS tm_margin
+  FROM a),
+t AS (
+  SELECT *, {_fdiv('eos_st_goal', 'possible_weeks')} AS goal_perc_st_weekly,
+         {_fdiv('tm_margin', "date_diff('day', " + CALC + ", DATE '2026-04-01') / 7.0")} AS tm_margin_week
+  FROM w),
+b AS (
+  SELECT *, {_nan_null('goal_perc_st_weekly * online_weeks')} AS target FROM t),
+k AS (
+  SELECT *, CASE WHEN actual_st > target THEN 0.0
+                 ELSE {_fdiv(_nan_null('target - actual_st'), 'goal_perc_st_weekly')} END AS weeks_behind_st
+  FROM b),
+r AS (
+  SELECT *, {_nan_null('weeks_behind_st * tm_margin_week')} AS raw_reduction FROM k),
+q AS (
+  SELECT *, CASE WHEN max_reduction < raw_reduction THEN max_reduction ELSE raw_reduction END AS tm_reduction
+  FROM r),
+p1 AS (
+  SELECT *, {_round3_even(_nan_null('actual_gm_im - tm_reduction'))} AS r0,
+         CASE WHEN calculated_tm > {_nan_null('actual_gm_im + max_reduction')} THEN calculated_tm
+              ELSE {_nan_null('actual_gm_im + max_reduction')} END AS l0
+  FROM q),
+p2 AS (
+  SELECT *, CASE WHEN actual_gm_im >= r0 THEN r0 ELSE actual_gm_im END AS r1,
+         CASE WHEN (segment = 'old' AND (l0 < actual_gm_im OR actual_gm_im < calculated_tm))
+                OR (segment = 'last' AND l0 < actual_gm_im) THEN l0 ELSE actual_gm_im END AS l1
+  FROM p1)
+SELECT *, CASE WHEN segment IN ('new', 'current') THEN (CASE WHEN r1 >= eos_tm THEN r1 ELSE eos_tm END)
+               ELSE (CASE WHEN pb_im > 0 THEN l1 ELSE calculated_tm END) END AS revised_tm
+FROM p2
+"""
+
+_COVER_RULES = [
+    ("Existing CO", "available_qty > 2 AND coverage > 56", "0.05", "-0.10"),
+    ("Existing CO", "available_qty > 2 AND coverage > 36", "0.15", "-0.10"),
+    ("Existing CO", "coverage < 20", "actual_gm_im + 0.05", "0.05"),
+    ("New CO", "available_qty > 2 AND coverage > 56", "0.05", "-0.10"),
+    ("New CO", "available_qty > 2 AND coverage > 36", "0.15", "-0.10"),
+    ("New CO", "coverage < 20", "actual_gm_im + 0.05", "0.05"),
+    ("LS Existing CO", "available_qty > 2 AND coverage > 56", "0", "-0.10"),
+    ("LS Existing CO", "available_qty > 2 AND coverage > 36", "0.05", "-0.10"),
+    ("LS New CO", "coverage > 56", "-0.05", "-0.10"),
+    ("LS New CO", "coverage > 36", "0", "-0.10"),
+    ("Discontinued CO", "coverage > 56", "-0.20", "-0.15"),
+    ("Discontinued CO", "coverage > 36", "-0.15", "-0.15"),
+]
+
+
+def _cover_case(column: int, default: str) -> str:
+    arms = " ".join(f"WHEN co_status = '{status}' AND {test} THEN {rule[column]}"
+                    for status, test, *rule in _COVER_RULES)
+    return f"(CASE {arms} ELSE {default} END)::DOUBLE"
+
+
+CARRYOVER_POLICY = f"""
+WITH c AS (
+  SELECT *, available_qty * eur_cost_price AS stock_on_hand,
+         {_nan_null(_fdiv('coalesce(net_whs_value, 0)', 'available_qty * eur_cost_price - coalesce(net_whs_value, 0)') + ' * -1')} AS actual_st,
+         {_nan_null('1 - ' + _fdiv('eur_cost_price', 'pb_im'))} AS actual_gm_im,
+         available_qty - received_lm - returned_lm + sold_lm AS stock_qty_lm,
+         date_diff('day', ops_day, {CALC}) AS d
+  FROM ({CARRYOVERS_INTAKE})),
+a AS (SELECT *, {_fdiv('stock_qty_lm * 30 + received_lm * d', 'stock_qty_lm + received_lm')} AS availability FROM c),
+v AS (SELECT *, {_fdiv('sold_lm', 'availability')} AS sales_velocity FROM a),
+cv AS (SELECT *, {_fdiv(_fdiv('available_qty', 'sales_velocity'), '7')} AS coverage FROM v),
+rl AS (
+  SELECT *, {_nan_null(_cover_case(0, 'actual_gm_im'))} AS calculated_tm, {_cover_case(1, '0')} AS max_reduction,
+         coalesce(co_status = 'Existing CO' AND coverage < 20, false) AS exempt
+  FROM cv),
+s1 AS (
+  SELECT *, CASE WHEN calculated_tm < {_nan_null('actual_gm_im + max_reduction')}
+                 THEN {_nan_null('actual_gm_im + max_reduction')} ELSE calculated_tm END AS r0
+  FROM rl),
+s2 AS (SELECT *, CASE WHEN r0 > -0.25 THEN r0 ELSE -0.25 END AS r1 FROM s1)
+SELECT *, 'carryover' AS segment,
+       CASE WHEN exempt OR r1 <= actual_gm_im THEN r1 ELSE actual_gm_im END AS revised_tm
+FROM s2
+"""
+
+
+def _priced(policy: str) -> str:
+    return f"""
+SELECT *, CASE WHEN im_raw < pb_row1 / 1.22 THEN im_raw ELSE pb_row1 / 1.22 END AS new_pb_IM,
+       {_nan_null(_fdiv('CASE WHEN im_raw < pb_row1 / 1.22 THEN im_raw ELSE pb_row1 / 1.22 END', 'pb_im') + ' - 1')} AS im_change
+FROM (
+  SELECT *, {_round0('base')} AS im_raw, {_BASE_CE} AS new_pb_CE, {_round0('base')} AS new_pb_XSLN1
+  FROM (SELECT *, {_sdiv('eur_cost_price', '1 - revised_tm')} AS base,
+               {_nan_null('revised_tm - actual_gm_im')} AS tm_diff
+        FROM ({policy}) x
+        WHERE NOT EXISTS (SELECT 1 FROM promos p WHERE p.sku = x.sku)
+          AND (segment NOT IN ('last', 'old') OR revised_tm IS NOT NULL)))
+"""
+
+
+SEASONAL_PRICED = _priced(SEASONAL_POLICY)
+CARRYOVER_PRICED = _priced(CARRYOVER_POLICY)
+
+CURRENT_SEASON_PRICES_SQL = f"""
+SELECT sku, new_pb_IM, new_pb_CE, new_pb_XSLN1 FROM ({SEASONAL_PRICED}) WHERE segment = 'current'
+"""
+
+CONSOLIDATED = f"""
+WITH u AS (
+  SELECT sku, brand, season, NULL::VARCHAR AS last_season, season_group, NULL::VARCHAR AS co_status,
+         pb_im, available_qty, stock_on_hand, new_pb_IM, new_pb_CE, new_pb_XSLN1
+  FROM ({SEASONAL_PRICED})
+  UNION ALL
+  SELECT sku, brand, season, last_season, season_group, co_status, pb_im, available_qty,
+         stock_on_hand, new_pb_IM, new_pb_CE, new_pb_XSLN1
+  FROM ({CARRYOVER_PRICED})),
+t AS (
+  SELECT *, CASE WHEN season = 'SS26' OR last_season = 'SS26' THEN '1'
+                 WHEN season = 'AW25' OR last_season = 'AW25' THEN '2'
+                 WHEN season = 'SS25' OR last_season = 'SS25' THEN '3' ELSE '4' END AS exc_tier_season
+  FROM u WHERE pb_im > 0),
+f AS (
+  SELECT t.*, CASE WHEN e0.k IS NULL THEN 'n' ELSE 'y' END AS im_exc,
+         CASE WHEN e3.k IS NULL THEN 'n' ELSE 'y' END AS ce_exc,
+         CASE WHEN e2.k IS NULL THEN 'n' ELSE 'y' END AS xs_exc
+  FROM t {_exclusion_join('e0', 0)} {_exclusion_join('e3', 3)} {_exclusion_join('e2', 2)})
+SELECT * REPLACE (CASE WHEN im_exc = 'n' THEN new_pb_IM ELSE 0.0 END AS new_pb_IM,
+                  CASE WHEN ce_exc = 'n' THEN new_pb_CE ELSE 0.0 END AS new_pb_CE,
+                  CASE WHEN xs_exc = 'n' THEN new_pb_XSLN1 ELSE 0.0 END AS new_pb_XSLN1),
+       CASE WHEN season_group = '1. Carry-Overs' THEN co_status
+            WHEN season IN ('SS26', 'AW25', 'SS25') THEN season ELSE 'Old' END AS calculation_group
+FROM f
+"""
+
+EXCLUSION_IMPACT_SQL = f"""
+SELECT exc_tier_season, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE im_exc = 'y')::BIGINT AS im_zeroed,
+       count(*) FILTER (WHERE ce_exc = 'y')::BIGINT AS ce_zeroed,
+       count(*) FILTER (WHERE xs_exc = 'y')::BIGINT AS xs_zeroed
+FROM ({CONSOLIDATED}) GROUP BY exc_tier_season
+"""
+
+MARKDOWN_EXPOSURE_BY_BRAND_SQL = f"""
+SELECT brand, calculation_group, rows, stock_value, value_now, value_new,
+       {_sdiv('value_new', 'value_now')} - 1 AS value_change
+FROM (SELECT brand, calculation_group, count(*)::BIGINT AS rows, sum(stock_on_hand) AS stock_value,
+             sum(available_qty * pb_im) AS value_now, sum(available_qty * new_pb_IM) AS value_new
+      FROM ({CONSOLIDATED}) GROUP BY brand, calculation_group)
+"""
+
+PRICE_ARCHIVE_WRITE_SQL = f"""
+SELECT sku, new_pb_IM AS pb_im_arc, new_pb_CE AS pb_ce_arc, new_pb_XSLN1 AS pb_xsln1_arc,
+       {CALC} AS calc_date
+FROM ({CONSOLIDATED}) WHERE new_pb_IM IS DISTINCT FROM 0
+"""
+
+TOP_STOCK_VALUE_SQL = f"""
+SELECT segment, rank::INTEGER AS rank, sku, stock_on_hand FROM (
+  SELECT segment, sku, stock_on_hand,
+         row_number() OVER (PARTITION BY segment ORDER BY stock_on_hand DESC NULLS LAST, sku ASC NULLS LAST) AS rank
+  FROM (SELECT segment, sku, stock_on_hand FROM ({SEASONAL_PRICED})
+        UNION ALL SELECT segment, sku, stock_on_hand FROM ({CARRYOVER_PRICED})))
+WHERE rank <= 5
+"""
+
+RESELLER_ROWS = f"""
+WITH u AS (
+  SELECT sku, season, season_group, publishing_day, private_high, private_medium, public_high,
+         eur_cost_price, revised_tm, max_reduction
+  FROM ({SEASONAL_POLICY}) WHERE segment IN ('new', 'current', 'old')
+  UNION ALL
+  SELECT sku, season, season_group, publishing_day, private_high, private_medium, public_high,
+         eur_cost_price, revised_tm, max_reduction
+  FROM ({CARRYOVER_POLICY})),
+e AS (
+  SELECT * FROM u
+  WHERE NOT ((private_high IS NOT NULL AND (contains(private_high, 'dded') OR coalesce(contains(private_medium, 'dded'), false)))
+             OR coalesce(contains(public_high, 'dded'), false))
+    AND NOT coalesce(date_diff('day', publishing_day, {CALC}) <= 14, false))
+SELECT e.sku, e.season, e.season_group, e.eur_cost_price, e.revised_tm, abs(e.max_reduction) AS max_reduction,
+       e.revised_tm - 0.05 AS target_cm
+FROM e LEFT JOIN (SELECT sku, max_disc_b2b FROM promos WHERE sku IS NOT NULL) p ON p.sku = e.sku
+WHERE NOT coalesce(p.max_disc_b2b > 0, false)
+"""
+
+
+def _reseller_price(m) -> str:
+    c = f"(eur_cost_price * {m.fx})"
+    ab, rt = m.reseller_column, m.retail_column
+    v = f"(SELECT total FROM ({VARIABLE_COST_LOOKUP_SQL}) WHERE market = '{m.name}')"
+    cap = f"((1 - {_sdiv(c, ab)}) - max_reduction)"
+    t = _sdiv(c, f"1 - (target_cm - {v})")
+    s = _sdiv(c, f"1 - {cap}")
+    least = (f"CASE WHEN {rt} IS NULL OR ({t}) IS NULL OR ({s}) IS NULL THEN NULL "
+             f"ELSE least({rt} * 0.85, greatest({t}, {s})) END")
+    return f"{_round0(f'CASE WHEN {ab} > 0 THEN {least} ELSE {t} END')} AS {ab}_new"
+
+
+RESELLER_SUMMARY_SQL = f"""
+WITH r AS (SELECT x.*, w.* EXCLUDE (sku) FROM ({RESELLER_ROWS}) x LEFT JOIN ({PRICE_BOOK_SNAPSHOT_SQL}) w ON w.sku = x.sku),
+n AS (SELECT *, {", ".join(_reseller_price(m) for m in MARKETS)} FROM r)
+SELECT sku, season, season_group, eur_cost_price, revised_tm, max_reduction, target_cm,
+       {", ".join(f"{m.reseller_column}_new" for m in MARKETS)}, hk_ab_new AS lnbx_new,
+       {", ".join(f"{_round2('1 - ' + _sdiv(m.reseller_column + '_new', m.reseller_column))} AS {m.reseller_column}_diff" for m in MARKETS)},
+       {", ".join(f"{_round2('1 - ' + _sdiv(m.reseller_column + '_new', m.retail_column))} AS {m.reseller_column}_disc" for m in MARKETS)}
+FROM n
+"""
+
+PRICED_SKU_COUNTS_SQL = f"""
+WITH names(segment, pos) AS (VALUES ('new', 0), ('current', 1), ('last', 2), ('old', 3), ('carryover', 4), ('reseller', 5)),
+c AS (
+  SELECT segment, count(sku) AS n FROM ({SEASONAL_PRICED}) GROUP BY segment
+  UNION ALL SELECT 'carryover', count(sku) FROM ({CARRYOVER_PRICED})
+  UNION ALL SELECT 'reseller', count(sku) FROM ({RESELLER_ROWS}))
+SELECT names.segment, coalesce(c.n, 0)::BIGINT AS priced_skus FROM names LEFT JOIN c USING (segment)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "catalogue_intake": CATALOGUE_INTAKE_SQL,
     "carryover_intake": CARRYOVER_INTAKE_SQL,
@@ -389,4 +661,11 @@ REFERENCE_SQL: dict[str, str] = {
     "promo_snapshot": PROMO_SNAPSHOT_SQL,
     "promo_exclusion_snapshot": PROMO_EXCLUSION_SNAPSHOT_SQL,
     "reseller_prices_from_margin": RESELLER_PRICES_FROM_MARGIN_SQL,
+    "current_season_prices": CURRENT_SEASON_PRICES_SQL,
+    "exclusion_impact": EXCLUSION_IMPACT_SQL,
+    "markdown_exposure_by_brand": MARKDOWN_EXPOSURE_BY_BRAND_SQL,
+    "price_archive_write": PRICE_ARCHIVE_WRITE_SQL,
+    "top_stock_value": TOP_STOCK_VALUE_SQL,
+    "reseller_summary": RESELLER_SUMMARY_SQL,
+    "priced_sku_counts": PRICED_SKU_COUNTS_SQL,
 }

@@ -1,5 +1,6 @@
 """Sinks replace only their own date; plans keep the properties the run relies on at scale."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricewright.plans import queries
@@ -91,3 +92,11 @@ def test_ladder_rows_without_margin_leave_the_summary(spark):
     run = run_pricing(builders.inputs(spark, products=prods))
     assert [r.sku for r in run.summary("last").collect()] == ["ok"]
     assert [r.sku for r in run.summary("new").collect()] == ["no-cost-new"]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_margin_known_flag_matches_the_margin(spark, data_root, folder):
+    detail = run_pricing(load_inputs(spark, f"{data_root}/{folder}")).seasonal_detail
+    mismatched = detail.where(F.col("margin_known") != F.col("revised_tm").isNotNull())
+    assert mismatched.count() == 0
+    assert detail.where(~F.col("margin_known")).count() == detail.where(F.col("revised_tm").isNull()).count()
