@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewright.config import RunConfig
 from pricewright.plans.pipeline import run_pricing
-from pricewright.session import exists, fresh_dir
+from pricewright.session import fresh_dir
 from pricewright.sources.sinks import write_archive
 from pricewright.sources.tables import PricingInputs, load_inputs
 
@@ -37,7 +37,7 @@ def weekly_backfill(inputs: PricingInputs, dates: list[str], archive_root: str,
         run = run_pricing(inputs.replace(price_archive=previous_archive), run_cfg, previous_date)
         write_archive(run.archive, archive_root, calc_date)
         previous_archive = spark.read.parquet(archive_root)
-    if not ordered or not exists(archive_root):
+    if not ordered:
         return spark.createDataFrame([], "sku string, pb_im_arc double, pb_ce_arc double, "
                                          "pb_xsln1_arc double, calc_date date")
     days = [F.lit(d).cast("date") for d in ordered]

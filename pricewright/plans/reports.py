@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pricewright.plans.pipeline import PricingRun
+from pricewright.session import fresh_dir
 from pricewright.sources.sinks import write_archive, write_reports
 
 
@@ -31,10 +32,11 @@ def publish_run(run: PricingRun, root: str, fmt: str = "parquet",
                 stage_root: str | None = None) -> dict[str, str]:
     """Write the archive partition and all three reports of a run under ``root``.
 
-    The policy outputs are first written once under ``stage_root`` (default
-    ``<root>/stage/<calc_date>``); every report then reads those tables.
+    The policy outputs are first written once under ``stage_root`` (default: a fresh folder
+    under the session's shared work folder); every report then reads those tables.
     """
-    run = run.materialize(stage_root or f"{root}/stage/{run.cfg.calc_date}")
+    spark = run.inputs.products.sparkSession
+    run = run.materialize(stage_root or fresh_dir(spark, "stage", run.cfg.calc_date))
     written = {"archive": write_archive(run.archive, f"{root}/archive", run.cfg.calc_date)}
     for prefix, writer in (("detail", write_detail_report), ("summary", write_summary_report),
                            ("upload", write_upload)):

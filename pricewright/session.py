@@ -7,7 +7,6 @@ its own, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,12 +37,3 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the work folder, for one run of a job."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file-system checks."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+from pyspark.sql.types import LongType, StructField, StructType
 
-from pricewright.session import exists
 
 
 class KeyedDeltaTable:
@@ -38,12 +39,51 @@ class KeyedDeltaTable:
         (self.reduce_batch(batch).write.mode("overwrite")
          .parquet(f"{self.path}/batch_id={batch_id}"))
 
+    def _latest_base(self, spark: SparkSession) -> int | None:
+        """Batch id covered by the newest committed base, from file names (no data is read)."""
+        try:
+            files = spark.read.parquet(f"{self.path}/_base").inputFiles()
+        except AnalysisException:
+            return None
+        ids = [int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))]
+        return max(ids) if ids else None
+
+    def _deltas(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.schema(StructType(self.schema.fields + [StructField("batch_id", LongType())])) \
+                .parquet(self.path)
+        except AnalysisException:
+            return None
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table: all deltas reduced to one row per key."""
-        if not exists(self.path):
+        """The table: the latest compacted base plus newer deltas, reduced to one row per key."""
+        deltas = self._deltas(spark)
+        if deltas is None:
             return spark.createDataFrame([], self.schema)
-        deltas = spark.read.schema(self.schema).parquet(self.path)
-        return self.reduce_all(deltas).select(*self.schema.fieldNames())
+        upto = self._latest_base(spark)
+        if upto is None:
+            rows = deltas.drop("batch_id")
+        else:
+            base = spark.read.schema(self.schema).parquet(f"{self.path}/_base/upto={upto}")
+            rows = base.unionByName(deltas.where(F.col("batch_id") > upto).drop("batch_id"))
+        return self.reduce_all(rows).select(*self.schema.fieldNames())
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold every delta written so far into a new base; later reads start from it.
+
+        Deltas stay where they are (readers skip those the base covers), so compaction never
+        removes data and a failed compaction leaves the table readable.
+        """
+        deltas = self._deltas(spark)
+        if deltas is None:
+            return None
+        ids = [int(m.group(1)) for f in deltas.inputFiles() if (m := re.search(r"/batch_id=(\d+)/", f))]
+        if not ids:
+            return None
+        upto = max(ids)
+        snapshot = self.read(spark)
+        snapshot.write.mode("overwrite").parquet(f"{self.path}/_base/upto={upto}")
+        return upto
 
     def maintain(self, source: DataFrame, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:

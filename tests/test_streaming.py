@@ -96,3 +96,17 @@ def test_catalogue_stream_quarantines_bad_dates(spark, scratch):
     assert [r.sku for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["bad"]
     good = rows.where(F.col("sku") != "bad")
     assert catalogue_intake(good, RunConfig()).count() == 2
+
+
+def test_compaction_keeps_the_table(spark, data_root, scratch):
+    books = spark.read.schema(schemas.PRICE_BOOKS).parquet(f"{data_root}/sf0.001/price_books.parquet")
+    first, second = books.randomSplit([0.5, 0.5], seed=7)
+    table = deduped_book_table(f"{scratch}/deduped")
+    assert table.read(spark).count() == 0
+    table.write_batch(first, 0)
+    assert table.compact(spark) == 0
+    table.write_batch(second, 1)
+    assert same(table.read(spark), dedupe_price_book(books))
+    assert table.compact(spark) == 1
+    table.write_batch(first, 2)  # a repeat of earlier rows changes nothing
+    assert same(table.read(spark), dedupe_price_book(books))
