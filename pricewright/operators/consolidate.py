@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricewright.config import CARRY_OVERS, RunConfig
 from pricewright.functions import lookup_key, select_by_rules
 from pricewright.operators.catalog import union_segments
+from pricewright.operators.channels import SEGMENT_KIND, SUMMARY_COLUMNS
 from pricewright.operators.joins import broadcast_if_small
 
 CONSOLIDATED_COLUMNS = [
@@ -68,6 +69,27 @@ def calculation_group(df: DataFrame, cfg: RunConfig) -> DataFrame:
         [(F.col("season_group") == CARRY_OVERS, F.col("co_status")), (named, season)], F.lit("Old")))
 
 
+def _published_columns(df: DataFrame) -> DataFrame:
+    """Consolidated columns of a priced frame, each NULL on rows whose segment summary lacks it.
+
+    The consolidated table is the union of the published segment summaries, so a column only
+    some kinds of summary carry (such as ``max_reduction``, absent from the pace summaries) is
+    NULL for the other segments. Masking by segment keeps one pass over the priced frame
+    instead of one filtered copy per segment.
+    """
+    present = set(df.columns)
+    cols = []
+    for c in CONSOLIDATED_COLUMNS:
+        segments = [seg for seg, kind in SEGMENT_KIND.items() if c in SUMMARY_COLUMNS[kind]]
+        if c not in present or not segments:
+            cols.append(F.lit(None).alias(c))
+        elif len(segments) == len(SEGMENT_KIND):
+            cols.append(F.col(c))
+        else:
+            cols.append(F.when(F.col("segment").isin(*segments), F.col(c)).alias(c))
+    return df.select(*cols)
+
+
 def consolidate_prices(seasonal_summary: DataFrame, carryover_summary: DataFrame,
                        exclusions: DataFrame, cfg: RunConfig) -> DataFrame:
     """All segment summaries in one table, with exclusions applied and a reporting group.
@@ -75,12 +97,7 @@ def consolidate_prices(seasonal_summary: DataFrame, carryover_summary: DataFrame
     Keeps rows with a positive current IM price. ``max_disc_b2b`` is NULL on every row: the
     summaries already exclude every promoted SKU, so a promotion lookup could never match.
     """
-    def shape(df: DataFrame) -> DataFrame:
-        present = set(df.columns)
-        return df.select(*[F.col(c) if c in present else F.lit(None).alias(c)
-                           for c in CONSOLIDATED_COLUMNS])
-
-    df = union_segments(shape(seasonal_summary), shape(carryover_summary))
+    df = union_segments(_published_columns(seasonal_summary), _published_columns(carryover_summary))
     df = df.where(F.col("pb_im") > 0).withColumn("max_disc_b2b", F.lit(None).cast("double"))
     df = flag_brand_exclusions(season_tier(df, cfg), exclusions)
     return calculation_group(apply_brand_exclusions(df), cfg)

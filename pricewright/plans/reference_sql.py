@@ -630,6 +630,65 @@ c AS (
 SELECT names.segment, coalesce(c.n, 0)::BIGINT AS priced_skus FROM names LEFT JOIN c USING (segment)
 """
 
+
+_SUMMARY_COMMON_HEAD = "sku, brand, 'normal' AS ff_brand_cluster, season, season_group"
+_SUMMARY_PRICES = ("online_com, online_im, pb_im, pb_ce, pb_xsln1, pb_row1, pb_gb, actual_gm_im, "
+                   "available_qty, stock_on_hand, actual_st, eur_cost_price")
+_SUMMARY_TAIL = ("revised_tm, tm_diff, 'N' AS in_promo, "
+                 "CASE WHEN EXISTS (SELECT 1 FROM promo_exclusions e WHERE e.sku = x.sku) THEN 'Y' ELSE 'N' END AS promo_exc, "
+                 "new_pb_IM, new_pb_CE, new_pb_XSLN1, im_change")
+
+
+def _summary(priced: str, segment: str, extra_before: str, extra_after: str) -> str:
+    return (f"SELECT {_SUMMARY_COMMON_HEAD}, {extra_before}{_SUMMARY_PRICES}, {extra_after}{_SUMMARY_TAIL} "
+            f"FROM ({priced}) x WHERE segment = '{segment}'")
+
+
+_PACE_EXTRA = "online_weeks, target, eos_tm, goal_perc_st_weekly, weeks_behind_st, tm_reduction, "
+_LADDER_EXTRA = "calculated_tm, max_reduction, "
+
+NEW_SEASON_SUMMARY_SQL = _summary(SEASONAL_PRICED, "new", "protected, ", _PACE_EXTRA)
+CURRENT_SEASON_SUMMARY_SQL = _summary(SEASONAL_PRICED, "current", "protected, ", _PACE_EXTRA)
+LAST_SEASON_SUMMARY_SQL = _summary(SEASONAL_PRICED, "last", "private_high, ", _LADDER_EXTRA)
+OLD_SEASON_SUMMARY_SQL = _summary(SEASONAL_PRICED, "old", "private_high, ", _LADDER_EXTRA)
+CARRYOVER_SUMMARY_SQL = _summary(CARRYOVER_PRICED, "carryover", "last_season, co_status, private_high, ",
+                                 "coverage, " + _LADDER_EXTRA)
+
+CONSOLIDATED_PRICES_SQL = f"""
+WITH u AS (
+  SELECT sku, brand, season, NULL::VARCHAR AS last_season, season_group, NULL::VARCHAR AS co_status,
+         CASE WHEN segment IN ('last', 'old') THEN private_high END AS private_high,
+         pb_row1, pb_im, pb_ce, pb_xsln1, actual_gm_im, available_qty, eur_cost_price,
+         stock_on_hand, actual_st, NULL::DOUBLE AS coverage,
+         CASE WHEN segment IN ('last', 'old') THEN max_reduction END AS max_reduction,
+         revised_tm, tm_diff, new_pb_IM, new_pb_CE, new_pb_XSLN1, im_change,
+         CASE WHEN segment IN ('new', 'current') THEN protected END AS protected, online_com, online_im
+  FROM ({SEASONAL_PRICED})
+  UNION ALL
+  SELECT sku, brand, season, last_season, season_group, co_status, private_high, pb_row1, pb_im, pb_ce,
+         pb_xsln1, actual_gm_im, available_qty, eur_cost_price, stock_on_hand, actual_st, coverage,
+         max_reduction, revised_tm, tm_diff, new_pb_IM, new_pb_CE, new_pb_XSLN1, im_change,
+         NULL::BOOLEAN, online_com, online_im
+  FROM ({CARRYOVER_PRICED})),
+t AS (
+  SELECT *, NULL::DOUBLE AS max_disc_b2b,
+         CASE WHEN season = 'SS26' OR last_season = 'SS26' THEN '1'
+              WHEN season = 'AW25' OR last_season = 'AW25' THEN '2'
+              WHEN season = 'SS25' OR last_season = 'SS25' THEN '3' ELSE '4' END AS exc_tier_season
+  FROM u WHERE pb_im > 0),
+f AS (
+  SELECT t.*, CASE WHEN e0.k IS NULL THEN 'n' ELSE 'y' END AS im_exc,
+         CASE WHEN e3.k IS NULL THEN 'n' ELSE 'y' END AS ce_exc,
+         CASE WHEN e2.k IS NULL THEN 'n' ELSE 'y' END AS xs_exc
+  FROM t {_exclusion_join('e0', 0)} {_exclusion_join('e3', 3)} {_exclusion_join('e2', 2)})
+SELECT * REPLACE (CASE WHEN im_exc = 'n' THEN new_pb_IM ELSE 0.0 END AS new_pb_IM,
+                  CASE WHEN ce_exc = 'n' THEN new_pb_CE ELSE 0.0 END AS new_pb_CE,
+                  CASE WHEN xs_exc = 'n' THEN new_pb_XSLN1 ELSE 0.0 END AS new_pb_XSLN1),
+       CASE WHEN season_group = '1. Carry-Overs' THEN co_status
+            WHEN season IN ('SS26', 'AW25', 'SS25') THEN season ELSE 'Old' END AS calculation_group
+FROM f
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "catalogue_intake": CATALOGUE_INTAKE_SQL,
     "carryover_intake": CARRYOVER_INTAKE_SQL,
@@ -668,4 +727,10 @@ REFERENCE_SQL: dict[str, str] = {
     "top_stock_value": TOP_STOCK_VALUE_SQL,
     "reseller_summary": RESELLER_SUMMARY_SQL,
     "priced_sku_counts": PRICED_SKU_COUNTS_SQL,
+    "new_season_summary": NEW_SEASON_SUMMARY_SQL,
+    "current_season_summary": CURRENT_SEASON_SUMMARY_SQL,
+    "last_season_summary": LAST_SEASON_SUMMARY_SQL,
+    "old_season_summary": OLD_SEASON_SUMMARY_SQL,
+    "carryover_summary": CARRYOVER_SUMMARY_SQL,
+    "consolidated_prices": CONSOLIDATED_PRICES_SQL,
 }
