@@ -1,8 +1,8 @@
 """Data-quality checks of the catalogue exports.
 
-Exact repeats can only occur among rows sharing a SKU value, so full-row comparisons run only on
-rows whose SKU (NULL counted as a value) repeats. The wide full-row shuffle therefore touches a
-small share of the export; the rest moves only its SKU column.
+Repeats are counted by grouping on every column. Partial aggregation combines copies of a row
+inside each task before the shuffle, so a row delivered many times, a hot SKU or the NULL-SKU
+group never piles into one task; each distinct row is shuffled once.
 """
 
 from __future__ import annotations
@@ -13,26 +13,23 @@ from pyspark.sql import functions as F
 from pricewright.functions import parse_date_prefix
 
 
-def _repeated_key_rows(df: DataFrame, key: str = "sku", include_null: bool = False) -> DataFrame:
-    """Rows whose ``key`` value occurs more than once (NULL as one value when ``include_null``)."""
-    source = df if include_null else df.where(F.col(key).isNotNull())
-    counts = source.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
-    return source.join(counts.select(key), source[key].eqNullSafe(counts[key]), "left_semi")
+def distinct_row_counts(df: DataFrame) -> DataFrame:
+    """Each distinct row (NULLs equal) with ``_copies``, its number of occurrences."""
+    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def exact_repeat_rows(df: DataFrame, key: str = "sku") -> DataFrame:
+def exact_repeat_rows(df: DataFrame) -> DataFrame:
     """One-row DataFrame: number of rows minus number of distinct rows (NULLs equal)."""
-    candidates = _repeated_key_rows(df, key, include_null=True)
-    groups = candidates.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("exact_repeat_rows"))
+    return distinct_row_counts(df).agg(
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("exact_repeat_rows"))
 
 
 def duplicate_sku_report(df: DataFrame, table_name: str, key: str = "sku") -> DataFrame:
     """SKUs on more than one row: row count, distinct full rows, and whether the rows disagree."""
-    candidates = _repeated_key_rows(df, key, include_null=False)
-    groups = candidates.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
-    return (groups.groupBy(key).agg(F.sum("n").cast("long").alias("rows"),
-                                    F.count(F.lit(1)).cast("long").alias("distinct_rows"))
+    per_key = (distinct_row_counts(df.where(F.col(key).isNotNull())).groupBy(key)
+               .agg(F.sum("_copies").cast("long").alias("rows"),
+                    F.count(F.lit(1)).cast("long").alias("distinct_rows")))
+    return (per_key.where(F.col("rows") > 1)
             .select(F.lit(table_name).alias("table_name"), key, "rows", "distinct_rows",
                     (F.col("distinct_rows") > 1).alias("conflicting")))
 
