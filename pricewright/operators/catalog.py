@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.config import RunConfig
 from pricewright.functions import days_between, parse_date_prefix
+from pricewright.functions.compiled import per_config
 
 SEGMENTS = ("new", "current", "last", "old")
 
@@ -39,12 +40,17 @@ def filter_catalog(df: DataFrame, cfg: RunConfig, test_season: bool = True) -> D
 
     Comparisons are exact (case and spaces count). Carry-overs skip the season test.
     """
+    return df.where(_catalog_filter(cfg, test_season))
+
+
+@per_config
+def _catalog_filter(cfg: RunConfig, test_season: bool) -> Column:
     keep = ~F.col("season_group").eqNullSafe(cfg.restricted_group)
     if test_season:
         keep = keep & ~F.col("season").eqNullSafe(cfg.blocked_season)
     for brand in cfg.blocked_brands:
         keep = keep & ~F.col("brand").eqNullSafe(brand)
-    return df.where(keep)
+    return keep
 
 
 def filter_min_age(df: DataFrame, calc_date: str, days: int = 14,
@@ -58,14 +64,19 @@ def segment_seasons(df: DataFrame, cfg: RunConfig) -> DataFrame:
 
     Every other season, NULL and odd spellings included, is ``old``.
     """
+    segment, keep = _segment_exprs(cfg)
+    return df.withColumn("segment", segment).where(keep)
+
+
+@per_config
+def _segment_exprs(cfg: RunConfig) -> tuple[Column, Column]:
     season = F.col("season")
     segment = (F.when(season == cfg.new.season, "new")
                .when(season == cfg.current.season, "current")
                .when(season == cfg.last.season, "last")
                .when(season == cfg.carryover_season, F.lit(None))
                .otherwise("old"))
-    return (df.withColumn("segment", segment)
-              .where(~F.col("season").eqNullSafe(cfg.carryover_season)))
+    return segment, ~F.col("season").eqNullSafe(cfg.carryover_season)
 
 
 def catalogue_intake(products: DataFrame, cfg: RunConfig, strict_dates: bool = True) -> DataFrame:

@@ -8,6 +8,7 @@ never hinted.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +16,22 @@ from pyspark.sql import functions as F
 SMALL_LOOKUP_ROWS = 100_000
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_LOOKUP_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The bounded count is remembered per plan and set of input files, so repeated plans over the
+    same unchanged lookup do not count it again; new or replaced files trigger a new count.
+    """
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows,
+           id(SparkContext._active_spark_context))
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def distinct_keys(df: DataFrame, key: str = "sku") -> DataFrame:

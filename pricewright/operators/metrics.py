@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewright.config import RunConfig
 from pricewright.functions import days_between, ieee_divide, nan_to_null
+from pricewright.functions.compiled import per_config
 
 
 def stock_value(df: DataFrame) -> DataFrame:
@@ -49,7 +50,25 @@ def ideal_margin(df: DataFrame, cfg: RunConfig) -> DataFrame:
 
 def stock_metrics(df: DataFrame, cfg: RunConfig) -> DataFrame:
     """Stock value, sell-through, IM margin and brand cluster; no row is added or dropped."""
-    return brand_cluster(gross_margin(sell_through(stock_value(df))), cfg.reduced_brands)
+    for stage in _metric_stages(cfg):
+        df = df.withColumns(stage)
+    return df
+
+
+@per_config
+def _metric_stages(cfg: RunConfig) -> list[dict]:
+    n = F.coalesce(F.col("net_whs_value"), F.lit(0.0))
+    if cfg.reduced_brands:
+        names = [b.lower() for b in cfg.reduced_brands]
+        cluster = F.when(F.lower("brand").isin(*names), "reduced").otherwise("normal")
+    else:
+        cluster = F.lit("normal")
+    return [
+        {"stock_on_hand": F.col("available_qty").cast("double") * F.col("eur_cost_price"),
+         "actual_gm_im": nan_to_null(F.lit(1.0) - ieee_divide("eur_cost_price", "pb_im")),
+         "ff_brand_cluster": cluster},
+        {"actual_st": nan_to_null(ieee_divide(n, F.col("stock_on_hand") - n) * F.lit(-1.0))},
+    ]
 
 
 def stock_coverage(df: DataFrame, calc_date: str, days_in_month: int = 30) -> DataFrame:
