@@ -202,17 +202,45 @@ def _seasonal_stages(cfg: RunConfig) -> list[dict[str, Column]]:
     ]
 
 
+def _keeps_margin_first(cfg: RunConfig) -> Column:
+    """True where the first matching ladder rung keeps the current margin as its target.
+
+    Within a group the rungs test sell-through against rising bounds, so failing every earlier
+    rung and passing this one is a range test on ``actual_st``.
+    """
+    st, group = F.col("actual_st"), F.col("season_group")
+    arms = []
+    for seg, policy in _ladder_policies(cfg):
+        for g in dict.fromkeys(r.group for r in policy.rungs):
+            lower = None
+            for rung in (r for r in policy.rungs if r.group == g):
+                test = st < rung.st_below if rung.st_below is not None else st <= rung.st_at_most
+                if rung.calculated_tm is None:
+                    cond = _seg(seg) & (group == g) & test
+                    if lower is not None:
+                        cond = cond & lower
+                    arms.append(cond)
+                failed = st >= rung.st_below if rung.st_below is not None else st > rung.st_at_most
+                lower = failed if lower is None else lower & failed
+    out = F.lit(False)
+    for arm in arms:
+        out = out | F.coalesce(arm, F.lit(False))
+    return out
+
+
 def _margin_known(cfg: RunConfig) -> Column:
     """Whether ``revised_tm`` is non-NULL, stated from the policy's inputs.
 
-    A ladder margin is missing exactly when the current margin is missing while the IM price is
-    positive, or when the rung's target is missing. Pace margins are never missing (the floor
-    comes last). The restricted override replaces the margin when it applies. Filters on this
-    flag stay small when Catalyst pushes them toward the scan, unlike filters on the margin
-    itself, whose staged clamps multiply when inlined.
+    Pace margins are never missing (the floor comes last). A ladder margin with a positive IM
+    price is missing exactly when the current margin is; otherwise the margin is the rung's
+    target, missing only when the first matching rung keeps a missing current margin. The
+    restricted override replaces the margin where it applies. Filters on this flag stay small
+    when Catalyst pushes them toward the scan, unlike filters on the margin itself, whose staged
+    clamps multiply when inlined.
     """
-    gm, calc = F.col("actual_gm_im"), F.col("calculated_tm")
-    ladder = F.when(F.col("pb_im") > 0, gm.isNotNull() & calc.isNotNull()).otherwise(calc.isNotNull())
+    gm_known = F.col("actual_gm_im").isNotNull()
+    positive_im = F.coalesce(F.col("pb_im") > 0, F.lit(False))
+    ladder = gm_known | (~positive_im & ~_keeps_margin_first(cfg))
     known = F.when(F.col("segment").isin("new", "current"), F.lit(True)).otherwise(ladder)
     restricted = F.col("season_group") == cfg.restricted_group
     min_price = F.when(restricted, F.col("pb_row1") * cfg.restricted_floor_share).otherwise(F.lit(0.0))

@@ -100,3 +100,18 @@ def test_margin_known_flag_matches_the_margin(spark, data_root, folder):
     mismatched = detail.where(F.col("margin_known") != F.col("revised_tm").isNotNull())
     assert mismatched.count() == 0
     assert detail.where(~F.col("margin_known")).count() == detail.where(F.col("revised_tm").isNull()).count()
+
+
+def test_margin_known_on_edge_rows(spark):
+    rows = [
+        {"sku": "no-im", "season": "SS25", "pb_im": None, "net_whs_value": -100.0, "available_qty": 0},
+        {"sku": "zero-zero", "season": "AW23", "pb_im": 0.0, "eur_cost_price": 0.0, "net_whs_value": -5.0},
+        {"sku": "no-md-edge", "season": "SS25", "season_group": "2. Seasonal no MD", "pb_im": None,
+         "net_whs_value": -1000.0, "available_qty": 1},
+        {"sku": "no-cost", "season": "AW23", "eur_cost_price": None},
+        {"sku": "plain", "season": "SS25"},
+    ]
+    detail = run_pricing(builders.inputs(spark, products=builders.products(spark, *rows))).seasonal_detail
+    got = {r.sku: (r.margin_known, r.revised_tm is not None) for r in detail.collect()}
+    assert all(known == has for known, has in got.values()), got
+    assert not got["no-im"][0] and not got["zero-zero"][0]
