@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.config import RunConfig
@@ -10,10 +10,29 @@ from pricewright.functions import days_between, ieee_divide, nan_to_null
 from pricewright.functions.compiled import per_config
 
 
+def _stock_value() -> Column:
+    return F.col("available_qty").cast("double") * F.col("eur_cost_price")
+
+
+def _sell_through() -> Column:
+    n = F.coalesce(F.col("net_whs_value"), F.lit(0.0))
+    return nan_to_null(ieee_divide(n, F.col("stock_on_hand") - n) * F.lit(-1.0))
+
+
+def _gross_margin() -> Column:
+    return nan_to_null(F.lit(1.0) - ieee_divide("eur_cost_price", "pb_im"))
+
+
+def _brand_cluster(reduced_brands: tuple[str, ...]) -> Column:
+    if not reduced_brands:
+        return F.lit("normal")
+    names = [b.lower() for b in reduced_brands]
+    return F.when(F.lower("brand").isin(*names), "reduced").otherwise("normal")
+
+
 def stock_value(df: DataFrame) -> DataFrame:
     """``stock_on_hand = available_qty * eur_cost_price``."""
-    return df.withColumn("stock_on_hand",
-                         F.col("available_qty").cast("double") * F.col("eur_cost_price"))
+    return df.withColumn("stock_on_hand", _stock_value())
 
 
 def sell_through(df: DataFrame) -> DataFrame:
@@ -22,24 +41,17 @@ def sell_through(df: DataFrame) -> DataFrame:
     Sales are negative movements, so ``st = n / (stock_on_hand - n) * -1`` with a missing ``n``
     taken as 0. Float division: no stock and no sales is missing.
     """
-    n = F.coalesce(F.col("net_whs_value"), F.lit(0.0))
-    return df.withColumn("actual_st",
-                         nan_to_null(ieee_divide(n, F.col("stock_on_hand") - n) * F.lit(-1.0)))
+    return df.withColumn("actual_st", _sell_through())
 
 
 def gross_margin(df: DataFrame) -> DataFrame:
     """``actual_gm_im = 1 - cost / pb_im``; a zero IM price gives minus infinity."""
-    return df.withColumn("actual_gm_im",
-                         nan_to_null(F.lit(1.0) - ieee_divide("eur_cost_price", "pb_im")))
+    return df.withColumn("actual_gm_im", _gross_margin())
 
 
 def brand_cluster(df: DataFrame, reduced_brands: tuple[str, ...] = ()) -> DataFrame:
     """``ff_brand_cluster``: ``reduced`` for the listed brands (lower case), else ``normal``."""
-    if not reduced_brands:
-        return df.withColumn("ff_brand_cluster", F.lit("normal"))
-    names = [b.lower() for b in reduced_brands]
-    return df.withColumn("ff_brand_cluster",
-                         F.when(F.lower("brand").isin(*names), "reduced").otherwise("normal"))
+    return df.withColumn("ff_brand_cluster", _brand_cluster(reduced_brands))
 
 
 def ideal_margin(df: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -56,18 +68,11 @@ def stock_metrics(df: DataFrame, cfg: RunConfig) -> DataFrame:
 
 
 @per_config
-def _metric_stages(cfg: RunConfig) -> list[dict]:
-    n = F.coalesce(F.col("net_whs_value"), F.lit(0.0))
-    if cfg.reduced_brands:
-        names = [b.lower() for b in cfg.reduced_brands]
-        cluster = F.when(F.lower("brand").isin(*names), "reduced").otherwise("normal")
-    else:
-        cluster = F.lit("normal")
+def _metric_stages(cfg: RunConfig) -> list[dict[str, Column]]:
     return [
-        {"stock_on_hand": F.col("available_qty").cast("double") * F.col("eur_cost_price"),
-         "actual_gm_im": nan_to_null(F.lit(1.0) - ieee_divide("eur_cost_price", "pb_im")),
-         "ff_brand_cluster": cluster},
-        {"actual_st": nan_to_null(ieee_divide(n, F.col("stock_on_hand") - n) * F.lit(-1.0))},
+        {"stock_on_hand": _stock_value(), "actual_gm_im": _gross_margin(),
+         "ff_brand_cluster": _brand_cluster(cfg.reduced_brands)},
+        {"actual_st": _sell_through()},
     ]
 
 
