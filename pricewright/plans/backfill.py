@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.config import RunConfig
-from pricewright.plans.pipeline import run_pricing
+from pricewright.plans.weekly_run import run_pricing
 from pricewright.session import fresh_dir
 from pricewright.sources.sinks import write_archive
 from pricewright.sources.tables import PricingInputs, load_inputs

@@ -49,7 +49,7 @@ from pricewright.operators.promos import exclude_promoted, first_promo_discount
 from pricewright.operators.promos import promo_flags as flag_promos
 from pricewright.operators.promos import promos_as_used
 from pricewright.operators.resellers import reseller_prices, variable_cost_lookup as cost_lookup
-from pricewright.plans.pipeline import SEGMENT_NAMES, PricingRun, run_pricing
+from pricewright.plans.weekly_run import SEGMENT_NAMES, PricingRun, run_pricing
 from pricewright.session import job_dir
 from pricewright.sources.sinks import write_archive, write_dated
 from pricewright.sources.tables import PricingInputs, load_inputs

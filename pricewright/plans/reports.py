@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pricewright.plans.pipeline import PricingRun
+from pricewright.plans.weekly_run import PricingRun
 from pricewright.session import fresh_dir
 from pricewright.sources.sinks import write_archive, write_reports
 

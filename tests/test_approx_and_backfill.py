@@ -73,7 +73,7 @@ def test_backfill_chains_each_run_to_the_previous_archive(spark, data_root, scra
     # The second run holds carry-over IM prices at the archive the first run wrote.
     from dataclasses import replace
 
-    from pricewright.plans.pipeline import run_pricing
+    from pricewright.plans.weekly_run import run_pricing
 
     first = spark.read.parquet(f"{scratch}/archive").where(F.col("calc_date") == F.lit("2026-01-20").cast("date"))
     cfg = replace(RunConfig().with_calc_date("2026-01-27"), ratchet_carryovers=True)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.plans import queries
-from pricewright.plans.pipeline import run_pricing
+from pricewright.plans.weekly_run import run_pricing
 from pricewright.sources import load_inputs
 from pricewright.sources.sinks import write_archive
 from tests import builders

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewright.config import RunConfig
 from pricewright.operators.resellers import reseller_prices
-from pricewright.plans.pipeline import run_pricing
+from pricewright.plans.weekly_run import run_pricing
 from tests import builders
 
 SEASONAL = [
