@@ -115,3 +115,28 @@ def test_margin_known_on_edge_rows(spark):
     got = {r.sku: (r.margin_known, r.revised_tm is not None) for r in detail.collect()}
     assert all(known == has for known, has in got.values()), got
     assert not got["no-im"][0] and not got["zero-zero"][0]
+
+
+def test_price_books_read_from_book_partitions(spark, data_root, scratch):
+    from pricewright import schemas
+    from pricewright.config import PRICE_BOOKS
+    from pricewright.sources import read_price_books
+
+    books = spark.read.schema(schemas.PRICE_BOOKS).parquet(f"{data_root}/sf0.001/price_books.parquet")
+    books.write.partitionBy("book").parquet(f"{scratch}/books")
+    df = read_price_books(spark, f"{scratch}/books")
+    assert {r.book for r in df.select("book").distinct().collect()} == set(PRICE_BOOKS)
+    assert df.count() == books.where(F.col("book").isin(*PRICE_BOOKS)).count()
+    formatted = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [" in formatted and "PartitionFilters: []" not in formatted
+
+
+def test_csv_export_is_read_by_header_not_position(spark, scratch):
+    from pricewright import schemas
+    from pricewright.sources import read_csv
+
+    # Invented export with its columns in a different order than the declared schema.
+    spark.createDataFrame([("0.5", "A-1", "3")], "max_disc_b2b string, sku string, row_seq string") \
+        .write.option("header", True).csv(f"{scratch}/promos")
+    row = read_csv(spark, f"{scratch}/promos", schemas.PROMOS).first()
+    assert (row.sku, row.max_disc_b2b, row.row_seq, row.chameleon_flag) == ("A-1", 0.5, 3, None)
