@@ -140,3 +140,13 @@ def test_csv_export_is_read_by_header_not_position(spark, scratch):
         .write.option("header", True).csv(f"{scratch}/promos")
     row = read_csv(spark, f"{scratch}/promos", schemas.PROMOS).first()
     assert (row.sku, row.max_disc_b2b, row.row_seq, row.chameleon_flag) == ("A-1", 0.5, 3, None)
+
+
+def test_command_line_run_publishes_everything(spark, data_root, scratch):
+    from pricewright.__main__ import main
+
+    written = main(["--tables", f"{data_root}/sf0.001", "--out", scratch, "--calc-date", "2026-02-03"])
+    archive = spark.read.parquet(written["archive"])
+    assert [str(r.calc_date) for r in archive.select("calc_date").distinct().collect()] == ["2026-02-03"]
+    assert spark.read.parquet(written["summary/all_prices"]).count() == archive.count() + \
+        spark.read.parquet(written["summary/all_prices"]).where(F.col("new_pb_IM") == 0).count()
