@@ -19,15 +19,16 @@ T = TypeVar("T")
 
 def per_config(build: Callable[..., T]) -> Callable[..., T]:
     """Cache ``build(cfg, *args)`` per configuration object, arguments and active Spark context."""
-    cache: dict[tuple, tuple[object, T]] = {}
+    cache: dict[tuple, tuple[object, object, T]] = {}
 
     @wraps(build)
     def cached(cfg, *args):
-        key = (id(cfg), args, id(SparkContext._active_spark_context))
+        context = SparkContext._active_spark_context
+        key = (id(cfg), args, id(context))
         hit = cache.get(key)
-        if hit is None or hit[0] is not cfg:
-            hit = (cfg, build(cfg, *args))
+        if hit is None or hit[0] is not cfg or hit[1] is not context:
+            hit = (cfg, context, build(cfg, *args))
             cache[key] = hit
-        return hit[1]
+        return hit[2]
 
     return cached

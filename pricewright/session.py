@@ -14,18 +14,18 @@ from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Root folder for job outputs, from ``spark.checkpoint.dir`` (set here only for local runs)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """Root folder for job outputs: ``spark.checkpoint.dir``, else the context's checkpoint folder.
+
+    Only a local session with neither gets a fresh scratch folder, registered as its checkpoint
+    folder; a cluster session without a shared folder is an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="pricewright-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pricewright-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
