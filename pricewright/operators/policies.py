@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pricewright.config import CarryoverPolicy, LadderPolicy, PacePolicy, RunConfig
 from pricewright.functions.compiled import per_config
 from pricewright.functions import (
-    days_between,
     ieee_divide,
     keep_if,
     nan_to_null,

@@ -5,7 +5,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from pricewright.functions import ieee_divide, null_divide, round_half_even, round_half_up
 from pricewright.operators.catalog import drop_null_keys, fill_defaults, project_columns
