@@ -150,3 +150,11 @@ def test_command_line_run_publishes_everything(spark, data_root, scratch):
     assert [str(r.calc_date) for r in archive.select("calc_date").distinct().collect()] == ["2026-02-03"]
     assert spark.read.parquet(written["summary/all_prices"]).count() == archive.count() + \
         spark.read.parquet(written["summary/all_prices"]).where(F.col("new_pb_IM") == 0).count()
+
+
+def test_wide_price_table_is_aggregated_once_and_reused_by_the_join(spark, data_root):
+    df = queries.reseller_summary(spark, f"{data_root}/sf0.001")
+    text = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "partial_max" in text
+    # The wide side of the join sorts the aggregation's output directly: no second shuffle on it.
+    assert text.count("Exchange hashpartitioning(sku") <= 3
