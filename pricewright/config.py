@@ -255,8 +255,14 @@ class RunConfig:
     reseller_margin_offset: float = 0.05
     reseller_retail_share: float = 0.85
     reseller_sale_marker: str = "dded"
+    # A NULL first sale flag hides a marker in the second (the established test); False gives a
+    # plain OR over the three flags.
+    reseller_flags_null_masks: bool = True
     reseller_segments: tuple[str, ...] = ("new", "current", "carryover", "old")
     markets: tuple[Market, ...] = MARKETS
+    # End of the period over which pace segments spread their margin; None means the current
+    # season's end, for the new season too.
+    burn_end_date: str | None = None
     # Restricted-category margin floor: margin of this share of list price.
     restricted_floor_share: float = 0.8
     # Previous-run ratchet: a missing archived price counts as this.

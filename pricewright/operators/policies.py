@@ -111,7 +111,8 @@ def _season_end(cfg: RunConfig) -> Column:
 def _burn_weeks(cfg: RunConfig) -> Column:
     """Weeks left in the current season: the margin above the floor is spread over them, for
     the new season too."""
-    return weeks_between(F.lit(cfg.current.season_end).cast("date"), F.lit(cfg.calc_date).cast("date"))
+    end = cfg.burn_end_date or cfg.current.season_end
+    return weeks_between(F.lit(end).cast("date"), F.lit(cfg.calc_date).cast("date"))
 
 
 def sell_through_pace(df: DataFrame, cfg: RunConfig) -> DataFrame:

@@ -31,7 +31,7 @@ def reseller_eligibility(df: DataFrame, promos: DataFrame, cfg: RunConfig) -> Da
     appears once per promotion row without a positive discount, or once if it has none.
     """
     on_sale = contains_marker(["private_high", "private_medium", "public_high"],
-                              cfg.reseller_sale_marker)
+                              cfg.reseller_sale_marker, cfg.reseller_flags_null_masks)
     age = days_between(F.lit(cfg.calc_date).cast("date"), F.col("publishing_day"))
     too_new = F.coalesce(age <= cfg.min_age_days, F.lit(False))
     kept = df.where(~on_sale & ~too_new)

@@ -134,3 +134,15 @@ def test_pace_floor_and_ceiling_properties(spark):
         if r.new_pb_IM is not None:
             assert r.new_pb_IM <= 366.0 / 1.22 + 1e-9
     assert df.where(F.col("revised_tm").isNull()).count() == 0
+
+
+def test_burn_end_date_option(spark):
+    from dataclasses import replace
+
+    # Spreading the margin to the new season's own end (12 weeks) instead of the current season's
+    # (8.14 weeks) lowers the weekly burn: 0.55 / 12.43 * 7.924 = 0.351, still capped at 0.10.
+    cfg = replace(RunConfig(), burn_end_date="2026-05-01")
+    run = run_pricing(builders.inputs(spark, products=builders.products(spark, {})), cfg)
+    row = run.summary("current").first()
+    assert row.revised_tm == pytest.approx(0.4, abs=1e-9)
+    assert row.tm_reduction == pytest.approx(0.10, abs=1e-12)
