@@ -15,13 +15,13 @@ def test_optional_and_replaceable_wording():
 
 def test_named_and_quoted_licenses(spark):
     texts = [None, "", "MIT license; mit-License\nCC BY", "Released under the MIT License.", "smit license",
-             "Licensed under the Apache License, Version 2.0.", "cc by", "cc by cc by", "é " * 50_000 + "apache license"]
+             "Licensed under the Apache License, Version 2.0.", "cc\u00a0by", "cc by cc by", "é " * 50_000 + "apache license"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA)
     got = {r.doc_id: tuple(r)[1:] for r in find_licenses(docs).collect()}
     assert got == {
         0: (0, 0, None, None, "", "", 0.0), 1: (0, 0, None, None, "", "", 0.0),
         2: (6, 3, 0, 4, "cc-by,mit", "cc-by,mit", 0.5), 3: (5, 1, 3, 3, "mit", "mit,mit-notice", 1.0),
         4: (2, 0, None, None, "", "", 0.0), 5: (8, 1, 3, 3, "apache", "apache,apache-notice", 1.0),
-        6: (2, 1, 0, 0, "cc-by", "cc-by", 0.5), 7: (4, 2, 0, 2, "cc-by", "cc-by", 0.5),
+        6: (1, 0, None, None, "", "", 0.0), 7: (4, 2, 0, 2, "cc-by", "cc-by", 0.5),
         8: (50_002, 1, 50_000, 50_000, "apache", "apache", 0.5)}
     assert find_licenses(spark.createDataFrame([], SCHEMA)).collect() == []
