@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pricewright.session import fresh_dir
 
+# Bytes that are part of a word once A-Z are lower-cased; all others separate words.
+WORD_BYTES = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents table of a folder of tables."""
@@ -37,3 +40,8 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def words_of(text: bytes | None) -> list[bytes]:
+    """Lower-cased words of letters, digits and all non-ASCII characters; NULL has none."""
+    return (text or b"").lower().translate(WORD_BYTES).split()

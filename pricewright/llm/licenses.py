@@ -16,7 +16,7 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.llm.common import documents, slices, text_bytes
+from pricewright.llm.common import documents, slices, text_bytes, words_of
 
 # A licence that is only named: the phrase and its label.
 NAMES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -41,14 +41,6 @@ TEMPLATES = [
         copyright notice, this list of conditions and the following disclaimer"""),
 ]
 
-# Bytes that are part of a word once A-Z are lower-cased; all others separate words.
-WORD_BYTES = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-
-
-def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().translate(WORD_BYTES).split()
-
-
 @dataclass(frozen=True)
 class Automaton:
     """Word automaton of one template.

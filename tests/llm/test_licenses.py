@@ -1,4 +1,5 @@
-from pricewright.llm.licenses import Automaton, find_licenses, words_of
+from pricewright.llm.common import words_of
+from pricewright.llm.licenses import Automaton, find_licenses
 
 SCHEMA = "doc_id long, text string, labels int"
 
