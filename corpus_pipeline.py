@@ -36,14 +36,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Where a cut splits a character, what is left of the character goes too.
     """
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = (cut_passages(docs).where("n_removed > 0")
-           .select("doc_id", "version", whole.alias("kept")).dropDuplicates(["doc_id", "version"]))
-    text = F.coalesce(cut["kept"], docs["text"])
+    kept = F.col("kept").cast("string")
+    text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit(""))).otherwise(kept)
     new = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    joined = docs.join(cut, (docs["doc_id"] == cut["doc_id"]) & (F.hash(docs["text"]) == cut["version"]), "left")
-    return (joined.where(cut["kept"].isNull() | (cut["kept"] != ""))
-            .select(*[new.get(c, docs[c]).alias(c) for c in docs.columns]))
+    others = tuple(c for c in docs.columns if c not in new)
+    return (cut_passages(docs, others).where((F.col("n_removed") == 0) | (text != ""))
+            .select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

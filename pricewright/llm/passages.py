@@ -29,7 +29,7 @@ MATCH = 50  # bytes that make a match
 CORE = 32  # bytes of an anchor
 SIDE = MATCH - CORE
 ANCHOR, END = b"\xff", b"\xfe"  # stand for an anchor and the end of its surroundings; never in UTF-8
-CROWD = 5000  # anchors with one hash that are sorted together; more go another way
+CROWD = 50_000  # anchors with one hash that are sorted together; more go another way
 MAX_BITS = 1 << 29  # of the bitmap: 64 MB
 MIX = np.uint64(0xD6E8FEB86659FD93)
 BASE = 0x9E3779B97F4A7C15
@@ -244,23 +244,27 @@ def _spans(sent: DataFrame) -> DataFrame:
         open_ones.join(earliest, "window").where("doc_id > earliest").select("doc_id", "version", "first", "last"))
 
 
-def cut_passages(docs: DataFrame) -> DataFrame:
+def cut_passages(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """What is left of every document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
-    ``version``, Spark's hash of the text, tells rows of equal id apart.
-    A NULL text is empty. A document without an id neither loses nor claims a passage. Rows of equal
+    ``row`` holds the columns named in ``carry`` as they were.
+    A NULL text stays NULL. A document without an id neither loses nor claims a passage. Rows of equal
     id count as one document: they never shorten each other.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), text_bytes())
-    named = texts.where("doc_id IS NOT NULL AND octet_length(text) >= " + str(MATCH))
-    spans = (_spans(_surroundings(named, repeated_anchors(named))).distinct()
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), text_bytes(),
+                        F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in carry]).alias("row"))
+    named = texts.drop("row").where("doc_id IS NOT NULL AND octet_length(text) >= " + str(MATCH))
+    spans = (_spans(_surroundings(named, repeated_anchors(named)))
              .groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             out = []
-            for text, found in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                text, pieces, at, runs = text or b"", [], 0, 0
+            for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                pieces, at, runs = [], 0, 0
+                if text is None:
+                    out.append((0, 0, 0, None))
+                    continue
                 for span in found or []:
                     if span["first"] > at or not runs:
                         pieces.append(text[at:span["first"]])
@@ -269,14 +273,15 @@ def cut_passages(docs: DataFrame) -> DataFrame:
                 kept = b"".join(pieces) + text[at:]
                 out.append((len(text), len(text) - len(kept), runs, kept))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, zip(*out), kinds)],
-                                             names=["doc_id", "version", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*out), kinds), batch.column(3)],
+                                             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "row"])
 
-    return (texts.join(spans, ["doc_id", "version"], "left").select("doc_id", "version", "text", "spans")
-            .mapInArrow(cut, "doc_id long, version int, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return (texts.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans", "row")
+            .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, row "
+                             + texts.schema["row"].dataType.simpleString()))
 
 
 def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What passage removal does to all documents, with a checksum of what is left."""
     return cut_passages(documents(spark, tables_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"))

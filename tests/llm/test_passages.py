@@ -36,6 +36,6 @@ def test_every_shared_passage_goes_to_the_byte(spark, monkeypatch):
     want = sorted(brute(rows), key=repr)
     for crowd in (5000, 20):
         monkeypatch.setattr(passages, "CROWD", crowd)
-        got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in passages.cut_passages(docs).collect()]
+        got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept or b"")) for r in passages.cut_passages(docs).collect()]
         assert sorted(got, key=repr) == want
     assert passages.cut_passages(docs.limit(0)).collect() == []
