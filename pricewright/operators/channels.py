@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from pricewright.config import RestrictedOverride, RunConfig
 from pricewright.functions import ieee_divide, keep_if, nan_to_null, null_divide, round_half_up
-from pricewright.operators.joins import distinct_keys
+from pricewright.operators.joins import distinct_keys, join_by_key
 from pricewright.operators.promos import promo_summary, repeat_rows
 
 # Columns every segment summary carries, in order.
 SUMMARY_HEAD = ["sku", "brand", "ff_brand_cluster", "season", "season_group"]
 SUMMARY_PRICES = ["online_com", "online_im", "pb_im", "pb_ce", "pb_xsln1", "pb_row1", "pb_gb",
                   "actual_gm_im", "available_qty", "stock_on_hand", "actual_st", "eur_cost_price"]
-SUMMARY_TAIL = ["revised_tm", "tm_diff", "in_promo", "promo_exc", "new_pb_IM", "new_pb_CE",
+SUMMARY_TAIL = ["new_margin", "tm_diff", "in_promo", "promo_exc", "new_pb_IM", "new_pb_CE",
                 "new_pb_XSLN1", "im_change"]
 
 # Extra columns of each kind of summary, in the order they appear.
@@ -31,7 +31,7 @@ SEGMENT_KIND = {"new": "pace", "current": "pace", "last": "ladder", "old": "ladd
                 "carryover": "carryover"}
 
 
-def margin_base_price(margin: str = "revised_tm") -> Column:
+def margin_base_price(margin: str = "new_margin") -> Column:
     """Cost-plus price at the target margin: ``cost / (1 - margin)``, NULL on a zero divisor."""
     return null_divide(F.col("eur_cost_price"), F.lit(1.0) - F.col(margin))
 
@@ -83,9 +83,9 @@ def price_segment(policy_output: DataFrame, promos: DataFrame, promo_exclusions:
     columns of the input are kept.
     """
     df = filter_valid_margin(policy_output)
-    df = df.join(promo_summary(promos).select("sku"), "sku", "left_anti")
+    df = join_by_key(df, promo_summary(promos).select("sku"), how="left_anti")
     excluded = distinct_keys(promo_exclusions).withColumn("_excluded", F.lit(True))
-    df = (df.join(excluded, "sku", "left")
+    df = (join_by_key(df, excluded)
             .withColumns({"in_promo": F.lit("N"),
                           "promo_exc": F.when(F.col("_excluded"), "Y").otherwise("N")})
             .drop("_excluded"))

@@ -9,12 +9,11 @@ from pricewright.config import CARRY_OVERS, RunConfig
 from pricewright.functions import lookup_key, select_by_rules
 from pricewright.operators.catalog import union_segments
 from pricewright.operators.channels import SEGMENT_KIND, SUMMARY_COLUMNS
-from pricewright.operators.joins import broadcast_if_small
 
 CONSOLIDATED_COLUMNS = [
     "sku", "brand", "season", "last_season", "season_group", "co_status", "private_high",
     "pb_row1", "pb_im", "pb_ce", "pb_xsln1", "actual_gm_im", "available_qty", "eur_cost_price",
-    "stock_on_hand", "actual_st", "coverage", "max_reduction", "revised_tm", "tm_diff",
+    "stock_on_hand", "actual_st", "coverage", "max_reduction", "new_margin", "tm_diff",
     "new_pb_IM", "new_pb_CE", "new_pb_XSLN1", "im_change", "protected", "online_com", "online_im",
 ]
 
@@ -44,7 +43,6 @@ def flag_brand_exclusions(df: DataFrame, exclusions: DataFrame) -> DataFrame:
     """
     keyed = exclusions.select(lookup_key(F.col("season_rank").cast("string"), F.col("brand")).alias("_k"),
                               "tier").where(F.col("_k").isNotNull())
-    keyed = broadcast_if_small(keyed)
     df = df.withColumn("_exc_key", lookup_key(F.col("exc_tier_season"), F.lower(F.col("brand"))))
     for flag, tier, _ in EXCLUSION_CHANNELS:
         dim = keyed.where(F.col("tier") == tier).select(F.col("_k").alias(f"_k_{flag}"),

@@ -1,37 +1,29 @@
 """Join helpers.
 
-Only lookups whose size is checked are broadcast: ``broadcast_if_small`` counts at most
-``max_rows + 1`` rows of the lookup and hints a broadcast only under the bound; otherwise the join
-is left to Catalyst and adaptive execution, which pick a shuffle join. SKU-sized tables are
-never hinted.
+No lookup is hinted: Spark broadcasts a side whose size is below ``spark.sql.autoBroadcastJoinThreshold``
+and joins larger ones by a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Fixed lookup tables (exclusions, protected groups, cost shares) stay far below this.
-SMALL_LOOKUP_ROWS = 100_000
+# Columns whose values spread the rows without a key over the join's tasks.
+SPREAD_BY = ("available_qty", "net_whs_value", "pb_row1", "pb_im")
+SPREAD = 1000
 
 
-_SIZE_CHECKS: dict[tuple, bool] = {}
+def join_by_key(df: DataFrame, lookup: DataFrame, key: str = "sku", how: str = "left") -> DataFrame:
+    """Join ``lookup`` on ``key``; rows of ``df`` without a key match nothing and are spread evenly.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_LOOKUP_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The bounded count is remembered per plan and set of input files, so repeated plans over the
-    same unchanged lookup do not count it again; new or replaced files trigger a new count.
+    In a shuffle join they would all meet in one task. A second join column, zero wherever there is a
+    key, deals them out instead.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows,
-           id(SparkContext._active_spark_context))
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
+    values = [F.col(c) for c in SPREAD_BY if c in df.columns]
+    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*values), F.lit(SPREAD))).otherwise(F.lit(0)) if values else F.lit(0)
+    return (df.withColumn("_spread", spread.cast("long"))
+            .join(lookup.withColumn("_spread", F.lit(0).cast("long")), [key, "_spread"], how).drop("_spread"))
 
 
 def distinct_keys(df: DataFrame, key: str = "sku") -> DataFrame:
@@ -43,7 +35,7 @@ def flag_membership(df: DataFrame, keys: DataFrame, name: str, key: str = "sku",
                     yes: str = "Y", no: str = "N") -> DataFrame:
     """Add ``name`` = ``yes`` where ``df.key`` occurs in ``keys``, else ``no``; rows never multiply."""
     marks = distinct_keys(keys, key).withColumn("_member", F.lit(True))
-    return (df.join(marks, key, "left")
+    return (join_by_key(df, marks, key)
               .withColumn(name, F.when(F.col("_member"), F.lit(yes)).otherwise(F.lit(no)))
               .drop("_member"))
 
@@ -52,7 +44,7 @@ def count_matches(df: DataFrame, lookup: DataFrame, name: str, key: str = "sku")
     """Add ``name`` = number of ``lookup`` rows with the same non-NULL ``key`` (0 if none)."""
     counts = (lookup.where(F.col(key).isNotNull()).groupBy(key)
               .agg(F.count(F.lit(1)).alias(name)))
-    return (df.join(counts, key, "left")
+    return (join_by_key(df, counts, key)
               .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long")))
 
 
@@ -65,4 +57,4 @@ def lookup_first(df: DataFrame, lookup: DataFrame, value: str, order_by: str, ke
     """
     firsts = (lookup.where(F.col(key).isNotNull()).groupBy(key)
               .agg(F.min_by(F.col(value), F.col(order_by)).alias(alias or value)))
-    return df.join(firsts, key, "left")
+    return join_by_key(df, firsts, key)

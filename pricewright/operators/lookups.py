@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions import lookup_key
-from pricewright.operators.joins import broadcast_if_small
 
 
 def tag_protected(df: DataFrame, protected: DataFrame) -> DataFrame:
@@ -16,7 +15,7 @@ def tag_protected(df: DataFrame, protected: DataFrame) -> DataFrame:
     NULL); the lookup key is used as stored. A NULL key matches lookup rows with a NULL key.
     Each matching lookup row gives one output row; no match gives one row with NULLs.
     """
-    dim = broadcast_if_small(protected.select(F.col("brand_subcat"), F.col("protected")))
+    dim = protected.select(F.col("brand_subcat"), F.col("protected"))
     key = lookup_key(F.lower(F.col("brand")), F.lower(F.col("subcat_merch")))
     tagged = df.withColumn("_protect_key", key)
     return (tagged.join(dim, F.col("_protect_key").eqNullSafe(F.col("brand_subcat")), "left")

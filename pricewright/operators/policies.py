@@ -147,7 +147,7 @@ def _restricted_override(cfg: RunConfig, margin: Column) -> Column:
     return keep_if(min_price == 0, margin, min_tm)
 
 
-def restricted_margin_floor(df: DataFrame, cfg: RunConfig, margin: str = "revised_tm") -> DataFrame:
+def restricted_margin_floor(df: DataFrame, cfg: RunConfig, margin: str = "new_margin") -> DataFrame:
     """A restricted-group SKU takes the margin of ``restricted_floor_share`` of its list price.
 
     It overrides rather than floors. The catalogue filter removes that group, so in the
@@ -157,8 +157,8 @@ def restricted_margin_floor(df: DataFrame, cfg: RunConfig, margin: str = "revise
 
 
 def margin_change(df: DataFrame) -> DataFrame:
-    """``tm_diff = revised_tm - actual_gm_im``."""
-    return df.withColumn("tm_diff", nan_to_null(F.col("revised_tm") - F.col("actual_gm_im")))
+    """``tm_diff = new_margin - actual_gm_im``."""
+    return df.withColumn("tm_diff", nan_to_null(F.col("new_margin") - F.col("actual_gm_im")))
 
 
 @per_config
@@ -196,9 +196,9 @@ def _seasonal_stages(cfg: RunConfig) -> list[dict[str, Column]]:
                                  "max_reduction", "tm_reduction")},
         {"_r": round_half_even(nan_to_null(gm - F.col("tm_reduction")), 3)},
         {"_r": keep_if(gm >= F.col("_r"), "_r", gm)},
-        {"revised_tm": _restricted_override(cfg, chosen),
+        {"new_margin": _restricted_override(cfg, chosen),
          "margin_known": _margin_known(cfg)},
-        {"tm_diff": nan_to_null(F.col("revised_tm") - gm)},
+        {"tm_diff": nan_to_null(F.col("new_margin") - gm)},
     ]
 
 
@@ -229,7 +229,7 @@ def _keeps_margin_first(cfg: RunConfig) -> Column:
 
 
 def _margin_known(cfg: RunConfig) -> Column:
-    """Whether ``revised_tm`` is non-NULL, stated from the policy's inputs.
+    """Whether ``new_margin`` is non-NULL, stated from the policy's inputs.
 
     Pace margins are never missing (the floor comes last). A ladder margin with a positive IM
     price is missing exactly when the current margin is; otherwise the margin is the rung's
@@ -310,15 +310,15 @@ def _carryover_stages(cfg: RunConfig) -> list[dict[str, Column]]:
             exempt = exempt | c
     stepped = nan_to_null(gm + F.col("max_reduction"))
     floor = F.lit(policy.margin_floor)
-    capped = keep_if(F.col("_exempt") | (F.col("revised_tm") <= gm), "revised_tm", gm)
+    capped = keep_if(F.col("_exempt") | (F.col("new_margin") <= gm), "new_margin", gm)
     return [
         {"calculated_tm": nan_to_null(select_by_rules(tm_rules, gm)),
          "max_reduction": select_by_rules(step_rules, F.lit(0.0)).cast("double"),
          "_exempt": exempt},
-        {"revised_tm": keep_if(F.col("calculated_tm") < stepped, stepped, "calculated_tm")},
-        {"revised_tm": keep_if(F.col("revised_tm") > floor, "revised_tm", floor)},
-        {"revised_tm": _restricted_override(cfg, capped)},
-        {"tm_diff": nan_to_null(F.col("revised_tm") - gm)},
+        {"new_margin": keep_if(F.col("calculated_tm") < stepped, stepped, "calculated_tm")},
+        {"new_margin": keep_if(F.col("new_margin") > floor, "new_margin", floor)},
+        {"new_margin": _restricted_override(cfg, capped)},
+        {"tm_diff": nan_to_null(F.col("new_margin") - gm)},
     ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.config import PRICE_BOOK_COLUMNS, PRICE_BOOKS
+from pricewright.operators.joins import join_by_key
 
 
 def books_as_used(price_books: DataFrame, books: tuple[str, ...] = PRICE_BOOKS) -> DataFrame:
@@ -35,7 +36,7 @@ def widen_price_books(price_books: DataFrame,
 
 def attach_price_books(df: DataFrame, wide: DataFrame) -> DataFrame:
     """Left join of the wide price table on SKU (one row per SKU, so rows never multiply)."""
-    return df.join(wide, "sku", "left")
+    return join_by_key(df, wide)
 
 
 def price_book_coverage(catalogue_skus: DataFrame, price_books: DataFrame,
@@ -58,8 +59,8 @@ def price_book_coverage(catalogue_skus: DataFrame, price_books: DataFrame,
 
 
 def approx_distinct_skus_per_book(price_books: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct SKUs per book, over every book present."""
-    return (price_books.where(F.col("book").isNotNull() & F.col("sku").isNotNull())
+    """HyperLogLog++ estimate of distinct SKUs per book, over every book present; 0 if it has none."""
+    return (price_books.where(F.col("book").isNotNull())
             .groupBy("book").agg(F.approx_count_distinct("sku", rsd).cast("long").alias("distinct_skus")))
 
 

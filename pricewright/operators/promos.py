@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.joins import distinct_keys
+from pricewright.operators.joins import distinct_keys, join_by_key
 
 
 def promos_as_used(promos: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def promo_flags(catalogue_skus: DataFrame, promos: DataFrame, promo_exclusions:
 
 def exclude_promoted(df: DataFrame, promos: DataFrame) -> DataFrame:
     """Rows whose SKU has no promotion row (an anti join; NULL SKUs stay)."""
-    return df.join(promo_summary(promos).select("sku"), "sku", "left_anti")
+    return join_by_key(df, promo_summary(promos).select("sku"), how="left_anti")
 
 
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:

@@ -17,9 +17,10 @@ from pricewright.functions import (
 )
 from pricewright.functions.compiled import per_config
 from pricewright.operators.promos import promo_summary, repeat_rows
+from pricewright.operators.joins import join_by_key
 
 RESELLER_INPUT = ["sku", "season", "season_group", "publishing_day", "private_high",
-                  "private_medium", "public_high", "public_medium", "eur_cost_price", "revised_tm",
+                  "private_medium", "public_high", "public_medium", "eur_cost_price", "new_margin",
                   "max_reduction"]
 
 
@@ -36,15 +37,15 @@ def reseller_eligibility(df: DataFrame, promos: DataFrame, cfg: RunConfig) -> Da
     too_new = F.coalesce(age <= cfg.min_age_days, F.lit(False))
     kept = df.where(~on_sale & ~too_new)
     counts = promo_summary(promos).select("sku", "promo_rows", "unpromoted_rows")
-    kept = kept.join(counts, "sku", "left").withColumn(
+    kept = join_by_key(kept, counts).withColumn(
         "_times", F.when(F.col("promo_rows").isNull(), F.lit(1)).otherwise(F.col("unpromoted_rows")))
     return repeat_rows(kept, "_times").drop("_times", "promo_rows", "unpromoted_rows")
 
 
 def reseller_target_margin(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """``target_cm = revised_tm - offset``; the step limit becomes unsigned."""
+    """``target_cm = new_margin - offset``; the step limit becomes unsigned."""
     return df.withColumns({
-        "target_cm": nan_to_null(F.col("revised_tm") - F.lit(cfg.reseller_margin_offset)),
+        "target_cm": nan_to_null(F.col("new_margin") - F.lit(cfg.reseller_margin_offset)),
         "max_reduction": F.abs(F.col("max_reduction")),
     })
 
@@ -116,7 +117,7 @@ def reseller_summary_columns(cfg: RunConfig, mirror: str = "hk") -> list[Column]
     """Published reseller columns; the HK price is mirrored as ``lnbx_new``."""
     names = [m.reseller_column for m in cfg.markets]
     mirror_col = next(m.reseller_column for m in cfg.markets if m.name == mirror)
-    return ([F.col(c) for c in ["sku", "season", "season_group", "eur_cost_price", "revised_tm",
+    return ([F.col(c) for c in ["sku", "season", "season_group", "eur_cost_price", "new_margin",
                                 "max_reduction", "target_cm"]]
             + [F.col(f"{n}_new") for n in names]
             + [F.col(f"{mirror_col}_new").alias("lnbx_new")]

@@ -34,7 +34,7 @@ def weekly_backfill(inputs: PricingInputs, dates: list[str], archive_root: str,
         run_cfg = replace(cfg.with_calc_date(calc_date), ratchet_carryovers=True)
         prior = previous_archive.where(F.col("calc_date") < F.lit(calc_date).cast("date"))
         previous_date = prior.agg(F.max("calc_date")).scalar()
-        run = run_pricing(inputs.replace(price_archive=previous_archive), run_cfg, previous_date)
+        run = run_pricing(inputs.replace(price_archive=one_row_per_sku(prior)), run_cfg, previous_date)
         write_archive(run.archive, archive_root, calc_date)
         previous_archive = spark.read.parquet(archive_root)
     if not ordered:
@@ -45,6 +45,13 @@ def weekly_backfill(inputs: PricingInputs, dates: list[str], archive_root: str,
             .select("sku", "pb_im_arc", "pb_ce_arc", "pb_xsln1_arc", "calc_date"))
 
 
+def one_row_per_sku(archive: DataFrame) -> DataFrame:
+    """Each run's lowest archived prices per SKU, so that a SKU on several rows doesn't multiply."""
+    prices = ["pb_im_arc", "pb_ce_arc", "pb_xsln1_arc"]
+    return (archive.where(F.col("sku").isNotNull()).groupBy("sku", "calc_date")
+            .agg(*[F.min(p).alias(p) for p in prices]).select("sku", *prices, "calc_date"))
+
+
 def archive_run_dates(archive: DataFrame) -> list[str]:
     """Distinct run dates of an archive (one per weekly run, so a short list)."""
     rows = archive.where(F.col("calc_date").isNotNull()).select("calc_date").distinct().collect()

@@ -208,7 +208,7 @@ def promo_prices_before_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_prices_from_margin(spark: SparkSession, tables_dir: str, margin: float = 0.40) -> DataFrame:
     """Channel prices of non-promoted seasonal rows from a given target margin."""
     inputs = _inputs(spark, tables_dir)
-    df = exclude_promoted(inputs.products, inputs.promos).withColumn("revised_tm", F.lit(margin))
+    df = exclude_promoted(inputs.products, inputs.promos).withColumn("new_margin", F.lit(margin))
     df = price_change(cap_at_net_list(channel_prices(df, margin_base_price(), DEFAULT), DEFAULT))
     return df.select("sku", "pb_im", "pb_row1", "new_pb_IM", "new_pb_CE", "new_pb_XSLN1", "im_change")
 

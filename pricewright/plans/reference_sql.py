@@ -447,7 +447,7 @@ p2 AS (
                 OR (segment = 'last' AND l0 < actual_gm_im) THEN l0 ELSE actual_gm_im END AS l1
   FROM p1)
 SELECT *, CASE WHEN segment IN ('new', 'current') THEN (CASE WHEN r1 >= eos_tm THEN r1 ELSE eos_tm END)
-               ELSE (CASE WHEN pb_im > 0 THEN l1 ELSE calculated_tm END) END AS revised_tm
+               ELSE (CASE WHEN pb_im > 0 THEN l1 ELSE calculated_tm END) END AS new_margin
 FROM p2
 """
 
@@ -494,7 +494,7 @@ s1 AS (
   FROM rl),
 s2 AS (SELECT *, CASE WHEN r0 > -0.25 THEN r0 ELSE -0.25 END AS r1 FROM s1)
 SELECT *, 'carryover' AS segment,
-       CASE WHEN exempt OR r1 <= actual_gm_im THEN r1 ELSE actual_gm_im END AS revised_tm
+       CASE WHEN exempt OR r1 <= actual_gm_im THEN r1 ELSE actual_gm_im END AS new_margin
 FROM s2
 """
 
@@ -505,11 +505,11 @@ SELECT *, CASE WHEN im_raw < pb_row1 / 1.22 THEN im_raw ELSE pb_row1 / 1.22 END
        {_nan_null(_fdiv('CASE WHEN im_raw < pb_row1 / 1.22 THEN im_raw ELSE pb_row1 / 1.22 END', 'pb_im') + ' - 1')} AS im_change
 FROM (
   SELECT *, {_round0('base')} AS im_raw, {_BASE_CE} AS new_pb_CE, {_round0('base')} AS new_pb_XSLN1
-  FROM (SELECT *, {_sdiv('eur_cost_price', '1 - revised_tm')} AS base,
-               {_nan_null('revised_tm - actual_gm_im')} AS tm_diff
+  FROM (SELECT *, {_sdiv('eur_cost_price', '1 - new_margin')} AS base,
+               {_nan_null('new_margin - actual_gm_im')} AS tm_diff
         FROM ({policy}) x
         WHERE NOT EXISTS (SELECT 1 FROM promos p WHERE p.sku = x.sku)
-          AND (segment NOT IN ('last', 'old') OR revised_tm IS NOT NULL)))
+          AND (segment NOT IN ('last', 'old') OR new_margin IS NOT NULL)))
 """
 
 
@@ -581,19 +581,19 @@ WHERE rank <= 5
 RESELLER_ROWS = f"""
 WITH u AS (
   SELECT sku, season, season_group, publishing_day, private_high, private_medium, public_high,
-         eur_cost_price, revised_tm, max_reduction
+         eur_cost_price, new_margin, max_reduction
   FROM ({SEASONAL_POLICY}) WHERE segment IN ('new', 'current', 'old')
   UNION ALL
   SELECT sku, season, season_group, publishing_day, private_high, private_medium, public_high,
-         eur_cost_price, revised_tm, max_reduction
+         eur_cost_price, new_margin, max_reduction
   FROM ({CARRYOVER_POLICY})),
 e AS (
   SELECT * FROM u
   WHERE NOT ((private_high IS NOT NULL AND (contains(private_high, 'dded') OR coalesce(contains(private_medium, 'dded'), false)))
              OR coalesce(contains(public_high, 'dded'), false))
     AND NOT coalesce(date_diff('day', publishing_day, {CALC}) <= 14, false))
-SELECT e.sku, e.season, e.season_group, e.eur_cost_price, e.revised_tm, abs(e.max_reduction) AS max_reduction,
-       e.revised_tm - 0.05 AS target_cm
+SELECT e.sku, e.season, e.season_group, e.eur_cost_price, e.new_margin, abs(e.max_reduction) AS max_reduction,
+       e.new_margin - 0.05 AS target_cm
 FROM e LEFT JOIN (SELECT sku, max_disc_b2b FROM promos WHERE sku IS NOT NULL) p ON p.sku = e.sku
 WHERE NOT coalesce(p.max_disc_b2b > 0, false)
 """
@@ -614,7 +614,7 @@ def _reseller_price(m) -> str:
 RESELLER_SUMMARY_SQL = f"""
 WITH r AS (SELECT x.*, w.* EXCLUDE (sku) FROM ({RESELLER_ROWS}) x LEFT JOIN ({PRICE_BOOK_SNAPSHOT_SQL}) w ON w.sku = x.sku),
 n AS (SELECT *, {", ".join(_reseller_price(m) for m in MARKETS)} FROM r)
-SELECT sku, season, season_group, eur_cost_price, revised_tm, max_reduction, target_cm,
+SELECT sku, season, season_group, eur_cost_price, new_margin, max_reduction, target_cm,
        {", ".join(f"{m.reseller_column}_new" for m in MARKETS)}, hk_ab_new AS lnbx_new,
        {", ".join(f"{_round2('1 - ' + _sdiv(m.reseller_column + '_new', m.reseller_column))} AS {m.reseller_column}_diff" for m in MARKETS)},
        {", ".join(f"{_round2('1 - ' + _sdiv(m.reseller_column + '_new', m.retail_column))} AS {m.reseller_column}_disc" for m in MARKETS)}
@@ -634,7 +634,7 @@ SELECT names.segment, coalesce(c.n, 0)::BIGINT AS priced_skus FROM names LEFT JO
 _SUMMARY_COMMON_HEAD = "sku, brand, 'normal' AS ff_brand_cluster, season, season_group"
 _SUMMARY_PRICES = ("online_com, online_im, pb_im, pb_ce, pb_xsln1, pb_row1, pb_gb, actual_gm_im, "
                    "available_qty, stock_on_hand, actual_st, eur_cost_price")
-_SUMMARY_TAIL = ("revised_tm, tm_diff, 'N' AS in_promo, "
+_SUMMARY_TAIL = ("new_margin, tm_diff, 'N' AS in_promo, "
                  "CASE WHEN EXISTS (SELECT 1 FROM promo_exclusions e WHERE e.sku = x.sku) THEN 'Y' ELSE 'N' END AS promo_exc, "
                  "new_pb_IM, new_pb_CE, new_pb_XSLN1, im_change")
 
@@ -661,13 +661,13 @@ WITH u AS (
          pb_row1, pb_im, pb_ce, pb_xsln1, actual_gm_im, available_qty, eur_cost_price,
          stock_on_hand, actual_st, NULL::DOUBLE AS coverage,
          CASE WHEN segment IN ('last', 'old') THEN max_reduction END AS max_reduction,
-         revised_tm, tm_diff, new_pb_IM, new_pb_CE, new_pb_XSLN1, im_change,
+         new_margin, tm_diff, new_pb_IM, new_pb_CE, new_pb_XSLN1, im_change,
          CASE WHEN segment IN ('new', 'current') THEN protected END AS protected, online_com, online_im
   FROM ({SEASONAL_PRICED})
   UNION ALL
   SELECT sku, brand, season, last_season, season_group, co_status, private_high, pb_row1, pb_im, pb_ce,
          pb_xsln1, actual_gm_im, available_qty, eur_cost_price, stock_on_hand, actual_st, coverage,
-         max_reduction, revised_tm, tm_diff, new_pb_IM, new_pb_CE, new_pb_XSLN1, im_change,
+         max_reduction, new_margin, tm_diff, new_pb_IM, new_pb_CE, new_pb_XSLN1, im_change,
          NULL::BOOLEAN, online_com, online_im
   FROM ({CARRYOVER_PRICED})),
 t AS (

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
-from pricewright.plans.weekly_run import PricingRun
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricewright.config import RunConfig
+from pricewright.plans.weekly_run import PricingRun, run_pricing
 from pricewright.session import fresh_dir
 from pricewright.sources.sinks import write_archive, write_reports
+from pricewright.sources.tables import load_inputs
+
+# Sheet of each published table in the reports' own naming.
+SHEETS = {"new": "SS26", "current": "AW25", "last": "SS25", "old": "OLD", "carryover": "CO", "reseller": "AB",
+          "all_prices": "ALL"}
 
 
 def write_detail_report(run: PricingRun, root: str, fmt: str = "parquet") -> dict[str, str]:
@@ -42,3 +53,17 @@ def publish_run(run: PricingRun, root: str, fmt: str = "parquet",
                            ("upload", write_upload)):
         written.update({f"{prefix}/{k}": v for k, v in writer(run, root, fmt).items()})
     return written
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the weekly pricing, publish all its reports, and count the rows of each published table."""
+    run = run_pricing(load_inputs(spark, tables_dir), RunConfig())
+    written = publish_run(run, fresh_dir(spark, "published"))
+    counts = []
+    for name, path in written.items():
+        report, _, table = name.partition("/")
+        if table:
+            dated = path if report == "upload" else f"{path}/calc_date={run.cfg.calc_date}"
+            counts.append(spark.read.parquet(dated).agg(F.count("*").alias("rows"))
+                          .select(F.lit(report).alias("report"), F.lit(SHEETS[table]).alias("sheet"), "rows"))
+    return reduce(DataFrame.unionByName, counts)

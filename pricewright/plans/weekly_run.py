@@ -118,6 +118,9 @@ class PricingRun:
         for name in ("seasonal_detail", "carryover_detail"):
             getattr(self, name).write.mode("overwrite").parquet(f"{root}/{name}")
             out.__dict__[name] = spark.read.parquet(f"{root}/{name}")
+        for name in ("reseller_detail", "consolidated"):  # read by several reports each
+            getattr(out, name).write.mode("overwrite").parquet(f"{root}/{name}")
+            out.__dict__[name] = spark.read.parquet(f"{root}/{name}")
         return out
 
     def summary(self, segment: str) -> DataFrame:
@@ -143,7 +146,7 @@ def reseller_run(seasonal: DataFrame, carryover: DataFrame, inputs: PricingInput
         parts.append(carryover.select(*RESELLER_INPUT))
     rows = reseller_eligibility(union_segments(*parts), inputs.promos, cfg)
     rows = reseller_target_margin(
-        rows.select("sku", "season", "season_group", "eur_cost_price", "revised_tm", "max_reduction"),
+        rows.select("sku", "season", "season_group", "eur_cost_price", "new_margin", "max_reduction"),
         cfg)
     rows = attach_price_books(rows, widen_price_books(inputs.price_books))
     return reseller_prices(rows, inputs.variable_costs, cfg)

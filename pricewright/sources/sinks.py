@@ -1,8 +1,8 @@
 """Writers for snapshots, the dated price archive and the run's reports.
 
-Dated outputs are partitioned by ``calc_date`` and written with dynamic partition overwrite, so
-a rerun replaces exactly its own date and leaves other dates alone; a job that stopped half way
-leaves only uncommitted temporary files, which readers ignore.
+A dated output has one folder per date, ``calc_date=<date>``. A rerun overwrites its own date's folder,
+also when it has no rows, and leaves other dates alone; a job that stopped half way leaves only
+uncommitted temporary files, which readers ignore.
 """
 
 from __future__ import annotations
@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
+# Standard quoting: a quote inside quoted text is doubled.
+CSV = {"header": True, "escape": '"'}
+
+
 def write_dated(df: DataFrame, root: str, calc_date: str, fmt: str = "parquet") -> str:
     """Write ``df`` as the ``calc_date=<date>`` partition of ``root``, replacing only that date."""
-    (df.withColumn("calc_date", F.lit(calc_date).cast("date"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("calc_date").format(fmt).save(root))
+    (df.drop("calc_date").write.mode("overwrite").options(**(CSV if fmt == "csv" else {}))
+       .format(fmt).save(f"{root}/calc_date={calc_date}"))
     return root
 
 
 def write_archive(df: DataFrame, root: str, calc_date: str) -> str:
     """Save the week's archive prices as the dated partition of the archive at ``root``."""
-    return write_dated(df.drop("calc_date"), root, calc_date)
+    return write_dated(df, root, calc_date)
 
 
 def format_decimals(df: DataFrame, digits: int = 2) -> DataFrame:
@@ -38,7 +41,7 @@ def format_decimals(df: DataFrame, digits: int = 2) -> DataFrame:
 
 def write_snapshot_csv(df: DataFrame, path: str) -> str:
     """Save a header CSV snapshot, replacing what was at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV).csv(path)
     return path
 
 
@@ -54,13 +57,8 @@ def write_reports(tables: dict[str, DataFrame], root: str, calc_date: str | None
         path = f"{root}/{name}"
         out = format_decimals(df) if fmt == "csv" else df
         if calc_date is not None:
-            writer_df = out.withColumn("calc_date", F.lit(calc_date).cast("date"))
-            w = (writer_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("calc_date"))
+            write_dated(out, path, calc_date, fmt)
         else:
-            w = out.write.mode("overwrite")
-        if fmt == "csv":
-            w = w.option("header", True)
-        w.format(fmt).save(path)
+            out.write.mode("overwrite").options(**(CSV if fmt == "csv" else {})).format(fmt).save(path)
         written[name] = path
     return written

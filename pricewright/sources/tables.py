@@ -44,8 +44,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a header CSV as text and cast columns by header name, not by position."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Read a header CSV as text and cast columns by header name, not by position.
+
+    Quoted text may hold commas, line breaks and doubled quotes.
+    """
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
     return raw if schema is None else _cast_by_name(raw, schema)
 
 

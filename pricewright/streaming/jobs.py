@@ -3,23 +3,39 @@ stream until every available file is processed, and returns the maintained table
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright import schemas
 from pricewright.config import RunConfig
-from pricewright.session import fresh_dir
+from pricewright.session import job_dir
 from pricewright.streaming.catalogue import INTAKE_COLUMNS, intake_rows, start_intake
 from pricewright.streaming.keyed import KeyedDeltaTable, read_stream, run_to_completion
 from pricewright.streaming.price_books import deduped_book_table, wide_book_table
 from pricewright.streaming.promos import first_discount_table
 
 
+def _stream_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The job's folder for one input folder: a later call goes on from the checkpoint in it."""
+    return job_dir(spark, "streams", job, hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream table ``name`` of a folder, be it a folder of part files or a single file."""
+    schema, path = schemas.TABLES[name], f"{tables_dir}/{name}.parquet"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return read_stream(spark, tables_dir, schema, f"{name}.parquet")
+    return read_stream(spark, path, schema)
+
+
 def _maintain(spark: SparkSession, table_factory, job: str, tables_dir: str, name: str) -> DataFrame:
-    root = fresh_dir(spark, "streams", job)
+    root = _stream_dir(spark, job, tables_dir)
     table: KeyedDeltaTable = table_factory(f"{root}/table")
-    source = read_stream(spark, tables_dir, schemas.TABLES[name], f"{name}.parquet",
-                         max_files_per_trigger=1)
+    source = read_table_stream(spark, tables_dir, name)
     run_to_completion(table.maintain(source, f"{root}/checkpoint"))
+    table.compact_if_due(spark)
     return table.read(spark)
 
 
@@ -40,9 +56,8 @@ def promo_stream_first_discount(spark: SparkSession, tables_dir: str) -> DataFra
 
 def catalogue_stream_intake(spark: SparkSession, tables_dir: str, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Seasonal export rows taken in as they arrive; malformed dates go to quarantine."""
-    root = fresh_dir(spark, "streams", "catalogue_intake")
-    source = read_stream(spark, tables_dir, schemas.PRODUCTS, "products.parquet",
-                         max_files_per_trigger=1)
+    root = _stream_dir(spark, "catalogue_intake", tables_dir)
+    source = read_table_stream(spark, tables_dir, "products")
     for query in start_intake(source, cfg, f"{root}/intake", f"{root}/quarantine", f"{root}/checkpoint"):
         run_to_completion(query)
     schema = intake_rows(source, cfg).schema

@@ -40,13 +40,11 @@ class KeyedDeltaTable:
          .parquet(f"{self.path}/batch_id={batch_id}"))
 
     def _latest_base(self, spark: SparkSession) -> int | None:
-        """Batch id covered by the newest committed base, from file names (no data is read)."""
+        """Batch id covered by the newest base that was written to its end, as noted in ``_committed``."""
         try:
-            files = spark.read.parquet(f"{self.path}/_base").inputFiles()
+            return spark.read.schema("upto long").parquet(f"{self.path}/_committed").agg(F.max("upto")).first()[0]
         except AnalysisException:
             return None
-        ids = [int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))]
-        return max(ids) if ids else None
 
     def _deltas(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -74,17 +72,25 @@ class KeyedDeltaTable:
         Deltas stay where they are (readers skip those the base covers), so compaction never
         removes data and a failed compaction leaves the table readable.
         """
-        deltas = self._deltas(spark)
-        if deltas is None:
-            return None
-        ids = [int(m.group(1)) for f in deltas.inputFiles() if (m := re.search(r"/batch_id=(\d+)/", f))]
-        if not ids:
-            return None
+        ids, base = self._batches(spark), self._latest_base(spark)
+        if not ids or max(ids) == base:
+            return base
         upto = max(ids)
-        snapshot = self.read(spark)
-        snapshot.write.mode("overwrite").parquet(f"{self.path}/_base/upto={upto}")
+        self.read(spark).write.mode("overwrite").parquet(f"{self.path}/_base/upto={upto}")
+        spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("append").parquet(f"{self.path}/_committed")
         return upto
 
+    def _batches(self, spark: SparkSession) -> list[int]:
+        deltas = self._deltas(spark)
+        files = deltas.inputFiles() if deltas is not None else []
+        return sorted({int(m.group(1)) for f in files if (m := re.search(r"/batch_id=(\d+)/", f))})
+
+    def compact_if_due(self, spark: SparkSession, every: int = 20) -> None:
+        """Compact once ``every`` deltas have come since the last base."""
+        base = self._latest_base(spark)
+        if sum(base is None or batch > base for batch in self._batches(spark)) >= every:
+            self.compact(spark)
+
     def maintain(self, source: DataFrame, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
         """Start the stream that upserts every micro-batch of ``source`` into this table."""

@@ -73,6 +73,7 @@ def test_backfill_chains_each_run_to_the_previous_archive(spark, data_root, scra
     # The second run holds carry-over IM prices at the archive the first run wrote.
     from dataclasses import replace
 
+    from pricewright.plans.backfill import one_row_per_sku
     from pricewright.plans.weekly_run import run_pricing
 
     first = spark.read.parquet(f"{scratch}/archive").where(F.col("calc_date") == F.lit("2026-01-20").cast("date"))
@@ -86,4 +87,4 @@ def test_backfill_chains_each_run_to_the_previous_archive(spark, data_root, scra
     assert detail.where(used == 100000.0).join(priced_skus, "sku", "left_semi").count() == 0
     assert detail.where(F.col("pb_im") > used).count() == 0
     second = out.where(F.col("calc_date") == F.lit("2026-01-27").cast("date")).count()
-    assert second == run_pricing(inputs.replace(price_archive=first), cfg, "2026-01-20").archive.count()
+    assert second == run_pricing(inputs.replace(price_archive=one_row_per_sku(first)), cfg, "2026-01-20").archive.count()

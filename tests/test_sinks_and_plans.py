@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pricewright.plans import queries
 from pricewright.plans.weekly_run import run_pricing
 from pricewright.sources import load_inputs
-from pricewright.sources.sinks import write_archive
 from tests import builders
+from pricewright.operators.joins import join_by_key
+from pricewright.sources.sinks import write_archive, write_reports, write_snapshot_csv
 
 
 def plan_text(df):
@@ -81,7 +82,7 @@ def test_publish_run_writes_dated_reports(spark, data_root, scratch):
     summary = spark.read.option("header", True).csv(written["summary/current"])
     assert summary.count() == run.summary("current").count()
     # Floats are written with two decimals in CSV reports.
-    values = [r.revised_tm for r in summary.select("revised_tm").limit(20).collect() if r.revised_tm]
+    values = [r.new_margin for r in summary.select("new_margin").limit(20).collect() if r.new_margin]
     assert all(len(v.split(".")[-1]) == 2 for v in values)
 
 
@@ -97,9 +98,9 @@ def test_ladder_rows_without_margin_leave_the_summary(spark):
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_margin_known_flag_matches_the_margin(spark, data_root, folder):
     detail = run_pricing(load_inputs(spark, f"{data_root}/{folder}")).seasonal_detail
-    mismatched = detail.where(F.col("margin_known") != F.col("revised_tm").isNotNull())
+    mismatched = detail.where(F.col("margin_known") != F.col("new_margin").isNotNull())
     assert mismatched.count() == 0
-    assert detail.where(~F.col("margin_known")).count() == detail.where(F.col("revised_tm").isNull()).count()
+    assert detail.where(~F.col("margin_known")).count() == detail.where(F.col("new_margin").isNull()).count()
 
 
 def test_margin_known_on_edge_rows(spark):
@@ -112,7 +113,7 @@ def test_margin_known_on_edge_rows(spark):
         {"sku": "plain", "season": "SS25"},
     ]
     detail = run_pricing(builders.inputs(spark, products=builders.products(spark, *rows))).seasonal_detail
-    got = {r.sku: (r.margin_known, r.revised_tm is not None) for r in detail.collect()}
+    got = {r.sku: (r.margin_known, r.new_margin is not None) for r in detail.collect()}
     assert all(known == has for known, has in got.values()), got
     assert not got["no-im"][0] and not got["zero-zero"][0]
 
@@ -154,7 +155,36 @@ def test_command_line_run_publishes_everything(spark, data_root, scratch):
 
 def test_wide_price_table_is_aggregated_once_and_reused_by_the_join(spark, data_root):
     df = queries.reseller_summary(spark, f"{data_root}/sf0.001")
-    text = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    text = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
     assert "partial_max" in text
-    # The wide side of the join sorts the aggregation's output directly: no second shuffle on it.
-    assert text.count("Exchange hashpartitioning(sku") <= 3
+    assert text.count("ReadSchema: struct<book:string,sku:string,amount:double>") == 1
+
+
+def test_rows_without_a_key_are_spread_over_the_join(spark):
+    rows = spark.range(4000).selectExpr("IF(id % 2 = 0, NULL, CAST(id AS string)) AS sku", "id AS available_qty")
+    lookup = spark.range(4000).selectExpr("CAST(id AS string) AS sku", "id AS n").hint("merge")
+    joined = join_by_key(rows, lookup).withColumn("task", F.spark_partition_id())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = joined.groupBy("task").agg(F.count("*").alias("rows"), F.count("n").alias("matched")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(r.rows for r in found) == 4000 and sum(r.matched for r in found) == 2000
+    assert len(found) == 8 and max(r.rows for r in found) < 1000
+
+
+def test_dated_writes_replace_their_date_even_when_empty(spark, scratch):
+    rows = spark.createDataFrame([("A", 1.0)], "sku string, price double")
+    for write in (lambda df, day: write_archive(df, f"{scratch}/t", day),
+                  lambda df, day: write_reports({"t": df}, scratch, day)):
+        write(rows, "2026-01-06")
+        write(rows, "2026-01-13")
+        write(rows.limit(0), "2026-01-13")
+        left = spark.read.parquet(f"{scratch}/t").collect()
+        assert [(r.sku, str(r.calc_date)) for r in left] == [("A", "2026-01-06")]
+
+
+def test_csv_keeps_quotes_commas_and_line_breaks(spark, scratch):
+    rows = [('Coat "Lux", red', "a\nb", 'back\\slash'), ('"', ",", "x")]
+    write_snapshot_csv(spark.createDataFrame(rows, "brand string, season string, subcat string"), f"{scratch}/c")
+    assert sorted(map(tuple, read_csv(spark, f"{scratch}/c").collect())) == sorted(rows)

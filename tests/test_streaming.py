@@ -110,3 +110,29 @@ def test_compaction_keeps_the_table(spark, data_root, scratch):
     assert table.compact(spark) == 1
     table.write_batch(first, 2)  # a repeat of earlier rows changes nothing
     assert same(table.read(spark), dedupe_price_book(books))
+
+
+def test_registered_streams_read_folders_and_files_and_resume(spark, data_root, scratch):
+    from pricewright.plans import queries
+    from pricewright.streaming import jobs
+
+    rows = spark.read.parquet(f"{data_root}/sf0.001/price_books.parquet")
+    rows.repartition(5).write.parquet(f"{scratch}/in/price_books.parquet")
+    count = lambda: jobs.price_book_stream_dedupe(spark, f"{scratch}/in").count()
+    want = queries.price_book_dedupe(spark, f"{data_root}/sf0.001").count()
+    assert want == jobs.price_book_stream_dedupe(spark, f"{data_root}/sf0.001").count() == count() == count()
+    rows.limit(1).selectExpr("'09ROW1' AS book", "'new-sku' AS sku", "1.5D AS amount", "currency", "brand", "updated_at") \
+        .write.mode("append").parquet(f"{scratch}/in/price_books.parquet")
+    assert count() == want + 1
+
+
+def test_a_base_without_its_commit_is_ignored(spark, scratch):
+    from pricewright.streaming.price_books import DEDUPED_SCHEMA, deduped_book_table
+
+    table = deduped_book_table(f"{scratch}/t")
+    for batch in range(3):
+        spark.createDataFrame([("09ROW1", f"s{batch}", 1.0)], DEDUPED_SCHEMA).write.parquet(f"{scratch}/t/batch_id={batch}")
+    spark.createDataFrame([], DEDUPED_SCHEMA).write.parquet(f"{scratch}/t/_base/upto=2")
+    assert table.read(spark).count() == 3
+    table.compact_if_due(spark, every=3)
+    assert table._latest_base(spark) == 2 and table.read(spark).count() == 3

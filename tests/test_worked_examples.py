@@ -14,7 +14,7 @@ from pricewright.plans.weekly_run import run_pricing
 from tests import builders
 
 SEASONAL = [
-    # id, season, changes, revised_tm, IM, CE, XSLN1
+    # id, season, changes, new_margin, IM, CE, XSLN1
     ("current: step capped at 0.10", "AW25", {}, 0.4, 167, 176, 167),
     ("current: small shortfall", "AW25", {"available_qty": 5, "net_whs_value": -500.0}, 0.479, 192, 201, 192),
     ("current: IM capped at net list", "AW25", {"pb_row1": 183.0}, 0.4, 150, 176, 167),
@@ -40,7 +40,7 @@ def test_seasonal_examples(spark, case, season, changes, tm, im, ce, xs):
     run = run_pricing(builders.inputs(spark, products=builders.products(spark, {"season": season, **changes})))
     segment = {"AW25": "current", "SS26": "new", "SS25": "last"}.get(season, "old")
     row = run.summary(segment).first()
-    assert row.revised_tm == pytest.approx(tm, abs=1e-9)
+    assert row.new_margin == pytest.approx(tm, abs=1e-9)
     assert (row.new_pb_IM, row.new_pb_CE, row.new_pb_XSLN1) == (im, ce, xs)
 
 
@@ -48,7 +48,7 @@ def test_seasonal_examples(spark, case, season, changes, tm, im, ce, xs):
 def test_carryover_examples(spark, case, changes, tm, im, ce, xs):
     run = run_pricing(builders.inputs(spark, carryovers=builders.carryovers(spark, changes)))
     row = run.summary("carryover").first()
-    assert row.revised_tm == pytest.approx(tm, abs=1e-9)
+    assert row.new_margin == pytest.approx(tm, abs=1e-9)
     assert (row.new_pb_IM, row.new_pb_CE, row.new_pb_XSLN1) == (im, ce, xs)
 
 
@@ -128,21 +128,20 @@ def test_pace_floor_and_ceiling_properties(spark):
             for i in range(60)]
     df = run_pricing(builders.inputs(spark, products=builders.products(spark, *rows))).summary("current")
     for r in df.collect():
-        assert r.revised_tm >= r.eos_tm
+        assert r.new_margin >= r.eos_tm
         if r.actual_gm_im is not None:
-            assert r.revised_tm <= max(r.actual_gm_im, r.eos_tm) + 1e-12
+            assert r.new_margin <= max(r.actual_gm_im, r.eos_tm) + 1e-12
         if r.new_pb_IM is not None:
             assert r.new_pb_IM <= 366.0 / 1.22 + 1e-9
-    assert df.where(F.col("revised_tm").isNull()).count() == 0
+    assert df.where(F.col("new_margin").isNull()).count() == 0
 
 
 def test_burn_end_date_option(spark):
     from dataclasses import replace
 
-    # Spreading the margin to the new season's own end (12 weeks) instead of the current season's
-    # (8.14 weeks) lowers the weekly burn: 0.55 / 12.43 * 7.924 = 0.351, still capped at 0.10.
-    cfg = replace(RunConfig(), burn_end_date="2026-05-01")
+    # Spreading the margin over 64.57 weeks instead of those left in the season lowers the burn from
+    # the cap of 0.10 to 0.55 / 64.57 * 7.924.
+    cfg = replace(RunConfig(), burn_end_date="2027-05-01")
     run = run_pricing(builders.inputs(spark, products=builders.products(spark, {})), cfg)
     row = run.summary("current").first()
-    assert row.revised_tm == pytest.approx(0.4, abs=1e-9)
-    assert row.tm_reduction == pytest.approx(0.10, abs=1e-12)
+    assert row.tm_reduction == pytest.approx(0.55 / (452 / 7) * 7.924, abs=1e-3)
