@@ -22,8 +22,10 @@ def join_by_key(df: DataFrame, lookup: DataFrame, key: str = "sku", how: str = "
     """
     values = [F.col(c) for c in SPREAD_BY if c in df.columns]
     spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*values), F.lit(SPREAD))).otherwise(F.lit(0)) if values else F.lit(0)
+    # Zero for every key, computed: Spark would drop a constant from the join's keys.
+    zero = F.least(F.length(F.col(key).cast("string")), F.lit(0)).cast("long")
     return (df.withColumn("_spread", spread.cast("long"))
-            .join(lookup.withColumn("_spread", F.lit(0).cast("long")), [key, "_spread"], how).drop("_spread"))
+            .join(lookup.withColumn("_spread", zero), [key, "_spread"], how).drop("_spread"))
 
 
 def distinct_keys(df: DataFrame, key: str = "sku") -> DataFrame:

@@ -185,6 +185,8 @@ def test_dated_writes_replace_their_date_even_when_empty(spark, scratch):
 
 
 def test_csv_keeps_quotes_commas_and_line_breaks(spark, scratch):
+    from pricewright.sources.tables import read_csv
+
     rows = [('Coat "Lux", red', "a\nb", 'back\\slash'), ('"', ",", "x")]
     write_snapshot_csv(spark.createDataFrame(rows, "brand string, season string, subcat string"), f"{scratch}/c")
     assert sorted(map(tuple, read_csv(spark, f"{scratch}/c").collect())) == sorted(rows)
