@@ -4,8 +4,9 @@ Ids are replaced by their rank of frequency in the corpus, so that common ones a
 Each rank takes one to four bytes in a data stream. Its length stands in a stream of control bytes,
 four lengths to a byte, so a reader finds all positions by looking the control bytes up in a table.
 
-A folder of token files holds ``blocks``, a table of both streams for up to 256 documents a row, and
-``ranks``, which gives each rank its id. Blocks follow ascending ``doc_id``: by ``shard``, then ``block``.
+A folder of token files holds ``blocks``, a table of both streams for up to 256 documents a row,
+``ranks``, which gives each rank its id, and ``encoded``, the plain ids from which the blocks were made;
+readers don't need it. Blocks follow ascending ``doc_id``: by ``shard``, then ``block``.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ BLOCKS = "shard int, block int, doc_ids array<{}>, counts array<long>, control b
 
 
 class WordIds(dict):
-    """Ids of words as little-endian 32-bit numbers, encoded when first asked for.
+    """Ids of words as little-endian numbers of type ``kind``, encoded when first asked for.
 
     The tokenizer never merges across white space, so a text's ids are those of its words in turn.
     """
@@ -39,22 +40,49 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.kind = "<u2" if max(vocabulary.values()) < 1 << 16 else "<u4"
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that close a piece of a word
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of all ``words``; they are remembered while there is room."""
-        new = [w for w in words if w not in self]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded)}
+        alike: dict[int, list[str]] = {0: [], 1: [], 2: []}
+        for word in words:
+            if word not in self:
+                text = word.decode()
+                alike[1 if text.isalpha() else 2 if text[-1] in ".,;:!?" and text[:-1].isalpha() else 0].append(text)
+        ids: dict[bytes, bytes] = {}
+        for pieces, new in alike.items():
+            ids.update(zip(map(str.encode, new), self._together(new, pieces) or self._one_by_one(new)))
         if len(self) + len(ids) <= KNOWN_WORDS:
             self.update(ids)
             return self
         return ids | {w: self[w] for w in words if w in self}
 
+    def _one_by_one(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _together(self, words: list[str], pieces: int) -> list[bytes] | None:
+        """Ids of words that have at least ``pieces`` pieces each, encoded as one text, which is faster.
+
+        If there are no more pieces than that in all, each word has just as many, and their ends tell the
+        words apart. Otherwise the result is None.
+        """
+        if not words or not pieces:
+            return None
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.kind)
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) != pieces * len(words):
+            return None
+        data, cuts = ids.tobytes(), [0, *(ends[pieces - 1::pieces] * ids.itemsize).tolist()]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """Ids of each text with the end id; NULL is an empty text."""
         split = [(t or b"").split() for t in texts]
-        ids, end = self.learn(set().union(*split)), np.uint32(END).tobytes()
-        return [np.frombuffer(b"".join(map(ids.__getitem__, words)) + end, "<u4") for words in split]
+        ids, end = self.learn(set().union(*split)), np.array(END, self.kind).tobytes()
+        return [np.frombuffer(b"".join(map(ids.__getitem__, words)) + end, self.kind) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -85,41 +113,65 @@ def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
     return numbers
 
 
-def _ranked_ids(docs: DataFrame, path: str) -> list[int]:
+def _encoded(docs: DataFrame, path: str, root: str) -> DataFrame:
+    """``doc_id`` and the ids of every document, stored in ``root``, so that each text is encoded once.
+
+    ``width`` is the number of bytes an id takes.
+    """
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _words(path)
+        width = np.dtype(words.kind).itemsize
+        for batch in slices(batches):
+            ids = [t.tobytes() for t in words.encode(batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([width] * len(ids), pa.int32()), pa.array(ids, pa.binary())],
+                                             names=["doc_id", "width", "ids"])
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, width int, ids binary"
+    docs.select("doc_id", text_bytes()).mapInArrow(encoded, schema).write.option("compression", "zstd").parquet(f"{root}/encoded")
+    return docs.sparkSession.read.schema(schema).parquet(f"{root}/encoded")
+
+
+def _numbers(width: pa.Array, ids: pa.Array) -> np.ndarray:
+    """All ids of a batch in one array."""
+    return np.frombuffer(b"".join(ids.to_pylist()), f"<u{width[0].as_py()}")
+
+
+def _ranked_ids(encoded: DataFrame) -> list[int]:
     """All ids of the corpus from the most to the least frequent; as many as the vocabulary, at most."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1, np.int64)
         for batch in slices(batches):
-            here = np.bincount(np.concatenate(_words(path).encode(batch.column(0).to_pylist())))
+            here = np.bincount(_numbers(*batch.columns))
             counts = np.pad(counts, (0, max(0, len(here) - len(counts))))
             counts[:len(here)] += here
         ids = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], names=["id", "n"])
 
-    counts = docs.select(text_bytes()).mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = encoded.select("width", "ids").mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     return [r.id for r in counts.orderBy(F.desc("n"), "id").collect()]
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, root: str) -> None:
     """Encode every document's whole text and write the token files of ``root``, a new folder."""
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
-    ids = _ranked_ids(docs, tokenizer_path)
+    encoded = _encoded(docs, tokenizer_path, root)
+    ids = _ranked_ids(encoded)
     rank = np.zeros(max(ids, default=0) + 1, np.uint32)
     rank[ids] = np.arange(len(ids))
     spark.createDataFrame(list(enumerate(ids)), "rank long, id long").coalesce(1).write.parquet(f"{root}/ranks")
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
         for block, batch in enumerate(slices(batches)):
-            texts = _words(tokenizer_path).encode(batch.column(1).to_pylist())
-            control, data = pack_numbers(rank[np.concatenate(texts)])
-            row = [[shard], [block], [batch.column(0).to_pylist()], [[len(t) for t in texts]], [control], [data]]
+            doc_ids, width, ids = batch.columns
+            control, data = pack_numbers(rank[_numbers(width, ids)])
+            row = [[shard], [block], [doc_ids.to_pylist()], [[len(t) // width[0].as_py() for t in ids.to_pylist()]], [control], [data]]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)], names=names)
 
     names = ["shard", "block", "doc_ids", "counts", "control", "data"]
     types = [pa.int32(), pa.int32(), None, pa.list_(pa.int64()), pa.binary(), pa.binary()]
-    (docs.select("doc_id", text_bytes()).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(encoded, BLOCKS.format(kind)).write.parquet(f"{root}/blocks"))
+    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(packed, BLOCKS.format(kind))
+     .write.option("compression", "zstd").parquet(f"{root}/blocks"))
 
 
 def _read(spark: SparkSession, root: str, value: str, of: Callable[[np.ndarray], object]) -> DataFrame:
