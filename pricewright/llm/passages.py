@@ -3,13 +3,14 @@
 A byte goes if it lies in a string of 50 bytes that also starts in a document with a smaller
 ``doc_id``. Such strings are found without comparing documents with each other:
 
-1. Of the 19 runs of 32 bytes in a 50-byte string, the one with the smallest hash is its anchor.
+1. Of the 27 runs of 24 bytes in a 50-byte string, the one with the smallest hash is its anchor.
    Equal strings have equal anchors, so only anchors with the same hash can stand for a match.
    A first pass over the texts finds the hashes that occur more than once, in a bitmap of fixed size
    (a bit set in vain costs time, not correctness).
-2. A second pass sends the surroundings of these anchors, 18 bytes on either side, to one place per
-   hash. There the different surroundings are joined to one string, and its suffix array brings
-   equal 50-byte strings next to each other.
+2. A second pass sends the surroundings of these anchors, as far as the 50-byte strings reach whose
+   anchor they are, to one place per hash. Where surroundings are equal, all but the smallest document's
+   go. The different ones are joined to one string, and its suffix array brings equal 50-byte strings
+   next to each other.
 3. The spans found are cut out of the texts.
 """
 
@@ -20,13 +21,14 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricewright.llm.common import documents, slices, stored, text_bytes
 from pricewright.llm.suffix_array import suffix_array
 
 MATCH = 50  # bytes that make a match
-CORE = 32  # bytes of an anchor
+CORE = 24  # bytes of an anchor
 SIDE = MATCH - CORE
 ANCHOR, END = b"\xff", b"\xfe"  # stand for an anchor and the end of its surroundings; never in UTF-8
 CROWD = 50_000  # anchors with one hash that are sorted together; more go another way
@@ -35,6 +37,7 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 BASE = 0x9E3779B97F4A7C15
 SPREAD = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)  # a number for each byte
 BLOCK = 1 << 17
+PLACE = np.uint64(2 * BLOCK - 1)  # bits that hold a place within a block
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -47,36 +50,39 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def anchors(text: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of all 50-byte strings in the texts that ``text`` joins.
 
-    Text i is ``text[begins[i]:ends[i]]``; strings never reach from one text into the next.
+    Texts end at ``ends``; strings never reach from one into the next. The last two arrays hold the starts
+    of the first and the last string whose anchor it is. Each string has one anchor: of equal hashes the first.
     """
-    places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
     for at in range(0, len(text) - MATCH + 1, BLOCK):
         part = text[at:at + BLOCK + MATCH - 1]
         rolling, span, factor = SPREAD[part], 1, BASE
         while span < CORE:
-            rolling = rolling[:-span] * np.uint64(factor) + rolling[span:]
-            span, factor = 2 * span, factor * factor % (1 << 64)
+            step = min(span, CORE - span)
+            rolling = rolling[:-step] * np.uint64(factor) + rolling[step:]
+            span, factor = span + step, factor * factor % (1 << 64)
         rolling ^= rolling >> np.uint64(32)
         rolling *= MIX
         rolling ^= rolling >> np.uint64(32)
-        least = _slide(rolling, SIDE + 1, np.minimum)
+        least = _slide(rolling & ~PLACE | np.arange(len(rolling), dtype=np.uint64), SIDE + 1, np.minimum)
+        whole = np.ones(len(least), bool)
         for end in ends[np.searchsorted(ends, at, "right"):np.searchsorted(ends, at + len(part), "left")] - at:
-            least[max(0, end - MATCH + 1):end] = 0  # strings that would cross the end of a text
-        padded = np.pad(least, SIDE)
-        chosen = np.flatnonzero((_slide(padded, SIDE + 1, np.maximum) == rolling) & (rolling > 0))
-        places.append(chosen + at)
-        hashes.append(rolling[chosen])
-    places, first = np.unique(np.concatenate(places), return_index=True)
-    return places, np.concatenate(hashes)[first]
+            whole[max(0, end - MATCH + 1):end] = False  # strings that would cross the end of a text
+        starts = np.flatnonzero(whole)
+        if len(starts):
+            places = (least[starts] & PLACE).astype(np.int64)
+            new = np.flatnonzero(np.diff(places, prepend=-1))
+            last = np.append(new[1:], len(starts)) - 1
+            found.append((places[new] + at, rolling[places[new]], starts[new] + at, starts[last] + at))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _joined(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    texts = [t or b"" for t in texts]
-    ends = np.cumsum([len(t) for t in texts])
-    return np.frombuffer(b"".join(texts), np.uint8), ends - [len(t) for t in texts], ends
+def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one, and where each ends."""
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
 
 
 def repeated_anchors(texts: DataFrame) -> np.ndarray:
@@ -137,25 +143,26 @@ def _is_marked(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 
 
 def _surroundings(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """The marked anchors with up to 18 bytes before and after; ``around`` starts with how many are before."""
+    """The marked anchors, each with what is ``around`` it: the 50-byte strings whose anchor it is.
+
+    They begin at byte ``first`` of the text. One byte stands for the anchor itself.
+    """
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
-            text, begins, ends = _joined(batch.column(2).to_pylist())
-            places, hashes = anchors(text, begins, ends)
+            text, ends = _joined(batch.column(2).to_pylist())
+            places, hashes, firsts, lasts = anchors(text, ends)
             chosen = _is_marked(hashes, bitmap)
-            places, hashes = places[chosen], hashes[chosen]
-            row = np.searchsorted(ends, places, "right")
-            before = np.minimum(places - begins[row], SIDE)
-            after = np.minimum(ends[row] - places - CORE, SIDE)
-            data = text.tobytes()
-            around = [bytes((b,)) + data[p - b:p] + ANCHOR + data[p + CORE:p + CORE + a]
-                      for p, b, a in zip(places.tolist(), before.tolist(), after.tolist())]
+            places, hashes, firsts, lasts = places[chosen], hashes[chosen], firsts[chosen], lasts[chosen]
+            row, data = np.searchsorted(ends, places, "right"), text.tobytes()
+            around = [data[a:p] + ANCHOR + data[p + CORE:b]
+                      for a, p, b in zip(firsts.tolist(), places.tolist(), (lasts + MATCH).tolist())]
+            begins = np.append(0, ends)[row]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), pa.array(around, pa.binary()), batch.column(0).take(pa.array(row)),
-                 batch.column(1).take(pa.array(row)), pa.array((places - begins[row]).astype(np.int32))],
-                names=["key", "around", "doc_id", "version", "place"])
+                 batch.column(1).take(pa.array(row)), pa.array((firsts - begins).astype(np.int32))],
+                names=["key", "around", "doc_id", "version", "first"])
 
-    return texts.mapInArrow(sent, "key long, around binary, doc_id long, version int, place int")
+    return texts.mapInArrow(sent, "key long, around binary, doc_id long, version int, first int")
 
 
 def shared_windows(arounds: list[bytes], first: list[int]) -> list[list[int]]:
@@ -163,38 +170,53 @@ def shared_windows(arounds: list[bytes], first: list[int]) -> list[list[int]]:
 
     ``first`` is the smallest document of each. Starts count from the first byte of the surroundings.
     """
-    text = END.join(a[1:] for a in arounds) + END
-    owner, start, at = {}, {}, 0
+    text = END.join(arounds) + END
+    owner, start = [-1] * len(text), [0] * len(text)
+    at = 0
     for i, around in enumerate(arounds):
-        before, after = around[0], len(around) - around[0] - 2
-        for begin in range(max(0, before - SIDE), before + 1):
-            if SIDE - (before - begin) <= after:
-                owner[at + begin], start[at + begin] = i, begin
-        at += len(around)
+        count = len(around) - SIDE
+        owner[at:at + count] = [i] * count
+        start[at:at + count] = range(count)
+        at += len(around) + 1
     found: list[list[int]] = [[] for _ in arounds]
-    windows = (suffix for suffix in suffix_array(text) if suffix in owner)
+    windows = (suffix for suffix in suffix_array(text) if owner[suffix] >= 0)
     for _, equal in groupby(windows, key=lambda s: text[s:s + SIDE + 1]):
         equal = list(equal)
-        least = min(first[owner[s]] for s in equal)
-        for s in equal:
-            if first[owner[s]] > least:
-                found[owner[s]].append(start[s])
+        if len(equal) > 1:
+            least = min(first[owner[s]] for s in equal)
+            for s in equal:
+                if first[owner[s]] > least:
+                    found[owner[s]].append(start[s])
     return found
 
 
 def _spans(sent: DataFrame) -> DataFrame:
     """Spans to remove: ``doc_id``, ``version``, ``first`` byte and ``last`` byte plus one.
 
-    An anchor hash with more than ``CROWD`` places isn't sorted in one task. Each 50-byte string around
-    these places becomes a key of its own there; its smallest document is an aggregate, joined back.
+    Rows arrive in the order of anchors, surroundings and documents. An anchor hash with more than ``CROWD``
+    different surroundings isn't sorted in one task. Each 50-byte string around it becomes a key of its own
+    there; its smallest document is an aggregate, joined back.
     """
     def rows(values: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*values) if values else [[]] * 5, types)], names=names)
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, key, crowded, out = [], None, False, []
-        for batch in slices(batches, 4096):
-            for row in zip(*(batch.column(i).to_pylist() for i in range(5))):
+        held, key, crowded, earliest, out = [], None, False, (None, None, 0), []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, arounds, docs = batch.column(0).to_numpy(), batch.column(1), batch.column(2).to_numpy()
+            new = np.ones(len(keys), bool)
+            new[0] = (keys[0], arounds[0].as_py()) != earliest[:2]
+            new[1:] = (keys[1:] != keys[:-1]) | pc.not_equal(arounds[1:], arounds[:-1]).to_numpy(zero_copy_only=False)
+            smallest = np.append(earliest[2], docs[new])[np.cumsum(new)]
+            earliest = keys[-1], arounds[-1].as_py(), smallest[-1]
+            copies = batch.filter(pa.array(docs > smallest))
+            first = copies.column(4)
+            last = pc.add(first, pc.add(pc.binary_length(copies.column(1)), pa.scalar(CORE - 1, pa.int32())))
+            yield pa.RecordBatch.from_arrays([copies.column(2), copies.column(3), first, last, pa.nulls(len(first), pa.binary())], names=names)
+            others = batch.filter(pa.array(docs == smallest))
+            for row in zip(*(others.column(i).to_pylist() for i in range(5))):
                 if row[0] != key:
                     out += settle(held)
                     held, key, crowded = [], row[0], False
@@ -209,31 +231,22 @@ def _spans(sent: DataFrame) -> DataFrame:
         yield rows(out + settle(held))
 
     def settle(group: list[tuple]) -> list[tuple]:
-        """Spans within one group of equal anchors, in the order of surroundings and documents."""
+        """Spans that different surroundings of one anchor share."""
         if len(group) < 2 or min(r[2] for r in group) == max(r[2] for r in group):
             return []
         kinds = [list(g) for _, g in groupby(group, key=lambda r: r[1])]
-        first = [g[0][2] for g in kinds]
-        shared = shared_windows([g[0][1] for g in kinds], first) if len(kinds) > 1 else [[]]
+        shared = shared_windows([g[0][1] for g in kinds], [g[0][2] for g in kinds])
         out = []
         for g, starts in zip(kinds, shared):
-            before, length = g[0][1][0], len(g[0][1]) - 2 + CORE
-            for _, _, doc_id, version, place in g:
-                begin = place - before
-                if doc_id > g[0][2]:
-                    if length >= MATCH:
-                        out.append((doc_id, version, begin, begin + length, None))
-                elif starts:
-                    out += [(doc_id, version, begin + s, begin + s + MATCH, None) for s in starts]
+            if starts:  # all of them overlap in the anchor
+                a, b = min(starts), max(starts) + MATCH
+                out += [(doc_id, version, first + a, first + b, None) for _, _, doc_id, version, first in g]
         return out
 
     def single(row: tuple) -> Iterator[tuple]:
-        key, around, doc_id, version, place = row
-        for begin in range(around[0] + 1):
-            window = around[1 + begin:2 + begin + SIDE]
-            if len(window) == SIDE + 1 and ANCHOR in window:
-                first = place - around[0] + begin
-                yield doc_id, version, first, first + MATCH, key.to_bytes(8, "big", signed=True) + window
+        key, around, doc_id, version, first = row
+        for begin in range(len(around) - SIDE):
+            yield doc_id, version, first + begin, first + begin + MATCH, key.to_bytes(8, "big", signed=True) + around[begin:begin + SIDE + 1]
 
     names, types = ["doc_id", "version", "first", "last", "window"], [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
     found = stored(sent.repartition("key").sortWithinPartitions("key", "around", "doc_id")

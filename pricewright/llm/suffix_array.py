@@ -28,6 +28,20 @@ def suffix_array(text: bytes) -> list[int]:
     end = n - 1
     while end > 0:
         first = group[order[end]]
+        if first == end:  # one suffix, so one at most moves: the usual case
+            suffix = order[end]
+            lower = suffix - 1
+            while lower >= 0 and group[lower] >= first:
+                lower = previous[lower]
+            previous[suffix] = lower
+            end -= 1
+            if lower >= 0 and size[group[lower]] > 1:
+                size[group[lower]] -= 1
+                last, here = group[lower] + size[group[lower]], place[lower]
+                order[here], order[last] = order[last], lower
+                place[order[here]], place[lower] = here, last
+                group[lower], size[last] = last, 1
+            continue
         repeats: dict[int, int] = {}
         for suffix in sorted(order[first:end + 1]):
             lower = suffix - 1
