@@ -31,6 +31,7 @@ MATCH = 50  # bytes that make a match
 CORE = 24  # bytes of an anchor
 SIDE = MATCH - CORE
 ANCHOR, END = b"\xff", b"\xfe"  # stand for an anchor and the end of its surroundings; never in UTF-8
+REMEMBERED = 500_000  # surroundings that a task knows; when there are more, it starts anew
 CROWD = 50_000  # anchors with one hash that are sorted together; more go another way
 MAX_BITS = 1 << 29  # of the bitmap: 64 MB
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -145,9 +146,12 @@ def _is_marked(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 def _surroundings(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
     """The marked anchors, each with what is ``around`` it: the 50-byte strings whose anchor it is.
 
-    They begin at byte ``first`` of the text. One byte stands for the anchor itself.
+    They reach from byte ``first`` of the text to before ``last``. One byte stands for the anchor itself.
+    Surroundings that the same task has seen in a smaller document are settled: such spans are joined as
+    far as they overlap, and have no ``around``. So a passage in very many documents is sent a few times a task.
     """
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, int] = {}
         for batch in slices(batches, 64):
             text, ends = _joined(batch.column(2).to_pylist())
             places, hashes, firsts, lasts = anchors(text, ends)
@@ -156,13 +160,30 @@ def _surroundings(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
             row, data = np.searchsorted(ends, places, "right"), text.tobytes()
             around = [data[a:p] + ANCHOR + data[p + CORE:b]
                       for a, p, b in zip(firsts.tolist(), places.tolist(), (lasts + MATCH).tolist())]
-            begins = np.append(0, ends)[row]
+            docs, names, known = batch.column(0).to_numpy()[row], hashes.tobytes(), np.zeros(len(row), bool)
+            for i, (doc, words) in enumerate(zip(docs.tolist(), around)):
+                name = names[8 * i:8 * i + 8] + words
+                if seen.setdefault(name, doc) < doc:
+                    known[i] = True
+                else:
+                    seen[name] = doc
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            lasts += MATCH
+            settled, open_ones = np.flatnonzero(known), np.flatnonzero(~known)
+            apart = np.ones(len(settled), bool)
+            apart[1:] = (row[settled[1:]] != row[settled[:-1]]) | (firsts[settled[1:]] > lasts[settled[:-1]])
+            heads, tails = settled[apart], settled[np.append(apart[1:], True)[:len(apart)]]
+            first, last = np.append(open_ones, heads), np.append(open_ones, tails)
+            begins = np.append(0, ends)[row[first]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(around, pa.binary()), batch.column(0).take(pa.array(row)),
-                 batch.column(1).take(pa.array(row)), pa.array((firsts - begins).astype(np.int32))],
-                names=["key", "around", "doc_id", "version", "first"])
+                [pa.array(np.append(hashes.view(np.int64)[open_ones], docs[heads])),
+                 pa.array([around[i] for i in open_ones.tolist()] + [None] * len(heads), pa.binary()), pa.array(docs[first]),
+                 batch.column(1).take(pa.array(row[first])), pa.array((firsts[first] - begins).astype(np.int32)),
+                 pa.array((lasts[last] - begins).astype(np.int32))],
+                names=["key", "around", "doc_id", "version", "first", "last"])
 
-    return texts.mapInArrow(sent, "key long, around binary, doc_id long, version int, first int")
+    return texts.mapInArrow(sent, "key long, around binary, doc_id long, version int, first int, last int")
 
 
 def shared_windows(arounds: list[bytes], first: list[int]) -> list[list[int]]:
@@ -200,9 +221,14 @@ def _spans(sent: DataFrame) -> DataFrame:
     def rows(values: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*values) if values else [[]] * 5, types)], names=names)
 
+    def spans_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*batch.columns[2:], pa.nulls(batch.num_rows, pa.binary())], names=names)
+
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, key, crowded, earliest, out = [], None, False, (None, None, 0), []
         for batch in batches:
+            yield spans_of(batch.filter(pc.is_null(batch.column(1))))
+            batch = batch.filter(pc.is_valid(batch.column(1)))
             if not batch.num_rows:
                 continue
             keys, arounds, docs = batch.column(0).to_numpy(), batch.column(1), batch.column(2).to_numpy()
@@ -211,12 +237,9 @@ def _spans(sent: DataFrame) -> DataFrame:
             new[1:] = (keys[1:] != keys[:-1]) | pc.not_equal(arounds[1:], arounds[:-1]).to_numpy(zero_copy_only=False)
             smallest = np.append(earliest[2], docs[new])[np.cumsum(new)]
             earliest = keys[-1], arounds[-1].as_py(), smallest[-1]
-            copies = batch.filter(pa.array(docs > smallest))
-            first = copies.column(4)
-            last = pc.add(first, pc.add(pc.binary_length(copies.column(1)), pa.scalar(CORE - 1, pa.int32())))
-            yield pa.RecordBatch.from_arrays([copies.column(2), copies.column(3), first, last, pa.nulls(len(first), pa.binary())], names=names)
+            yield spans_of(batch.filter(pa.array(docs > smallest)))
             others = batch.filter(pa.array(docs == smallest))
-            for row in zip(*(others.column(i).to_pylist() for i in range(5))):
+            for row in zip(*(others.column(i).to_pylist() for i in range(6))):
                 if row[0] != key:
                     out += settle(held)
                     held, key, crowded = [], row[0], False
@@ -240,11 +263,11 @@ def _spans(sent: DataFrame) -> DataFrame:
         for g, starts in zip(kinds, shared):
             if starts:  # all of them overlap in the anchor
                 a, b = min(starts), max(starts) + MATCH
-                out += [(doc_id, version, first + a, first + b, None) for _, _, doc_id, version, first in g]
+                out += [(doc_id, version, first + a, first + b, None) for _, _, doc_id, version, first, _ in g]
         return out
 
     def single(row: tuple) -> Iterator[tuple]:
-        key, around, doc_id, version, first = row
+        key, around, doc_id, version, first, _ = row
         for begin in range(len(around) - SIDE):
             yield doc_id, version, first + begin, first + begin + MATCH, key.to_bytes(8, "big", signed=True) + around[begin:begin + SIDE + 1]
 

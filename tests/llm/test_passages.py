@@ -34,8 +34,9 @@ def test_every_shared_passage_goes_to_the_byte(spark, monkeypatch):
     rng.shuffle(rows)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     want = sorted(brute(rows), key=repr)
-    for crowd in (5000, 20):
+    for crowd, remembered in ((5000, 500_000), (3, 0)):
         monkeypatch.setattr(passages, "CROWD", crowd)
+        monkeypatch.setattr(passages, "REMEMBERED", remembered)
         got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept or b"")) for r in passages.cut_passages(docs).collect()]
         assert sorted(got, key=repr) == want
     assert passages.cut_passages(docs.limit(0)).collect() == []
