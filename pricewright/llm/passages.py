@@ -32,6 +32,7 @@ CORE = 24  # bytes of an anchor
 SIDE = MATCH - CORE
 ANCHOR, END = b"\xff", b"\xfe"  # stand for an anchor and the end of its surroundings; never in UTF-8
 REMEMBERED = 500_000  # surroundings that a task knows; when there are more, it starts anew
+DEALT = 300_000  # anchors that a task packs into blocks at a time
 CROWD = 50_000  # anchors with one hash that are sorted together; more go another way
 MAX_BITS = 1 << 29  # of the bitmap: 64 MB
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -146,10 +147,39 @@ def _is_marked(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 def _surroundings(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
     """The marked anchors, each with what is ``around`` it: the 50-byte strings whose anchor it is.
 
-    They reach from byte ``first`` of the text to before ``last``. One byte stands for the anchor itself.
+    Rows of one range of hashes travel in compressed blocks: ``part`` and ``block``, an Arrow stream. The rows'
+    surroundings reach from byte ``first`` of the text to before ``last``. One byte stands for the anchor itself.
     Surroundings that the same task has seen in a smaller document are settled: such spans are joined as
     far as they overlap, and have no ``around``. So a passage in very many documents is sent a few times a task.
     """
+    ranges = len(bitmap)
+    shift = np.uint64(64 - ranges.bit_length() + 1)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in sent(batches):
+            held.append(batch)
+            count += batch.num_rows
+            if count > DEALT:
+                yield blocks(held)
+                held, count = [], 0
+        if count:
+            yield blocks(held)
+
+    def blocks(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        parts = rows.column(0).to_numpy().view(np.uint64) >> shift
+        order = np.argsort(parts, kind="stable")
+        rows, cuts = rows.take(pa.array(order)).combine_chunks(), np.searchsorted(parts[order], np.arange(ranges + 1, dtype=np.uint64))
+        filled = np.flatnonzero(np.diff(cuts))
+        out = []
+        for part in filled.tolist():
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(rows.slice(cuts[part], cuts[part + 1] - cuts[part]))
+            out.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(out, pa.binary())], names=["part", "block"])
+
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, int] = {}
         for batch in slices(batches, 64):
@@ -177,13 +207,13 @@ def _surroundings(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
             first, last = np.append(open_ones, heads), np.append(open_ones, tails)
             begins = np.append(0, ends)[row[first]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(hashes.view(np.int64)[open_ones], docs[heads])),
+                [pa.array(np.append(hashes[open_ones], docs[heads].astype(np.uint64) * MIX).view(np.int64)),
                  pa.array([around[i] for i in open_ones.tolist()] + [None] * len(heads), pa.binary()), pa.array(docs[first]),
                  batch.column(1).take(pa.array(row[first])), pa.array((firsts[first] - begins).astype(np.int32)),
                  pa.array((lasts[last] - begins).astype(np.int32))],
                 names=["key", "around", "doc_id", "version", "first", "last"])
 
-    return texts.mapInArrow(sent, "key long, around binary, doc_id long, version int, first int, last int")
+    return texts.mapInArrow(dealt, "part int, block binary").repartition(ranges, "part")
 
 
 def shared_windows(arounds: list[bytes], first: list[int]) -> list[list[int]]:
@@ -214,7 +244,7 @@ def shared_windows(arounds: list[bytes], first: list[int]) -> list[list[int]]:
 def _spans(sent: DataFrame) -> DataFrame:
     """Spans to remove: ``doc_id``, ``version``, ``first`` byte and ``last`` byte plus one.
 
-    Rows arrive in the order of anchors, surroundings and documents. An anchor hash with more than ``CROWD``
+    Rows are looked at in the order of anchors, surroundings and documents. An anchor hash with more than ``CROWD``
     different surroundings isn't sorted in one task. Each 50-byte string around it becomes a key of its own
     there; its smallest document is an aggregate, joined back.
     """
@@ -224,13 +254,21 @@ def _spans(sent: DataFrame) -> DataFrame:
     def spans_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([*batch.columns[2:], pa.nulls(batch.num_rows, pa.binary())], names=names)
 
+    def handled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[bytes]] = {}
+        for batch in batches:
+            for part, block in zip(*(batch.column(i).to_pylist() for i in range(2))):
+                held.setdefault(part, []).append(block)
+        while held:
+            rows = pa.concat_tables([pa.ipc.open_stream(block).read_all() for block in held.popitem()[1]])
+            for batch in rows.filter(pc.is_null(rows.column("around"))).to_batches():
+                yield spans_of(batch)
+            rows = rows.filter(pc.is_valid(rows.column("around")))
+            yield from matched(rows.sort_by([(c, "ascending") for c in ("key", "around", "doc_id")]).combine_chunks().to_batches(10_000))
+
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, key, crowded, earliest, out = [], None, False, (None, None, 0), []
         for batch in batches:
-            yield spans_of(batch.filter(pc.is_null(batch.column(1))))
-            batch = batch.filter(pc.is_valid(batch.column(1)))
-            if not batch.num_rows:
-                continue
             keys, arounds, docs = batch.column(0).to_numpy(), batch.column(1), batch.column(2).to_numpy()
             new = np.ones(len(keys), bool)
             new[0] = (keys[0], arounds[0].as_py()) != earliest[:2]
@@ -272,8 +310,7 @@ def _spans(sent: DataFrame) -> DataFrame:
             yield doc_id, version, first + begin, first + begin + MATCH, key.to_bytes(8, "big", signed=True) + around[begin:begin + SIDE + 1]
 
     names, types = ["doc_id", "version", "first", "last", "window"], [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
-    found = stored(sent.repartition("key").sortWithinPartitions("key", "around", "doc_id")
-                   .mapInArrow(matched, "doc_id long, version int, first int, last int, window binary"), "spans")
+    found = stored(sent.mapInArrow(handled, "doc_id long, version int, first int, last int, window binary"), "spans")
     open_ones = found.where("window IS NOT NULL")
     earliest = open_ones.groupBy("window").agg(F.min("doc_id").alias("earliest"))
     return found.where("window IS NULL").drop("window").unionByName(
