@@ -31,8 +31,8 @@ MATCH = 50  # bytes that make a match
 CORE = 24  # bytes of an anchor
 SIDE = MATCH - CORE
 ANCHOR, END = b"\xff", b"\xfe"  # stand for an anchor and the end of its surroundings; never in UTF-8
-REMEMBERED = 500_000  # surroundings that a task knows; when there are more, it starts anew
-DEALT = 300_000  # anchors that a task packs into blocks at a time
+REMEMBERED = 150_000  # surroundings that a task knows; when there are more, it starts anew
+DEALT = 200_000  # anchors that a task packs into blocks at a time
 CROWD = 50_000  # anchors with one hash that are sorted together; more go another way
 MAX_BITS = 1 << 29  # of the bitmap: 64 MB
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -95,7 +95,7 @@ def repeated_anchors(texts: DataFrame) -> np.ndarray:
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MAX_BITS, 1 << max(20, (size // 4).bit_length()))
-    ranges = 1 << max(6, (size >> 25).bit_length())
+    ranges = 1 << max(7, (size >> 25).bit_length())
     shift, each = np.uint64(64 - ranges.bit_length() + 1), bits // ranges
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,11 +260,13 @@ def _spans(sent: DataFrame) -> DataFrame:
             for part, block in zip(*(batch.column(i).to_pylist() for i in range(2))):
                 held.setdefault(part, []).append(block)
         while held:
-            rows = pa.concat_tables([pa.ipc.open_stream(block).read_all() for block in held.popitem()[1]])
-            for batch in rows.filter(pc.is_null(rows.column("around"))).to_batches():
-                yield spans_of(batch)
-            rows = rows.filter(pc.is_valid(rows.column("around")))
-            yield from matched(rows.sort_by([(c, "ascending") for c in ("key", "around", "doc_id")]).combine_chunks().to_batches(10_000))
+            rows = []
+            for block in held.popitem()[1]:
+                for batch in pa.ipc.open_stream(block):
+                    yield spans_of(batch.filter(pc.is_null(batch.column(1))))
+                    rows.append(batch.filter(pc.is_valid(batch.column(1))))
+            rows = pa.Table.from_batches(rows).sort_by([(c, "ascending") for c in ("key", "around", "doc_id")])
+            yield from matched(rows.to_batches(10_000))
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, key, crowded, earliest, out = [], None, False, (None, None, 0), []
