@@ -175,7 +175,7 @@ def _surroundings(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
         out = []
         for part in filled.tolist():
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as stream:
                 stream.write_table(rows.slice(cuts[part], cuts[part + 1] - cuts[part]))
             out.append(sink.getvalue().to_pybytes())
         return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(out, pa.binary())], names=["part", "block"])
@@ -262,7 +262,7 @@ def _spans(sent: DataFrame) -> DataFrame:
         while held:
             rows = []
             for block in held.popitem()[1]:
-                for batch in pa.ipc.open_stream(block):
+                for batch in pa.ipc.open_stream(block, options=pa.ipc.IpcReadOptions(use_threads=False)):
                     yield spans_of(batch.filter(pc.is_null(batch.column(1))))
                     rows.append(batch.filter(pc.is_valid(batch.column(1))))
             rows = pa.Table.from_batches(rows).sort_by([(c, "ascending") for c in ("key", "around", "doc_id")])
