@@ -78,7 +78,8 @@ def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
             places = (least[starts] & PLACE).astype(np.int64)
             new = np.flatnonzero(np.diff(places, prepend=-1))
             last = np.append(new[1:], len(starts)) - 1
-            found.append((places[new] + at, rolling[places[new]], starts[new] + at, starts[last] + at))
+            # Least hashes are small numbers; times an odd number they spread evenly over all ranges.
+            found.append((places[new] + at, rolling[places[new]] * MIX, starts[new] + at, starts[last] + at))
     return tuple(map(np.concatenate, zip(*found)))
 
 
