@@ -16,6 +16,7 @@ A byte goes if it lies in a string of 50 bytes that also starts in a document wi
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -280,6 +281,10 @@ def _spans(sent: DataFrame) -> DataFrame:
             earliest = keys[-1], arounds[-1].as_py(), smallest[-1]
             yield spans_of(batch.filter(pa.array(docs > smallest)))
             others = batch.filter(pa.array(docs == smallest))
+            keys = others.column(0).to_numpy()
+            shared = np.ones(len(keys), bool)  # an anchor with one surroundings shares nothing; the batches next to this may hold more
+            shared[1:-1] = (keys[1:-1] == keys[:-2]) | (keys[1:-1] == keys[2:])
+            others = others.filter(pa.array(shared))
             for row in zip(*(others.column(i).to_pylist() for i in range(6))):
                 if row[0] != key:
                     out += settle(held)
@@ -299,6 +304,12 @@ def _spans(sent: DataFrame) -> DataFrame:
         if len(group) < 2 or min(r[2] for r in group) == max(r[2] for r in group):
             return []
         kinds = [list(g) for _, g in groupby(group, key=lambda r: r[1])]
+        # A string reaches at least half of SIDE to the left or to the right of its anchor, so one of the two must occur twice.
+        halves = [(b"<" + left[-(SIDE // 2):], b">" + right[:SIDE // 2]) for left, right in (g[0][1].split(ANCHOR) for g in kinds)]
+        times = Counter(half for both in halves for half in both)
+        kinds = [g for g, (left, right) in zip(kinds, halves) if times[left] > 1 or times[right] > 1]
+        if len(kinds) < 2:
+            return []
         shared = shared_windows([g[0][1] for g in kinds], [g[0][2] for g in kinds])
         out = []
         for g, starts in zip(kinds, shared):
