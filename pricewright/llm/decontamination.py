@@ -1,10 +1,11 @@
 """Find documents that hold a test item of a benchmark, word for word or edited.
 
 Three-word runs of the items are the seeds. How many documents hold each is counted over the whole
-corpus, and only the rare ones of an item join documents to it: phrases that everybody uses say
-nothing. Around each join the document's passage and the item are aligned with Smith-Waterman:
-1 for an equal word, -1 for a different, missing or additional one. The best score, divided by
-the item's words, is 1 for a verbatim copy.
+corpus. A rare one joins its document to the item. Phrases that everybody uses say little, so a
+frequent one joins them only if enough of the item's words stand around it to reach the least score;
+this leaves out no copy. Around each join the document's passage and the item are aligned with
+Smith-Waterman: 1 for an equal word, -1 for a different, missing or additional one. The best score,
+divided by the item's words, is 1 for a verbatim copy.
 
 The benchmark is taken in blocks of bounded size, each against all documents, so its size is free.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pricewright.llm.common import documents, slices, text_bytes, words_of
 
 SEED_WORDS = 3
-RARE = 8  # a seed is rare if it is in at most so many times the documents of the item's median seed
+RARE = 8  # a seed is rare if at most so many times the documents of the item's median seed hold it
 MIN_SCORE = 0.5
 BLOCK_ITEMS = 20_000  # items that are matched in one pass over the documents
 
@@ -38,13 +39,13 @@ class Items:
             self.ids.append(item_id)
             self.words.append(np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)], np.int64))
         places = [(code, item, at) for item, words in enumerate(self.words) for at, code in enumerate(self.codes(words).tolist())]
-        self.keep(np.array(sorted(places), np.int64).reshape(-1, 3))
-
-    def keep(self, places: np.ndarray) -> None:
-        """Set the seeds: rows of code, item and first word, in the order of their codes."""
-        self.places = places
-        self.seeds, self.first = np.unique(places[:, 0], return_index=True)
+        self.places = np.array(sorted(places), np.int64).reshape(-1, 3)  # code, item and first word
+        self.rare = np.ones(len(places), bool)
+        self.seeds, self.first = np.unique(self.places[:, 0], return_index=True)
         self.last = np.append(self.first[1:], len(places))
+        self.sizes = np.array([len(words) for words in self.words], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.all_words = np.concatenate([np.zeros(0, np.int64), *self.words])
 
     def codes(self, words: np.ndarray) -> np.ndarray:
         """A number for each run of three words; 0 where a word is in no item.
@@ -69,11 +70,33 @@ class Items:
         found = self.seeds[seed] == codes[at]
         return at[found], seed[found]
 
-    def keep_rare(self, holders: dict[int, int]) -> None:
-        """Drop seeds that far more documents hold than the item's median seed."""
+    def mark_rare(self, holders: dict[int, int]) -> None:
+        """Tell rare seeds from those that far more documents hold than the median of the item's seeds in use."""
         held = pd.Series([holders.get(code, 0) for code in self.places[:, 0].tolist()], dtype="int64")
-        median = held.groupby(self.places[:, 1]).transform("median")
-        self.keep(self.places[(held <= RARE * median.clip(lower=1)).to_numpy(bool)])
+        median = held.where(held > 0).groupby(self.places[:, 1]).transform("median")
+        self.rare = (held <= RARE * median).to_numpy(bool)
+
+    def joined(self, seed: int, place: int, words: np.ndarray, min_score: float) -> np.ndarray:
+        """The rows of ``places`` that a seed at a place of a text joins to the text."""
+        rows, rare = self.places[self.first[seed]:self.last[seed]], self.rare[self.first[seed]:self.last[seed]]
+        if rare.all():
+            return rows
+        return np.concatenate([rows[rare], self.reachable(rows[~rare], place, words, min_score)])
+
+    def reachable(self, rows: np.ndarray, place: int, words: np.ndarray, min_score: float) -> np.ndarray:
+        """The rows whose item can reach the score: each point takes one of its words near the place."""
+        sizes = self.sizes[rows[:, 1]]
+        reach = int(sizes.max()) + 2 * slack_of(int(sizes.max()))  # no passage of these items goes further
+        near = np.zeros(len(self.vocabulary) + 1, bool)
+        near[words[max(0, place - reach):place + reach]] = True
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1]) + np.repeat(self.starts[rows[:, 1]] - ends + sizes, sizes)
+        return rows[np.add.reduceat(near[self.all_words[at]], ends - sizes, dtype=np.int64) / sizes >= min_score]
+
+
+def slack_of(size: int) -> int:
+    """By how many words a copy of an item may be shifted or stretched."""
+    return size // 4 + 4
 
 
 def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,14 +118,14 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, end
 
 
-def _passages(items: Items, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+def _passages(items: Items, words: np.ndarray, min_score: float) -> Iterator[tuple[int, int, int]]:
     """Item, start and end of each passage of a text that a seed joins to an item."""
     at, seed = items.hits(words)
     seen = set()
     for place, s in zip(at.tolist(), seed.tolist()):
-        for _, item, first in items.places[items.first[s]:items.last[s]].tolist():
+        for _, item, first in items.joined(s, place, words, min_score).tolist():
             size = len(items.words[item])
-            slack = size // 4 + 4
+            slack = slack_of(size)
             start = (place - first) // slack * slack  # seeds of one copy share a start, or two
             if (item, start) not in seen:
                 seen.add((item, start))
@@ -139,7 +162,7 @@ def _search(docs: DataFrame, items: Items, item_kind: str, min_score: float) ->
             joined = []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 words = items.number(text)
-                for item, start, end in _passages(items, words):
+                for item, start, end in _passages(items, words, min_score):
                     joined.append((row, item, start, words[start:end]))
                     if len(joined) == 256:
                         _score(items, joined, found, min_score)
@@ -152,7 +175,7 @@ def _search(docs: DataFrame, items: Items, item_kind: str, min_score: float) ->
 
     item_type = pa.int64() if item_kind == "bigint" else pa.int32() if item_kind == "int" else pa.string()
     counts = texts.mapInArrow(held, "seed long, docs long").groupBy("seed").agg(F.sum("docs").alias("docs"))
-    items.keep_rare({r.seed: r.docs for r in counts.collect()})  # at most one row per seed of the block
+    items.mark_rare({r.seed: r.docs for r in counts.collect()})  # at most one row per seed of the block
     return texts.mapInArrow(scored, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {item_kind}, "
                                     "score double, last_word long")
 

@@ -41,3 +41,34 @@ def test_copies_and_edited_copies_are_found(spark, monkeypatch):
     assert 0.5 <= got[1, 1].score < 0.8
     assert d.contaminated(docs.limit(0), tests).collect() == []
     assert d.contaminated(docs, tests.limit(0)).collect() == []
+
+
+def test_an_edited_copy_in_many_documents_is_found_in_all(spark):
+    rng = random.Random(3)
+    word = lambda: f"w{rng.randrange(3000)}"
+    items = [[f"{name}{i}" for i in range(20)] for name in "abc"]
+    edited = [[w if i % 4 != 3 or i == 19 else "other" for i, w in enumerate(item)] for item in items]
+    rows = [(i, [word() for _ in range(i)] + edited[i % 2] + [word() for _ in range(30)]) for i in range(100)]
+    # Item 1 is also copied once verbatim; a common phrase of item 2 stands alone in many documents.
+    rows += [(100, items[1])] + [(200 + i, [word() for _ in range(40)] + items[2][:3]) for i in range(50)] + [(300, items[2])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in d.contaminated(docs, tests).collect()}
+    assert got == {(i, i % 2): 0.6 for i in range(100)} | {(100, 1): 1.0, (300, 2): 1.0}
+
+
+def test_the_way_of_frequent_seeds_loses_no_copy():
+    rng = np.random.default_rng(4)
+    items = d.Items([(i, " ".join(f"w{w}" for w in rng.integers(0, 12, rng.integers(3, 40))).encode()) for i in range(60)])
+    pairs = 0
+    for _ in range(60):
+        words = items.number(" ".join(f"w{w}" for w in rng.integers(0, 20, 300)).encode())
+        scores = []
+        for rare in (True, False):
+            items.rare[:] = rare
+            found = {}
+            d._score(items, [(0, item, start, words[start:end]) for item, start, end in d._passages(items, words, 0.5)], found, 0.5)
+            scores.append({pair: score for pair, (score, _) in found.items()})
+        assert scores[0] == scores[1]
+        pairs += len(scores[0])
+    assert pairs > 20
