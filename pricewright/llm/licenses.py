@@ -1,9 +1,10 @@
 """Find licence wording in documents by matching marked-up templates.
 
-A template is licence text with two kinds of markup: ``[[...]]`` encloses wording that may be absent
-and ``<<n>>`` stands for up to n words of any kind, such as a holder's name. All other wording is
-mandatory. Each template becomes an automaton over words that accepts a text only if every
-mandatory word stands in its place. Letter case, punctuation and line breaks don't count.
+A template is licence text with three kinds of markup: ``[[...]]`` encloses wording that may be
+absent, ``{{...||...}}`` encloses wordings of which one must be there, and ``<<n>>`` stands for up to
+n words of any kind, such as a holder's name. All other wording is mandatory. Each template becomes
+an automaton over words that accepts a text only if every mandatory word stands in its place. Letter
+case, punctuation and line breaks don't count.
 """
 
 from __future__ import annotations
@@ -21,7 +22,26 @@ from pricewright.llm.common import documents, slices, text_bytes, words_of
 # A licence that is only named: the phrase and its label.
 NAMES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Public licence notices and texts, with the label each one earns.
+BSD_SOURCE = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: [[1]][[a]] Redistributions of source code must retain the above
+    copyright notice, this list of conditions and the following disclaimer. """
+BSD_BINARY = """[[2]][[b]] Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution. """
+BSD_ADVERTISING = """[[3]][[c]] All advertising materials mentioning features or use of this software must display the
+    following {{acknowledgement||acknowledgment}}: This product includes software developed by <<20>>. """
+BSD_NAMES = """[[3]][[4]][[c]][[d]] {{Neither the {{name||names}} <<16>> nor the names of <<4>> contributors may||The name
+    of <<15>> may not}} be used to endorse or promote products derived from this software without specific prior written
+    permission. """
+BSD_DISCLAIMER = """This software is provided by <<15>> {{"as is"||“as is”}} and any express or implied warranties, including, but not
+    limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed. In no
+    event shall <<15>> be liable for any direct, indirect, incidental, special, exemplary, or consequential damages
+    (including, but not limited to, procurement of substitute goods or services; loss of use, data, or profits; or
+    business interruption) however caused and on any theory of liability, whether in contract, strict liability, or
+    tort (including negligence or otherwise) arising in any way out of the use of this software, even if advised of the
+    possibility of such damage"""
+
+# Public licence notices and whole texts, with the label each one earns.
 TEMPLATES = [
     ("gpl-notice", """[[This <<3>> is]] licensed under the [[terms of the]] GNU General Public License[[,]] version
         [[2]][[3]] [[or (at your option) any later version]]"""),
@@ -32,21 +52,34 @@ TEMPLATES = [
     ("cc-by-notice", "Licensed under [[a]] [[the]] [[Creative Commons]] CC BY[[-NC]][[-SA]][[-ND]] [[4.0]][[3.0]]"),
     ("mit-notice", "Released under the [[terms of the]] MIT License"),
     ("mit-text", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the <<2>>), to deal in the Software without restriction"""),
+        associated documentation files (the <<2>>), to deal in the Software without restriction, including without
+        limitation the rights to use, copy, modify, merge, publish, distribute, {{sublicense||sub-license}}, and/or sell
+        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice [[(including the next paragraph)]] shall be included in
+        all copies or substantial portions of the Software. The Software is provided {{"as is"||“as is”}}, without warranty of any
+        kind, express or implied, including but not limited to the warranties of merchantability, fitness for a
+        particular purpose and {{noninfringement||non-infringement}}. In no event shall <<15>> be liable for any claim,
+        damages or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in
+        connection with the Software or the use or other dealings in the Software"""),
     ("isc-text", """Permission to use, copy, modify, and[[/or]] distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission notice appear in
-        all copies"""),
-    ("bsd-text", """Redistribution and use in source and binary forms, with or without modification, are permitted
-        provided that the following conditions are met: [[1]] Redistributions of source code must retain the above
-        copyright notice, this list of conditions and the following disclaimer"""),
+        all copies. The software is provided {{"as is"||“as is”}} and <<15>> {{disclaims||disclaim}} all warranties with regard to
+        this software including all implied warranties of merchantability and fitness. In no event shall <<15>> be
+        liable for any special, direct, indirect, or consequential damages or any damages whatsoever resulting from
+        loss of use, data or profits, whether in an action of contract, negligence or other tortious action, arising
+        out of or in connection with the use or performance of this software"""),
+    ("bsd-1-clause-text", BSD_SOURCE + BSD_DISCLAIMER),
+    ("bsd-2-clause-text", BSD_SOURCE + BSD_BINARY + BSD_DISCLAIMER),
+    ("bsd-3-clause-text", BSD_SOURCE + BSD_BINARY + BSD_NAMES + BSD_DISCLAIMER),
+    ("bsd-4-clause-text", BSD_SOURCE + BSD_BINARY + BSD_ADVERTISING + BSD_NAMES + BSD_DISCLAIMER),
 ]
 
 @dataclass(frozen=True)
 class Automaton:
     """Word automaton of one template.
 
-    State i reads ``reads[i]`` (None: any word) and goes on to i + 1; ``skips[i]`` are the states
-    that can be entered from i without reading. The last state accepts.
+    State i reads ``reads[i]`` (None: any word, empty: none) and goes on to i + 1; ``skips[i]`` are the
+    states that can be entered from i without reading. The last state accepts.
     """
 
     label: str
@@ -58,11 +91,21 @@ class Automaton:
         reads: list[bytes | None] = []
         jumps: dict[int, list[int]] = {}
         opened: list[int] = []
-        for part in re.split(r"(\[\[|\]\]|<<\d+>>)", template):
+        choices: list[list[int]] = []  # of each open choice: its start and the end of each wording but the last
+        for part in re.split(r"(\[\[|\]\]|\{\{|\|\||\}\}|<<\d+>>)", template):
             if part == "[[":
                 opened.append(len(reads))
             elif part == "]]":
                 jumps.setdefault(opened.pop(), []).append(len(reads))
+            elif part == "{{":
+                choices.append([len(reads)])
+            elif part == "||":
+                choices[-1].append(len(reads))
+                reads.append(b"")
+                jumps.setdefault(choices[-1][0], []).append(len(reads))
+            elif part == "}}":
+                for end in choices.pop()[1:]:
+                    jumps.setdefault(end, []).append(len(reads))
             elif gap := re.fullmatch(r"<<(\d+)>>", part):
                 end = len(reads) + int(gap[1])
                 for state in range(len(reads), end):
