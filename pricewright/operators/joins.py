@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
-# Columns whose values spread the rows without a key over the join's tasks.
-SPREAD_BY = ("available_qty", "net_whs_value", "pb_row1", "pb_im")
 SPREAD = 1000
 
 
@@ -18,9 +17,9 @@ def join_by_key(df: DataFrame, lookup: DataFrame, key: str = "sku", how: str = "
     """Join ``lookup`` on ``key``; rows of ``df`` without a key match nothing and are spread evenly.
 
     In a shuffle join they would all meet in one task. A second join column, zero wherever there is a
-    key, deals them out instead.
+    key, deals them out by the values of their other columns instead; only rows without a key are hashed.
     """
-    values = [F.col(c) for c in SPREAD_BY if c in df.columns]
+    values = [F.col(f"`{f.name}`") for f in df.schema if f.name != key and not isinstance(f.dataType, MapType)]
     spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*values), F.lit(SPREAD))).otherwise(F.lit(0)) if values else F.lit(0)
     # Zero for every key, computed: Spark would drop a constant from the join's keys.
     zero = F.least(F.length(F.col(key).cast("string")), F.lit(0)).cast("long")
