@@ -1,8 +1,8 @@
 """Run one week: ``python -m pricewright --tables DIR --out DIR [--calc-date YYYY-MM-DD]``.
 
 Reads the input tables (``<name>.parquet`` under ``--tables``), prices the catalogue and writes
-the dated archive partition and the detail, summary and upload reports under ``--out``. Under
-``spark-submit`` the session comes from the submit configuration.
+the dated archive and the detail, summary and upload reports under ``--out``, then prints the rows written of
+each table. Under ``spark-submit`` the session comes from the submit configuration.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pricewright.plans.weekly_run import run_pricing
 from pricewright.sources import load_inputs
 
 
-def main(argv: list[str] | None = None) -> dict[str, str]:
+def main(argv: list[str] | None = None) -> dict[str, int]:
     parser = argparse.ArgumentParser(prog="pricewright", description=__doc__.splitlines()[0])
     parser.add_argument("--tables", required=True, help="folder holding <name>.parquet input tables")
     parser.add_argument("--out", required=True, help="folder for the archive and reports")

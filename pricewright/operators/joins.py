@@ -16,15 +16,16 @@ SPREAD = 1000
 def join_by_key(df: DataFrame, lookup: DataFrame, key: str = "sku", how: str = "left") -> DataFrame:
     """Join ``lookup`` on ``key``; rows of ``df`` without a key match nothing and are spread evenly.
 
-    In a shuffle join they would all meet in one task. A second join column, zero wherever there is a
-    key, deals them out by the values of their other columns instead; only rows without a key are hashed.
+    In a shuffle join they would all meet in one task. They are joined on a made-up key instead, dealt out
+    by the values of their other columns; only rows without a key are hashed. ``lookup`` is joined on its
+    plain column, so a lookup that is stored in buckets of ``key`` needs no shuffle.
     """
     values = [F.col(f"`{f.name}`") for f in df.schema if f.name != key and not isinstance(f.dataType, MapType)]
-    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*values), F.lit(SPREAD))).otherwise(F.lit(0)) if values else F.lit(0)
-    # Zero for every key, computed: Spark would drop a constant from the join's keys.
-    zero = F.least(F.length(F.col(key).cast("string")), F.lit(0)).cast("long")
-    return (df.withColumn("_spread", spread.cast("long"))
-            .join(lookup.withColumn("_spread", zero), [key, "_spread"], how).drop("_spread"))
+    dealt = F.pmod(F.xxhash64(*values), F.lit(SPREAD)).cast("string") if values else F.lit("")
+    given = df.withColumn("_key", F.coalesce(F.col(key).cast("string"), F.concat(F.lit("\0"), dealt)))
+    matches = lookup.withColumn("_match", F.col(key).cast("string")).drop(key)
+    return (given.join(matches, (F.col("_key") == F.col("_match")) & F.col(key).isNotNull(), how)
+            .drop("_key", "_match"))
 
 
 def distinct_keys(df: DataFrame, key: str = "sku") -> DataFrame:

@@ -23,6 +23,8 @@ from pricewright.functions import (
     select_by_rules,
     weeks_between,
 )
+from pricewright.operators.joins import join_by_key
+
 
 def _seg(name: str) -> Column:
     return F.col("segment") == F.lit(name)
@@ -348,14 +350,13 @@ def ratchet_to_archive(df: DataFrame, archive: DataFrame, previous_date: str | C
     else:
         day = previous_date if isinstance(previous_date, Column) else F.lit(previous_date).cast("date")
         prev = prev.where(F.col("calc_date") == day)
-    prev = prev.select(F.col("sku").alias("_arc_sku"), F.col("pb_im_arc").alias("_arc_price"))
-    joined = df.join(prev, F.col("sku") == F.col("_arc_sku"), "left")
+    joined = join_by_key(df, prev.select("sku", F.col("pb_im_arc").alias("_arc_price")))
     used = F.coalesce(F.col("_arc_price"), F.lit(missing_price))
     return (joined.withColumn("pb_im_arc_used", used)
                   .withColumn("pb_im_before", F.col("pb_im"))
                   .withColumn("pb_im", keep_if(F.col("pb_im") > F.col("pb_im_arc_used"),
                                                "pb_im_arc_used", "pb_im"))
-                  .drop("_arc_sku", "_arc_price"))
+                  .drop("_arc_price"))
 
 
 def previous_run_date(archive: DataFrame, calc_date: str) -> Column:

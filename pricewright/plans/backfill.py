@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 
 from pricewright.config import RunConfig
 from pricewright.plans.weekly_run import run_pricing
-from pricewright.session import fresh_dir
-from pricewright.sources.sinks import write_archive
+from pricewright.session import fresh_dir, output_dir
+from pricewright.sources.sinks import read_dated, write_archive
+from pricewright.sources.snapshots import inputs_as_of
 from pricewright.sources.tables import PricingInputs, load_inputs
 
 
 def weekly_backfill(inputs: PricingInputs, dates: list[str], archive_root: str,
-                    cfg: RunConfig = RunConfig()) -> DataFrame:
+                    cfg: RunConfig = RunConfig(), snapshots: str | None = None) -> DataFrame:
     """Run the weekly pricing for each date in ``dates`` in order and return the archive rows.
 
     The first run ratchets against the latest run of ``inputs.price_archive`` before its date;
-    each later run against the partition the previous run wrote under ``archive_root``.
+    each later run against the rows the previous run wrote under ``archive_root``. With ``snapshots``, the
+    folder of ``save_snapshots``, each run uses the lists as they were on its date.
     """
     spark = inputs.products.sparkSession
     previous_archive = inputs.price_archive
@@ -34,15 +36,14 @@ def weekly_backfill(inputs: PricingInputs, dates: list[str], archive_root: str,
         run_cfg = replace(cfg.with_calc_date(calc_date), ratchet_carryovers=True)
         prior = previous_archive.where(F.col("calc_date") < F.lit(calc_date).cast("date"))
         previous_date = prior.agg(F.max("calc_date")).scalar()
-        run = run_pricing(inputs.replace(price_archive=one_row_per_sku(prior)), run_cfg, previous_date)
+        then = inputs if snapshots is None else inputs_as_of(inputs, snapshots, calc_date)
+        run = run_pricing(then.replace(price_archive=one_row_per_sku(prior)), run_cfg, previous_date)
         write_archive(run.archive, archive_root, calc_date)
-        previous_archive = spark.read.parquet(archive_root)
+        previous_archive = read_dated(spark, archive_root)
     if not ordered:
         return spark.createDataFrame([], "sku string, pb_im_arc double, pb_ce_arc double, "
                                          "pb_xsln1_arc double, calc_date date")
-    days = [F.lit(d).cast("date") for d in ordered]
-    return (spark.read.parquet(archive_root).where(F.col("calc_date").isin(*days))
-            .select("sku", "pb_im_arc", "pb_ce_arc", "pb_xsln1_arc", "calc_date"))
+    return read_dated(spark, archive_root, ordered).select("sku", "pb_im_arc", "pb_ce_arc", "pb_xsln1_arc", "calc_date")
 
 
 def one_row_per_sku(archive: DataFrame) -> DataFrame:
@@ -59,7 +60,11 @@ def archive_run_dates(archive: DataFrame) -> list[str]:
 
 
 def weekly_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rerun the weekly pricing for every run date of the given archive, oldest first."""
+    """Rerun the weekly pricing for every run date of the given archive, oldest first.
+
+    Lists that published runs saved on or before a date are used as they were then.
+    """
     inputs = load_inputs(spark, tables_dir)
     dates = archive_run_dates(inputs.price_archive)
-    return weekly_backfill(inputs, dates, f"{fresh_dir(spark, 'backfill')}/archive")
+    return weekly_backfill(inputs, dates, f"{fresh_dir(spark, 'backfill')}/archive",
+                           snapshots=f"{output_dir(spark, 'published', tables_dir)}/inputs")

@@ -7,14 +7,12 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.config import RestrictedOverride, RunConfig
 from pricewright.functions import parse_date_prefix
-from pricewright.operators import quality, reports
+from pricewright.operators import history, quality, reports, reviews
 from pricewright.operators.catalog import (
     carryover_intake as intake_carryovers,
     catalogue_intake as intake_products,
@@ -37,10 +35,16 @@ from pricewright.operators.joins import distinct_keys
 from pricewright.operators.lookups import tag_protected
 from pricewright.operators.metrics import ideal_margin, stock_coverage as cover
 from pricewright.operators.metrics import stock_metrics as metrics
-from pricewright.operators.policies import previous_run_date, ratchet_to_archive, seasonal_start_date
+from pricewright.operators.policies import (
+    previous_run_date,
+    ratchet_to_archive,
+    revise_seasonal_margins,
+    seasonal_start_date,
+)
 from pricewright.operators.price_books import (
     approx_amount_quantiles as amount_quantiles,
     approx_distinct_skus_per_book as distinct_skus_per_book,
+    attach_price_books,
     dedupe_price_book,
     price_book_coverage as book_coverage,
     widen_price_books,
@@ -50,8 +54,9 @@ from pricewright.operators.promos import promo_flags as flag_promos
 from pricewright.operators.promos import promos_as_used
 from pricewright.operators.resellers import reseller_prices, variable_cost_lookup as cost_lookup
 from pricewright.plans.weekly_run import SEGMENT_NAMES, PricingRun, run_pricing
-from pricewright.session import job_dir
-from pricewright.sources.sinks import write_archive, write_dated
+from pricewright.session import output_dir
+from pricewright.sources.publishing import Publication
+from pricewright.sources.sinks import read_dated, write_archive, write_dated
 from pricewright.sources.tables import PricingInputs, load_inputs
 
 DEFAULT = RunConfig()
@@ -65,12 +70,6 @@ def _run(spark: SparkSession, tables_dir: str, cfg: RunConfig = DEFAULT) -> Pric
     return run_pricing(_inputs(spark, tables_dir), cfg)
 
 
-def _output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Per-input-folder output location of a publishing job under the work folder."""
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return job_dir(spark, job, tag)
-
-
 def _both_catalogues(inputs: PricingInputs) -> DataFrame:
     """Every row of both catalogue exports, with ``source``."""
     return union_segments(inputs.products.withColumn("source", F.lit("products")),
@@ -102,11 +101,9 @@ def carryover_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalogue_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-quality counts of both exports; rows with no SKU or a bad date go to quarantine."""
     inputs = _inputs(spark, tables_dir)
-    out = _output_dir(spark, "quarantine", tables_dir)
+    out = output_dir(spark, "quarantine", tables_dir)
     parts = [("products", inputs.products), ("carryovers", inputs.carryovers)]
-    for name, df in parts:
-        (quality.quarantine_rows(df, name, DEFAULT.calc_date)
-         .write.mode("overwrite").parquet(f"{out}/{name}"))
+    Publication(spark, out).publish({name: quality.quarantine_rows(df, name, DEFAULT.calc_date) for name, df in parts})
     return union_segments(*[quality.validation_counts(df, name, DEFAULT.calc_date, DEFAULT.min_age_days)
                             for name, df in parts])
 
@@ -179,18 +176,18 @@ def first_promo_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
 def promo_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The promotion list as the run reads it, saved as the calculation date's snapshot."""
     df = promos_as_used(_inputs(spark, tables_dir).promos)
-    root = _output_dir(spark, "promo_snapshot", tables_dir)
+    root = output_dir(spark, "promo_snapshot", tables_dir)
     write_dated(df, root, DEFAULT.calc_date)
-    return _read_partition(spark, root, DEFAULT.calc_date).select(
+    return read_dated(spark, root, [DEFAULT.calc_date]).select(
         "sku", "max_disc_b2b", "max_disc_private", "chameleon_flag", "row_seq")
 
 
 def promo_exclusion_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The promotion exclusion list as the run reads it, saved as the date's snapshot."""
     df = _inputs(spark, tables_dir).promo_exclusions.where(F.col("sku").isNotNull())
-    root = _output_dir(spark, "promo_exclusion_snapshot", tables_dir)
+    root = output_dir(spark, "promo_exclusion_snapshot", tables_dir)
     write_dated(df.select("sku", "added_on"), root, DEFAULT.calc_date)
-    return _read_partition(spark, root, DEFAULT.calc_date).select("sku", "added_on")
+    return read_dated(spark, root, [DEFAULT.calc_date]).select("sku", "added_on")
 
 
 def promo_prices_before_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,10 +277,10 @@ def calculation_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_archive_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The week's final prices saved as the archive partition of the calculation date."""
     run = _run(spark, tables_dir)
-    root = _output_dir(spark, "price_archive", tables_dir)
+    root = output_dir(spark, "price_archive", tables_dir)
     write_archive(run.archive, root, DEFAULT.calc_date)
-    return (spark.read.parquet(root).where(F.col("calc_date") == F.lit(DEFAULT.calc_date).cast("date"))
-            .select("sku", "pb_im_arc", "pb_ce_arc", "pb_xsln1_arc", "calc_date"))
+    return read_dated(spark, root, [DEFAULT.calc_date]).select(
+        "sku", "pb_im_arc", "pb_ce_arc", "pb_xsln1_arc", "calc_date")
 
 
 def exclusion_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,9 +325,9 @@ def price_book_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_book_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide row per SKU with each book's highest amount, saved as the dated snapshot."""
     wide = widen_price_books(_inputs(spark, tables_dir).price_books)
-    root = _output_dir(spark, "price_book_snapshot", tables_dir)
+    root = output_dir(spark, "price_book_snapshot", tables_dir)
     write_dated(wide, root, DEFAULT.calc_date)
-    return _read_partition(spark, root, DEFAULT.calc_date).select(*wide.columns)
+    return read_dated(spark, root, [DEFAULT.calc_date]).select(*wide.columns)
 
 
 def price_book_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,7 +347,7 @@ def reseller_prices_from_margin(spark: SparkSession, tables_dir: str, target_cm:
     inputs = _inputs(spark, tables_dir)
     rows = _both_catalogues(inputs).select(
         "sku", "eur_cost_price", F.lit(target_cm).alias("target_cm"), F.lit(step).alias("max_reduction"))
-    rows = rows.join(widen_price_books(inputs.price_books), "sku", "left")
+    rows = attach_price_books(rows, widen_price_books(inputs.price_books))
     priced = reseller_prices(rows, inputs.variable_costs, DEFAULT)
     names = [m.reseller_column for m in DEFAULT.markets]
     mirror = next(m.reseller_column for m in DEFAULT.markets if m.name == "hk")
@@ -384,5 +381,38 @@ def archive_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.archive_price_changes(_inputs(spark, tables_dir).price_archive)
 
 
-def _read_partition(spark: SparkSession, root: str, calc_date: str) -> DataFrame:
-    return spark.read.parquet(root).where(F.col("calc_date") == F.lit(calc_date).cast("date"))
+# Price history and reviews -------------------------------------------------------------------
+
+def lowest_prior_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each SKU priced this week with its lowest IM price of the past 30 days, to show beside a markdown."""
+    run = _run(spark, tables_dir)
+    return history.lowest_prior_price(run.consolidated, run.inputs.price_archive, DEFAULT.calc_date)
+
+
+def price_history_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which a SKU's archived channel prices stayed the same."""
+    return history.price_history_periods(_inputs(spark, tables_dir).price_archive)
+
+
+def markdown_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each archived IM price beside the list price of its day."""
+    inputs = _inputs(spark, tables_dir)
+    return history.markdown_history(inputs.price_archive, inputs.price_books)
+
+
+def price_book_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """This week's reseller prices as price-book rows ready to load, with those that change marked."""
+    run = _run(spark, tables_dir)
+    new = reviews.reseller_price_books(run.reseller_summary, DEFAULT.markets)
+    return reviews.price_book_update(new, run.inputs.price_books)
+
+
+def sell_through_vs_goal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subcategories of the new and current season that sell slower than their goal, with their stock value."""
+    rows = metrics(intake_products(_inputs(spark, tables_dir).products, DEFAULT), DEFAULT)
+    return reviews.sell_through_vs_goal(revise_seasonal_margins(rows, DEFAULT), DEFAULT)
+
+
+def reseller_market_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far this week's reseller prices of a SKU lie apart between markets."""
+    return reviews.reseller_market_gaps(_run(spark, tables_dir).reseller_summary, DEFAULT.markets)

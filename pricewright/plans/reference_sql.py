@@ -689,6 +689,75 @@ SELECT * REPLACE (CASE WHEN im_exc = 'n' THEN new_pb_IM ELSE 0.0 END AS new_pb_I
 FROM f
 """
 
+LOWEST_PRIOR_PRICE_SQL = f"""
+WITH n AS (SELECT sku, min(new_pb_IM) FILTER (new_pb_IM > 0) AS new_pb_IM FROM ({CONSOLIDATED}) WHERE sku IS NOT NULL GROUP BY sku),
+a AS (SELECT sku, calc_date, pb_im_arc FROM price_archive
+      WHERE pb_im_arc > 0 AND calc_date BETWEEN DATE '2026-01-04' AND DATE '2026-02-02'),
+l AS (SELECT sku, min(pb_im_arc) AS prior_low FROM a GROUP BY sku)
+SELECT n.sku, n.new_pb_IM, l.prior_low,
+       (SELECT max(calc_date) FROM a WHERE a.sku = l.sku AND a.pb_im_arc = l.prior_low) AS prior_low_date,
+       n.new_pb_IM < l.prior_low AS is_reduction
+FROM n LEFT JOIN l ON l.sku = n.sku
+"""
+
+PRICE_HISTORY_PERIODS_SQL = """
+WITH d AS (SELECT calc_date, row_number() OVER (ORDER BY calc_date) AS run FROM (SELECT DISTINCT calc_date FROM price_archive)),
+p AS (SELECT sku, run, calc_date, max(pb_im_arc) AS im, max(pb_ce_arc) AS ce, max(pb_xsln1_arc) AS xs
+      FROM price_archive JOIN d USING (calc_date) WHERE sku IS NOT NULL GROUP BY ALL),
+i AS (SELECT *, run - row_number() OVER (PARTITION BY sku, im, ce, xs ORDER BY run) AS island FROM p)
+SELECT sku, min(calc_date) AS valid_from, (SELECT calc_date FROM d WHERE d.run = max(i.run) + 1) AS valid_to,
+       count(*)::BIGINT AS runs, im AS pb_im_arc, ce AS pb_ce_arc, xs AS pb_xsln1_arc
+FROM i GROUP BY sku, im, ce, xs, island
+"""
+
+MARKDOWN_HISTORY_SQL = f"""
+WITH m AS (SELECT sku, calc_date, pb_im_arc, (
+             SELECT max(amount) FROM price_books b
+             WHERE b.book = '09ROW1' AND b.sku = a.sku AND b.updated_at::DATE <= a.calc_date) AS list_price
+           FROM price_archive a WHERE sku IS NOT NULL AND pb_im_arc > 0)
+SELECT *, 1 - {_sdiv('pb_im_arc', '(list_price / 1.22::DOUBLE)')} AS markdown FROM m
+"""
+
+_NEW_AMOUNTS = " UNION ALL ".join(f"SELECT '{book}' AS book, sku, {column}_new AS amount FROM s"
+                                  for book, column in PRICE_BOOK_COLUMNS if column.endswith("_ab"))
+PRICE_BOOK_UPDATE_SQL = f"""
+WITH s AS MATERIALIZED ({RESELLER_SUMMARY_SQL}),
+n AS (SELECT book, sku, max(amount) AS amount FROM ({_NEW_AMOUNTS})
+      WHERE sku IS NOT NULL AND amount IS NOT NULL GROUP BY book, sku)
+SELECT n.book, n.sku, n.amount, o.amount AS previous_amount, n.amount IS DISTINCT FROM o.amount AS changed
+FROM n LEFT JOIN ({PRICE_BOOK_DEDUPE_SQL}) o ON o.book = n.book AND o.sku = n.sku
+"""
+
+# Rows repeated by the protected-group lookup count once here.
+_UNTAGGED_POLICY = SEASONAL_POLICY.replace(
+    "protected_subcategories s", "(SELECT NULL::VARCHAR AS brand_subcat, NULL::BOOLEAN AS protected WHERE false) s")
+SELL_THROUGH_VS_GOAL_SQL = f"""
+WITH r AS (SELECT season, lower(subcat) AS subcat, stock_on_hand, coalesce(net_whs_value, 0) AS moved,
+                  coalesce(actual_st < target AND adjusted_date <= {CALC}, false) AS behind
+           FROM ({_UNTAGGED_POLICY}) WHERE segment IN ('new', 'current')),
+s AS (SELECT season, subcat, count(*)::BIGINT AS rows, count_if(behind)::BIGINT AS rows_behind,
+             coalesce(sum(stock_on_hand), 0)::DOUBLE AS stock_value,
+             coalesce(sum(stock_on_hand) FILTER (behind), 0)::DOUBLE AS stock_behind,
+             coalesce(sum(moved) FILTER (stock_on_hand IS NOT NULL), 0)::DOUBLE AS n
+      FROM r GROUP BY season, subcat)
+SELECT season, subcat, rows, rows_behind, stock_value, stock_behind, {_sdiv('-n', '(stock_value - n)')} AS sell_through FROM s
+"""
+
+_EUR = [(m.name, f"CASE WHEN {m.reseller_column}_new > 0 THEN {_round2(f'{m.reseller_column}_new / {m.fx}::DOUBLE')} END") for m in MARKETS]
+
+
+def _market_of(price: str) -> str:
+    return "CASE " + " ".join(f"WHEN e_{name} = {price} THEN '{name}'" for name, _ in _EUR) + " END"
+
+
+_EUR_COLUMNS = ", ".join(f"e_{name}" for name, _ in _EUR)
+RESELLER_MARKET_GAPS_SQL = f"""
+WITH e AS (SELECT sku, {", ".join(f"{eur} AS e_{name}" for name, eur in _EUR)} FROM ({RESELLER_SUMMARY_SQL})),
+g AS (SELECT *, least({_EUR_COLUMNS}) AS low_eur, greatest({_EUR_COLUMNS}) AS high_eur FROM e)
+SELECT sku, {_market_of('low_eur')} AS low_market, low_eur, {_market_of('high_eur')} AS high_market, high_eur,
+       {_sdiv('high_eur', 'low_eur')} - 1 AS gap FROM g
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "catalogue_intake": CATALOGUE_INTAKE_SQL,
     "carryover_intake": CARRYOVER_INTAKE_SQL,
@@ -733,4 +802,10 @@ REFERENCE_SQL: dict[str, str] = {
     "old_season_summary": OLD_SEASON_SUMMARY_SQL,
     "carryover_summary": CARRYOVER_SUMMARY_SQL,
     "consolidated_prices": CONSOLIDATED_PRICES_SQL,
+    "lowest_prior_price": LOWEST_PRIOR_PRICE_SQL,
+    "price_history_periods": PRICE_HISTORY_PERIODS_SQL,
+    "markdown_history": MARKDOWN_HISTORY_SQL,
+    "price_book_update": PRICE_BOOK_UPDATE_SQL,
+    "sell_through_vs_goal": SELL_THROUGH_VS_GOAL_SQL,
+    "reseller_market_gaps": RESELLER_MARKET_GAPS_SQL,
 }

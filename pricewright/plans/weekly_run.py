@@ -107,19 +107,17 @@ class PricingRun:
         return archive_prices(self.consolidated)
 
     def materialize(self, root: str) -> "PricingRun":
-        """Write the policy outputs once under ``root`` and return a run that reads them back.
+        """Write what several outputs share once under the new folder ``root`` and return a run that reads it back.
 
-        Every output derives from the seasonal and carry-over policy outputs; publishing many
-        outputs from the written tables scans the exports once instead of once per output, and
-        cuts the lineage so a lost executor never recomputes the policies from the sources.
+        Publishing many outputs from the written tables scans the exports and joins the promotions once
+        instead of once per output, and cuts the lineage so a lost executor never recomputes the policies
+        from the sources.
         """
         spark = self.inputs.products.sparkSession
         out = PricingRun(self.inputs, self.cfg, self.previous_archive_date)
-        for name in ("seasonal_detail", "carryover_detail"):
-            getattr(self, name).write.mode("overwrite").parquet(f"{root}/{name}")
-            out.__dict__[name] = spark.read.parquet(f"{root}/{name}")
-        for name in ("reseller_detail", "consolidated"):  # read by several reports each
-            getattr(out, name).write.mode("overwrite").parquet(f"{root}/{name}")
+        for name in ("seasonal_detail", "carryover_detail", "seasonal_priced", "carryover_priced",
+                     "reseller_detail", "consolidated"):
+            getattr(out, name).write.parquet(f"{root}/{name}")
             out.__dict__[name] = spark.read.parquet(f"{root}/{name}")
         return out
 

@@ -7,6 +7,7 @@ its own, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -37,3 +38,8 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the work folder, for one run of a job."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder where a publishing job keeps the tables it makes from one input folder."""
+    return job_dir(spark, job, hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12])

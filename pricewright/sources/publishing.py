@@ -21,15 +21,10 @@ from pyspark.sql.types import StructType
 CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def options(fmt: str) -> dict:
-    """Reader and writer options of a format."""
-    return CSV if fmt == "csv" else {}
-
-
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Write ``df`` to the new folder ``path`` and return its rows, counted while they are written."""
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format(fmt).options(**options(fmt)).save(path)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format(fmt).options(**(CSV if fmt == "csv" else {})).save(path)
     return seen.get.get("rows", 0)
 
 
@@ -85,7 +80,7 @@ class Publication:
         found = {p: v for p, v in self.versions().items() if parts is None or p in parts}
         if not found:
             raise FileNotFoundError(f"nothing is published under {self.root}" + (f" for {parts}" if parts else ""))
-        reader = self.spark.read.format(self.fmt).options(**options(self.fmt))
+        reader = self.spark.read.format(self.fmt).options(**(CSV | {"multiLine": True} if self.fmt == "csv" else {}))
         reader = reader.option("basePath", f"{self.root}/{name}".rstrip("/"))
         if schema is not None:
             reader = reader.schema(schema)

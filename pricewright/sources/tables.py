@@ -7,12 +7,14 @@ unused columns and pushes filters into the Parquet scan. Nothing is collected.
 from __future__ import annotations
 
 import os
-from pyspark.sql import DataFrame, SparkSession
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pricewright import schemas
 from pricewright.config import PRICE_BOOKS
+from pricewright.sources.publishing import CSV
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -20,13 +22,28 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(root, f"{name}.{fmt}")
 
 
-def _cast_by_name(df: DataFrame, schema: StructType) -> DataFrame:
-    present = {c.lower(): c for c in df.columns}
+def _parsed(value: Column, field: StructField) -> Column:
+    """Text as the field's type; text that is none of that type fails the job, whatever the session's settings."""
+    if isinstance(field.dataType, StringType):
+        return value
+    parsed, kind = value.try_cast(field.dataType), field.dataType.simpleString()
+    message = F.concat(F.lit(f"{field.name} holds no {kind}: "), value)
+    return F.when(value.isNotNull() & parsed.isNull(), F.raise_error(message).cast(field.dataType)).otherwise(parsed)
+
+
+def cast_by_name(df: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, found by name in any order and case; a column that is absent is NULL."""
+    present = {f.name.lower(): f for f in df.schema}
     cols = []
     for field in schema.fields:
         source = present.get(field.name.lower())
-        value = F.col(f"`{source}`") if source is not None else F.lit(None)
-        cols.append(value.cast(field.dataType).alias(field.name))
+        if source is None:
+            value = F.lit(None).cast(field.dataType)
+        elif isinstance(source.dataType, StringType):
+            value = _parsed(F.col(f"`{source.name}`"), field)
+        else:
+            value = F.col(f"`{source.name}`").cast(field.dataType)
+        cols.append(value.alias(field.name))
     return df.select(*cols)
 
 
@@ -40,16 +57,19 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
         return read_csv(spark, path, schema)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    return _cast_by_name(spark.read.format(fmt).load(path), schema)
+    return cast_by_name(spark.read.format(fmt).load(path), schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a header CSV as text and cast columns by header name, not by position.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
+    """Read a header CSV without losing or shifting a value.
 
-    Quoted text may hold commas, line breaks and doubled quotes.
+    Columns are found by header name; with ``schema`` they are typed, and a number or date that is none fails
+    the job. Quoted text may hold commas, doubled quotes and line breaks, spaces at its ends stay, and an
+    empty field is NULL. Files whose headers differ fail instead of shifting columns. With ``multi_line=False``
+    large files are split over tasks, which needs text without line breaks.
     """
-    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
-    return raw if schema is None else _cast_by_name(raw, schema)
+    raw = spark.read.options(**CSV, inferSchema=False, enforceSchema=False, multiLine=multi_line).csv(path)
+    return raw if schema is None else cast_by_name(raw, schema)
 
 
 def read_price_books(spark: SparkSession, root: str, books: tuple[str, ...] = PRICE_BOOKS,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pricewright.config import RunConfig
 from pricewright.plans import backfill, queries
-from pricewright.sources import load_inputs
+from pricewright.sources import load_inputs, read_dated
 from tests.compare import duckdb_over
 
 
@@ -76,7 +76,7 @@ def test_backfill_chains_each_run_to_the_previous_archive(spark, data_root, scra
     from pricewright.plans.backfill import one_row_per_sku
     from pricewright.plans.weekly_run import run_pricing
 
-    first = spark.read.parquet(f"{scratch}/archive").where(F.col("calc_date") == F.lit("2026-01-20").cast("date"))
+    first = read_dated(spark, f"{scratch}/archive").where(F.col("calc_date") == F.lit("2026-01-20").cast("date"))
     cfg = replace(RunConfig().with_calc_date("2026-01-27"), ratchet_carryovers=True)
     detail = run_pricing(inputs.replace(price_archive=first), cfg, "2026-01-20").carryover_detail
     arc = first.select(F.col("sku").alias("a_sku"), F.col("pb_im_arc").alias("arc"))
@@ -88,3 +88,20 @@ def test_backfill_chains_each_run_to_the_previous_archive(spark, data_root, scra
     assert detail.where(F.col("pb_im") > used).count() == 0
     second = out.where(F.col("calc_date") == F.lit("2026-01-27").cast("date")).count()
     assert second == run_pricing(inputs.replace(price_archive=one_row_per_sku(first)), cfg, "2026-01-20").archive.count()
+
+
+def test_backfill_uses_the_lists_of_each_date(spark, data_root, scratch):
+    from pricewright.plans.weekly_run import run_pricing
+    from pricewright.sources.snapshots import inputs_as_of, save_snapshots
+
+    inputs = load_inputs(spark, f"{data_root}/sf0.001")
+    then = inputs.replace(promos=inputs.promos.limit(0))  # no promotions in that week
+    save_snapshots(then, f"{scratch}/lists", "2026-01-13", ("promos",))
+    save_snapshots(inputs, f"{scratch}/lists", "2026-01-27", ("promos",))
+    promos = lambda date: inputs_as_of(inputs, f"{scratch}/lists", date).promos.count()
+    assert promos("2026-01-20") == 0 and promos("2026-01-06") == promos("2026-01-27") == inputs.promos.count()
+    out = backfill.weekly_backfill(inputs, ["2026-01-20"], f"{scratch}/archive", snapshots=f"{scratch}/lists")
+    promoted = inputs.promos.select("sku").distinct()
+    assert out.join(promoted, "sku", "left_semi").count() > 0
+    now = run_pricing(inputs, RunConfig().with_calc_date("2026-01-20")).archive
+    assert now.join(promoted, "sku", "left_semi").count() == 0

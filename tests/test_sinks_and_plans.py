@@ -6,9 +6,19 @@ from pyspark.sql import functions as F
 from pricewright.plans import queries
 from pricewright.plans.weekly_run import run_pricing
 from pricewright.sources import load_inputs
-from tests import builders
+from pricewright import schemas
 from pricewright.operators.joins import join_by_key
-from pricewright.sources.sinks import write_archive, write_reports, write_snapshot_csv
+from pricewright.sources import (
+    Publication,
+    read_csv,
+    read_dated,
+    read_snapshot_csv,
+    write_archive,
+    write_reports,
+    write_snapshot_csv,
+)
+from pricewright.sources.publishing import CSV
+from tests import builders
 
 
 def plan_text(df):
@@ -22,7 +32,7 @@ def test_archive_partition_rerun_replaces_only_its_date(spark, scratch):
     write_archive(a, root, "2026-01-27")
     write_archive(b, root, "2026-02-03")
     write_archive(b, root, "2026-02-03")  # a rerun of the same week
-    rows = sorted((r.sku, str(r.calc_date)) for r in spark.read.parquet(root).collect())
+    rows = sorted((r.sku, str(r.calc_date)) for r in read_dated(spark, root).collect())
     assert rows == [("x", "2026-01-27"), ("y", "2026-02-03")]
 
 
@@ -79,8 +89,8 @@ def test_publish_run_writes_dated_reports(spark, data_root, scratch):
     run = run_pricing(load_inputs(spark, f"{data_root}/sf0.001"))
     written = publish_run(run, scratch, fmt="csv")
     assert {"archive", "detail/current", "summary/all_prices", "upload/reseller"} <= set(written)
-    summary = spark.read.option("header", True).csv(written["summary/current"])
-    assert summary.count() == run.summary("current").count()
+    summary = Publication(spark, f"{scratch}/reports", "csv").read("summary/current")
+    assert summary.count() == run.summary("current").count() == written["summary/current"]
     # Floats are written with two decimals in CSV reports.
     values = [r.new_margin for r in summary.select("new_margin").limit(20).collect() if r.new_margin]
     assert all(len(v.split(".")[-1]) == 2 for v in values)
@@ -147,10 +157,11 @@ def test_command_line_run_publishes_everything(spark, data_root, scratch):
     from pricewright.__main__ import main
 
     written = main(["--tables", f"{data_root}/sf0.001", "--out", scratch, "--calc-date", "2026-02-03"])
-    archive = spark.read.parquet(written["archive"])
+    archive = read_dated(spark, f"{scratch}/archive")
     assert [str(r.calc_date) for r in archive.select("calc_date").distinct().collect()] == ["2026-02-03"]
-    assert spark.read.parquet(written["summary/all_prices"]).count() == archive.count() + \
-        spark.read.parquet(written["summary/all_prices"]).where(F.col("new_pb_IM") == 0).count()
+    prices = Publication(spark, f"{scratch}/reports").read("summary/all_prices", ["calc_date=2026-02-03"])
+    assert prices.count() == written["summary/all_prices"]
+    assert prices.count() == archive.count() + prices.where(F.col("new_pb_IM") == 0).count()
 
 
 def test_wide_price_table_is_aggregated_once_and_reused_by_the_join(spark, data_root):
@@ -175,18 +186,75 @@ def test_rows_without_a_key_are_spread_over_the_join(spark):
 
 def test_dated_writes_replace_their_date_even_when_empty(spark, scratch):
     rows = spark.createDataFrame([("A", 1.0)], "sku string, price double")
-    for write in (lambda df, day: write_archive(df, f"{scratch}/t", day),
-                  lambda df, day: write_reports({"t": df}, scratch, day)):
+    for write, read in ((lambda df, day: write_archive(df, f"{scratch}/t", day), lambda root: read_dated(spark, root)),
+                        (lambda df, day: write_reports({"t": df}, f"{scratch}/r", day),
+                         lambda root: Publication(spark, f"{scratch}/r").read("t"))):
         write(rows, "2026-01-06")
         write(rows, "2026-01-13")
         write(rows.limit(0), "2026-01-13")
-        left = spark.read.parquet(f"{scratch}/t").collect()
+        left = read(f"{scratch}/t").collect()
         assert [(r.sku, str(r.calc_date)) for r in left] == [("A", "2026-01-06")]
 
 
-def test_csv_keeps_quotes_commas_and_line_breaks(spark, scratch):
-    from pricewright.sources.tables import read_csv
-
-    rows = [('Coat "Lux", red', "a\nb", 'back\\slash'), ('"', ",", "x")]
-    write_snapshot_csv(spark.createDataFrame(rows, "brand string, season string, subcat string"), f"{scratch}/c")
-    assert sorted(map(tuple, read_csv(spark, f"{scratch}/c").collect())) == sorted(rows)
+def test_a_failed_rerun_leaves_the_old_rows(spark, scratch):
+    rows = spark.createDataFrame([("A", 1.0)], "sku string, price double")
+    broken = rows.withColumn("price", F.raise_error(F.lit("made to fail")).cast("double"))
+    for write, read in ((lambda df: write_archive(df, f"{scratch}/a", "2026-02-03"), lambda: read_dated(spark, f"{scratch}/a")),
+                        (lambda df: write_reports({"x": rows.union(rows) if df is broken else rows, "y": df}, f"{scratch}/r"),
+                         lambda: Publication(spark, f"{scratch}/r").read("x")),
+                        (lambda df: write_snapshot_csv(df, f"{scratch}/c"), lambda: read_snapshot_csv(spark, f"{scratch}/c"))):
+        write(rows)
+        with pytest.raises(Exception, match="made to fail"):
+            write(broken)
+        assert [r[0] for r in read().collect()] == ["A"]
+
+
+def test_publishing_again_replaces_the_date_in_one_folder(spark, data_root):
+    from pricewright.plans.reports import publish_reports
+    from pricewright.session import output_dir
+
+    folder = f"{data_root}/sf0.001"
+    first, second = (sorted(map(tuple, publish_reports(spark, folder).collect())) for _ in range(2))
+    assert first == second and len(first) == 15
+    reports = Publication(spark, f"{output_dir(spark, 'published', folder)}/reports")
+    assert list(reports.versions()) == ["calc_date=2026-02-03"]
+    assert ("summary", "ALL", reports.read("summary/all_prices").count()) in first
+
+
+def test_csv_keeps_every_value(spark, scratch):
+    rows = [('Coat "Lux", red', "a\nb", "back\\slash"), ('"', ",", "x"), (" lead and trail ", "\ttab\t", "\r\n and \r"),
+            ("NA", "null", "#1"), ("Größe", "外套", "'"), (None, "\\", '\\"'), (" ", "\"\"", None)]
+    frame = spark.createDataFrame(rows, "brand string, season string, subcat string")
+    write_snapshot_csv(frame, f"{scratch}/c")
+    assert sorted(map(tuple, read_snapshot_csv(spark, f"{scratch}/c").collect()), key=str) == sorted(rows, key=str)
+    write_snapshot_csv(spark.createDataFrame([("", "a", "b")], frame.schema), f"{scratch}/c")
+    assert [tuple(r) for r in read_snapshot_csv(spark, f"{scratch}/c").collect()] == [(None, "a", "b")]
+
+
+def test_csv_numbers_are_exact_and_bad_ones_fail(spark, scratch):
+    # Made-up exports: one in another column order, one with a number that is none.
+    numbers = [("a", 0.1 + 0.2, 2 ** 60), ("b", -1e-300, -1), ("c", None, None)]
+    spark.createDataFrame(numbers, "sku string, max_disc_b2b double, row_seq long").select("row_seq", "sku", "max_disc_b2b") \
+        .write.options(**CSV).csv(f"{scratch}/good")
+    got = read_csv(spark, f"{scratch}/good", schemas.PROMOS).select("sku", "max_disc_b2b", "row_seq").collect()
+    assert sorted(map(tuple, got)) == sorted(numbers)
+    spark.createDataFrame([("a", "1,5")], "sku string, max_disc_b2b string").write.options(**CSV).csv(f"{scratch}/bad")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(Exception, match="max_disc_b2b holds no double: 1,5"):
+                read_csv(spark, f"{scratch}/bad", schemas.PROMOS).collect()
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_plain_csv_files_are_split_over_tasks(spark, scratch):
+    rows = spark.range(20_000).selectExpr("CAST(id AS string) AS sku", "id AS row_seq")
+    rows.coalesce(1).write.options(**CSV).csv(f"{scratch}/big")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        split, whole = (read_csv(spark, f"{scratch}/big", schemas.PROMOS, multi_line=m) for m in (False, True))
+        assert split.rdd.getNumPartitions() > 3 and whole.rdd.getNumPartitions() == 1
+        assert split.agg(F.count("*"), F.sum("row_seq")).first() == whole.agg(F.count("*"), F.sum("row_seq")).first()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
