@@ -1,5 +1,7 @@
 """Sinks replace only their own date; plans keep the properties the run relies on at scale."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -258,3 +260,69 @@ def test_plain_csv_files_are_split_over_tasks(spark, scratch):
         assert split.agg(F.count("*"), F.sum("row_seq")).first() == whole.agg(F.count("*"), F.sum("row_seq")).first()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_price_books_in_buckets_are_joined_without_a_shuffle(spark, data_root):
+    import uuid
+
+    from pricewright.sources.buckets import store_by_sku
+
+    inputs = load_inputs(spark, f"{data_root}/sf0.001")
+    table = f"price_books_{uuid.uuid4().hex}"
+    stored = store_by_sku(inputs.price_books, table, 8)
+    assert stored.exceptAll(inputs.price_books).count() == 0 and stored.count() == inputs.price_books.count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        summary = run_pricing(inputs.replace(price_books=stored)).reseller_summary
+        lines = plan_text(summary).splitlines()
+        at = next(i for i, line in enumerate(lines) if "Bucketed: true" in line)
+        depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+        above, level = [], depth(lines[at])
+        for line in reversed(lines[:at]):
+            if depth(line) < level:
+                above.append(line.lstrip(" :+-"))
+                level = depth(line)
+        join = next(i for i, line in enumerate(above) if "SortMergeJoin" in line)
+        assert any("HashAggregate" in line for line in above[:join])
+        assert not any("Exchange" in line for line in above[:join])
+        plain = run_pricing(inputs).reseller_summary
+        assert summary.exceptAll(plain).count() == 0 and plain.exceptAll(summary).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", ["reseller_summary", "reseller_prices_from_margin", "archive_ratchet", "current_season_prices"])
+def test_no_task_gets_all_rows_without_a_sku(spark, monkeypatch, job):
+    """Each caller's join on SKU deals rows without one over all tasks."""
+    from pricewright.operators import joins, policies, price_books, promos, resellers
+    from pricewright.plans import queries
+
+    seen = []
+
+    def watched(df, lookup, key="sku", how="left"):
+        out = joins.join_by_key(df, lookup.hint("merge"), key, how)
+        # Reads the lookup's columns too, or Spark leaves out the join.
+        seen.append(out.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max(F.hash(*out.columns))))
+        return out
+
+    for module in (policies, price_books, promos, resellers):
+        monkeypatch.setattr(module, "join_by_key", watched)
+    from pricewright.operators import channels
+    monkeypatch.setattr(channels, "join_by_key", watched)
+    # Made-up catalogues in which no row has a SKU.
+    prices = [{"sku": None, "pb_im": 100.0 + i, "eur_cost_price": 50.0 + i / 7, "season": "AW25"} for i in range(800)]
+    tables = builders.inputs(spark, products=builders.products(spark, *prices), carryovers=builders.carryovers(
+        spark, *[p | {"season": "CO"} for p in prices]), **{name: builders.frame(spark, name, [row]) for name, row in {
+            "promos": {"sku": "A", "row_seq": 1}, "promo_exclusions": {"sku": "A"},
+            "price_books": {"sku": "A", "book": "09ROW1", "amount": 1.0},
+            "price_archive": {"sku": "A", "pb_im_arc": 1.0, "calc_date": dt.date(2026, 1, 27)}}.items()})
+    monkeypatch.setattr(queries, "load_inputs", lambda *_: tables)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        getattr(queries, job)(spark, "")
+        assert seen
+        for counts in seen:
+            found = [r["count"] for r in counts.collect()]
+            assert len(found) == 8 and max(found) < sum(found) / 4
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")

@@ -136,3 +136,24 @@ def test_a_base_without_its_commit_is_ignored(spark, scratch):
     assert table.read(spark).count() == 3
     table.compact_if_due(spark, every=3)
     assert table._latest_base(spark) == 2 and table.read(spark).count() == 3
+
+
+def test_registered_streams_start_anew_after_their_table_was_replaced(spark, data_root, scratch):
+    from pricewright.plans import queries
+    from pricewright.streaming import jobs
+
+    rows = spark.read.parquet(f"{data_root}/sf0.001/price_books.parquet")
+    sides = rows.where("sku < '0100'"), rows.where("sku >= '0100'").limit(500)
+    for turn, side in enumerate((*sides, sides[0])):
+        for name, parts in (("folder", 3), ("file", 1)):
+            target = f"{scratch}/{name}/price_books.parquet"
+            written = f"{scratch}/new-{name}-{turn}"
+            side.repartition(parts).write.parquet(written)
+            os.makedirs(f"{scratch}/{name}", exist_ok=True)
+            if os.path.exists(target):
+                os.rename(target, f"{scratch}/old-{name}-{turn}")
+            if name == "file":
+                written = next(f"{written}/{f}" for f in os.listdir(written) if f.endswith(".parquet"))
+            os.rename(written, target)
+            got = jobs.price_book_stream_dedupe(spark, f"{scratch}/{name}")
+            assert same(got, queries.price_book_dedupe(spark, f"{scratch}/{name}"))
