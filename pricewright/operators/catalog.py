@@ -59,13 +59,17 @@ def filter_min_age(df: DataFrame, calc_date: str, days: int = 14,
     return df.where(days_between(F.lit(calc_date).cast("date"), F.col(date_column)) > days)
 
 
+def label_seasons(df: DataFrame, cfg: RunConfig) -> DataFrame:
+    """``segment`` of every row by exact season; NULL for the carry-over season."""
+    return df.withColumn("segment", _segment_exprs(cfg)[0])
+
+
 def segment_seasons(df: DataFrame, cfg: RunConfig) -> DataFrame:
     """Label rows new, current, last or old by exact season; the carry-over season drops.
 
     Every other season, NULL and odd spellings included, is ``old``.
     """
-    segment, keep = _segment_exprs(cfg)
-    return df.withColumn("segment", segment).where(keep)
+    return label_seasons(df, cfg).where(_segment_exprs(cfg)[1])
 
 
 @per_config

@@ -15,11 +15,16 @@ def _stock_value() -> Column:
 
 
 def _sell_through() -> Column:
+    """The share of stock value sold, from the signed net movement value: sales are negative movements.
+
+    Float division: no stock and no sales is missing.
+    """
     n = F.coalesce(F.col("net_whs_value"), F.lit(0.0))
     return nan_to_null(ieee_divide(n, F.col("stock_on_hand") - n) * F.lit(-1.0))
 
 
 def _gross_margin() -> Column:
+    """IM margin; a zero IM price gives minus infinity."""
     return nan_to_null(F.lit(1.0) - ieee_divide("eur_cost_price", "pb_im"))
 
 
@@ -30,30 +35,6 @@ def _brand_cluster(reduced_brands: tuple[str, ...]) -> Column:
     return F.when(F.lower("brand").isin(*names), "reduced").otherwise("normal")
 
 
-def stock_value(df: DataFrame) -> DataFrame:
-    """``stock_on_hand = available_qty * eur_cost_price``."""
-    return df.withColumn("stock_on_hand", _stock_value())
-
-
-def sell_through(df: DataFrame) -> DataFrame:
-    """``actual_st``: the share of stock value sold, from the signed net movement value.
-
-    Sales are negative movements, so ``st = n / (stock_on_hand - n) * -1`` with a missing ``n``
-    taken as 0. Float division: no stock and no sales is missing.
-    """
-    return df.withColumn("actual_st", _sell_through())
-
-
-def gross_margin(df: DataFrame) -> DataFrame:
-    """``actual_gm_im = 1 - cost / pb_im``; a zero IM price gives minus infinity."""
-    return df.withColumn("actual_gm_im", _gross_margin())
-
-
-def brand_cluster(df: DataFrame, reduced_brands: tuple[str, ...] = ()) -> DataFrame:
-    """``ff_brand_cluster``: ``reduced`` for the listed brands (lower case), else ``normal``."""
-    return df.withColumn("ff_brand_cluster", _brand_cluster(reduced_brands))
-
-
 def ideal_margin(df: DataFrame, cfg: RunConfig) -> DataFrame:
     """``ideal_tm``: the protected margin where ``protected`` is true, else the default."""
     return df.withColumn("ideal_tm", F.when(F.col("protected"), F.lit(cfg.protected_ideal_tm))

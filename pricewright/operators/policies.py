@@ -90,21 +90,6 @@ def _ladder_rules(cfg: RunConfig) -> tuple[list, list]:
     return tm_rules, step_rules
 
 
-def season_goals(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Sell-through goal, margin floor and step cap of pace segments, by season group."""
-    return df.withColumns({"eos_st_goal": _goal(cfg, "eos_st_goal"), "eos_tm": _goal(cfg, "eos_tm"),
-                           "max_reduction": _goal(cfg, "max_reduction")})
-
-
-def ladder_targets(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """``calculated_tm`` and ``max_reduction`` of ladder segments from the first matching rung."""
-    tm_rules, step_rules = _ladder_rules(cfg)
-    return df.withColumns({
-        "calculated_tm": select_by_rules(tm_rules).cast("double"),
-        "max_reduction": F.coalesce(select_by_rules(step_rules).cast("double"), F.col("max_reduction")),
-    })
-
-
 def _season_end(cfg: RunConfig) -> Column:
     return select_by_rules(
         [(_seg(seg), F.lit(p.season_end).cast("date")) for seg, p in _pace_policies(cfg)])
@@ -117,31 +102,12 @@ def _burn_weeks(cfg: RunConfig) -> Column:
     return weeks_between(F.lit(end).cast("date"), F.lit(cfg.calc_date).cast("date"))
 
 
-def sell_through_pace(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Weeks available, weekly goal, weeks online, target to date and weeks behind target."""
-    calc = F.lit(cfg.calc_date).cast("date")
-    df = df.withColumns({
-        "possible_weeks": weeks_between(_season_end(cfg), F.col("adjusted_date")),
-        "online_weeks": round_half_even(weeks_between(calc, F.col("adjusted_date")), 0),
-    })
-    df = df.withColumn("goal_perc_st_weekly", ieee_divide("eos_st_goal", "possible_weeks"))
-    df = df.withColumn("target", nan_to_null(F.col("goal_perc_st_weekly") * F.col("online_weeks")))
-    behind = ieee_divide(nan_to_null(F.col("target") - F.col("actual_st")), "goal_perc_st_weekly")
-    return df.withColumn("weeks_behind_st",
-                         F.when(F.col("actual_st") > F.col("target"), F.lit(0.0)).otherwise(behind))
-
-
-def pace_reduction(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Margin given up for the weeks behind, capped at the segment's step."""
-    df = df.withColumn("tm_margin", nan_to_null(F.col("actual_gm_im") - F.col("eos_tm")))
-    df = df.withColumn("tm_margin_week", ieee_divide("tm_margin", _burn_weeks(cfg)))
-    df = df.withColumn("tm_reduction", nan_to_null(F.col("weeks_behind_st") * F.col("tm_margin_week")))
-    return df.withColumn("tm_reduction", keep_if(F.col("max_reduction") < F.col("tm_reduction"),
-                                                 "max_reduction", "tm_reduction"))
-
-
 def _restricted_override(cfg: RunConfig, margin: Column) -> Column:
-    """``margin``, or for the restricted group the margin of a share of list price."""
+    """``margin``, or for the restricted group the margin of a share of list price.
+
+    It overrides rather than floors. The catalogue filter removes that group, so in the standard run this
+    changes nothing.
+    """
     restricted = F.col("season_group") == cfg.restricted_group
     min_price = F.when(restricted, F.col("pb_row1") * cfg.restricted_floor_share).otherwise(F.lit(0.0))
     min_tm = F.when(restricted, nan_to_null(F.lit(1.0) - ieee_divide(
@@ -149,20 +115,6 @@ def _restricted_override(cfg: RunConfig, margin: Column) -> Column:
     return keep_if(min_price == 0, margin, min_tm)
 
 
-def restricted_margin_floor(df: DataFrame, cfg: RunConfig, margin: str = "new_margin") -> DataFrame:
-    """A restricted-group SKU takes the margin of ``restricted_floor_share`` of its list price.
-
-    It overrides rather than floors. The catalogue filter removes that group, so in the
-    standard run this changes nothing.
-    """
-    return df.withColumn(margin, _restricted_override(cfg, F.col(margin)))
-
-
-def margin_change(df: DataFrame) -> DataFrame:
-    """``tm_diff = new_margin - actual_gm_im``."""
-    return df.withColumn("tm_diff", nan_to_null(F.col("new_margin") - F.col("actual_gm_im")))
-
-
 @per_config
 def _seasonal_stages(cfg: RunConfig) -> list[dict[str, Column]]:
     """The seasonal policy as projection stages, one per level of dependency."""
@@ -263,26 +215,6 @@ def revise_seasonal_margins(df: DataFrame, cfg: RunConfig) -> DataFrame:
     return df.drop("_r", "_l")
 
 
-def revise_new_season(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Pace policy with new-season parameters."""
-    return revise_seasonal_margins(df.withColumn("segment", F.lit("new")), cfg)
-
-
-def revise_current_season(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Pace policy with current-season parameters."""
-    return revise_seasonal_margins(df.withColumn("segment", F.lit("current")), cfg)
-
-
-def revise_last_season(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Ladder policy of the last season; the margin never rises."""
-    return revise_seasonal_margins(df.withColumn("segment", F.lit("last")), cfg)
-
-
-def revise_old_season(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Deeper ladder of older seasons; a margin below its target is lifted to it."""
-    return revise_seasonal_margins(df.withColumn("segment", F.lit("old")), cfg)
-
-
 def _cover_rules(policy: CarryoverPolicy) -> list[tuple[Column, object]]:
     status, qty, cover = F.col("co_status"), F.col("available_qty"), F.col("coverage")
     out = []

@@ -7,6 +7,8 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,7 @@ from pricewright.operators.metrics import stock_metrics as metrics
 from pricewright.operators.policies import (
     previous_run_date,
     ratchet_to_archive,
+    revise_carryover,
     revise_seasonal_margins,
     seasonal_start_date,
 )
@@ -416,3 +419,31 @@ def sell_through_vs_goal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reseller_market_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far this week's reseller prices of a SKU lie apart between markets."""
     return reviews.reseller_market_gaps(_run(spark, tables_dir).reseller_summary, DEFAULT.markets)
+
+
+def pricing_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every catalogue row: its new IM price, or the rule that kept it from being priced."""
+    inputs = _inputs(spark, tables_dir)
+    return reviews.pricing_outcomes(inputs.products, inputs.carryovers, inputs.promos, inputs.brand_exclusions, DEFAULT)
+
+
+def leaked_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel prices that go live although an exclusion names the brand in another spelling."""
+    run = _run(spark, tables_dir)
+    return reviews.leaked_exclusions(run.consolidated, run.inputs.brand_exclusions)
+
+
+def rule_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What two doubtful margin rules cost against what was probably meant.
+
+    ``burn_end``: the new season's margin is spread to its own end. ``new_co_uplift``: new carry-overs that sell
+    fast may end above today's margin, as existing ones do.
+    """
+    run = _run(spark, tables_dir)
+    own_end = replace(DEFAULT, burn_end_date=DEFAULT.new.season_end)
+    uplift = tuple(replace(r, exempt_from_ceiling=r.exempt_from_ceiling or r.status == "New CO" and r.cover_below is not None)
+                   for r in DEFAULT.carryover.rules)
+    uplifted = replace(DEFAULT, carryover=replace(DEFAULT.carryover, rules=uplift))
+    new = run.seasonal_priced.where(F.col("segment") == "new")
+    return (reviews.compare_rules(new, revise_seasonal_margins, own_end, "burn_end")
+            .unionByName(reviews.compare_rules(run.carryover_priced, revise_carryover, uplifted, "new_co_uplift")))

@@ -758,6 +758,73 @@ SELECT sku, {_market_of('low_eur')} AS low_market, low_eur, {_market_of('high_eu
        {_sdiv('high_eur', 'low_eur')} - 1 AS gap FROM g
 """
 
+# Prices of all rows, whatever the run drops, from the policies over unfiltered exports.
+_ALL_DATED = f"(SELECT *, {_date10('publishing_date')} AS publishing_day FROM products)"
+_ALL_SEASONAL = _UNTAGGED_POLICY.replace(f"({PRODUCTS_INTAKE})", f"""(
+SELECT *, CASE WHEN season = 'SS26' THEN 'new' WHEN season = 'AW25' THEN 'current'
+               WHEN season = 'SS25' THEN 'last' WHEN season = 'CO' THEN NULL ELSE 'old' END AS segment FROM {_ALL_DATED})""")
+_ALL_CARRYOVERS = CARRYOVER_POLICY.replace(f"({CARRYOVERS_INTAKE})", f"""(
+SELECT * REPLACE (coalesce(received_lm, 0) AS received_lm, coalesce(returned_lm, 0) AS returned_lm, coalesce(sold_lm, 0) AS sold_lm),
+       {_date10('publishing_date')} AS publishing_day, {_date10('avg_ops_date')} AS ops_day FROM carryovers)""")
+_NEW_IM = f"""CASE WHEN {_round0(_sdiv('eur_cost_price', '(1 - new_margin)'))} < pb_row1 / 1.22::DOUBLE
+                   THEN {_round0(_sdiv('eur_cost_price', '(1 - new_margin)'))} ELSE pb_row1 / 1.22::DOUBLE END"""
+
+
+def _outcome(source: str, policy: str, last_season: str, segment: str) -> str:
+    seasonal = str(source == "products")
+    return f"""
+SELECT '{source}' AS source, sku, CASE
+    WHEN {seasonal} AND season = 'AW26' THEN 'future_season' WHEN season_group = '4. Restricted' THEN 'restricted'
+    WHEN brand = 'Torvane Outlet' THEN 'blocked_brand' WHEN publishing_day IS NULL THEN 'no_date'
+    WHEN date_diff('day', publishing_day, {CALC}) <= 14 THEN 'too_new' WHEN {seasonal} AND season = 'CO' THEN 'carryover_season'
+    WHEN {segment} IN ('last', 'old') AND new_margin IS NULL THEN 'no_margin'
+    WHEN sku IN (SELECT sku FROM promos WHERE sku IS NOT NULL) THEN 'promoted'
+    WHEN coalesce(pb_im, 0) <= 0 THEN 'no_current_price'
+    WHEN EXISTS (SELECT 1 FROM brand_exclusions e WHERE e.tier = 0 AND e.brand = lower(x.brand) AND e.season_rank = CASE
+        WHEN season = 'SS26' OR {last_season} = 'SS26' THEN 1 WHEN season = 'AW25' OR {last_season} = 'AW25' THEN 2
+        WHEN season = 'SS25' OR {last_season} = 'SS25' THEN 3 ELSE 4 END) THEN 'excluded'
+    WHEN coalesce({_NEW_IM}, 0) = 0 THEN 'no_price' ELSE 'priced' END AS outcome, {_NEW_IM} AS price
+FROM ({policy}) x"""
+
+
+PRICING_OUTCOMES_SQL = f"""
+SELECT source, sku, outcome, CASE WHEN outcome = 'priced' THEN price END AS new_pb_IM FROM (
+{_outcome('products', _ALL_SEASONAL, 'NULL', 'segment')} UNION ALL {_outcome('carryovers', _ALL_CARRYOVERS, 'last_season', "'carryover'")})
+"""
+
+
+def _leaks(channel: str, tier: int, flag: str) -> str:
+    spelling = "lower(trim({}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+    return f"""SELECT sku, brand, exc_tier_season, '{channel}' AS channel, new_pb_{channel} AS price FROM c
+WHERE {flag} = 'n' AND EXISTS (SELECT 1 FROM brand_exclusions e WHERE e.tier = {tier} AND e.season_rank::VARCHAR = c.exc_tier_season
+                               AND {spelling.format('e.brand')} = {spelling.format('c.brand')})"""
+
+
+LEAKED_EXCLUSIONS_SQL = f"""
+WITH c AS MATERIALIZED ({CONSOLIDATED_PRICES_SQL})
+{_leaks('IM', 0, 'im_exc')} UNION ALL {_leaks('CE', 3, 'ce_exc')} UNION ALL {_leaks('XSLN1', 2, 'xs_exc')}
+"""
+
+_OWN_END = SEASONAL_PRICED.replace(", DATE '2026-04-01') / 7.0", ", DATE '2026-05-01') / 7.0")
+_UPLIFTED = CARRYOVER_PRICED.replace("co_status = 'Existing CO' AND coverage < 20, false) AS exempt",
+                                     "co_status IN ('Existing CO', 'New CO') AND coverage < 20, false) AS exempt")
+
+
+def _alternative(rule: str, written: str, alternative: str, segment: str) -> str:
+    """Equal rows change alike, so the rows that are left of one side count those that change."""
+    columns = "sku, brand, co_status, season_group, available_qty, net_whs_value, pb_im, pb_row1, actual_gm_im, new_pb_IM"
+    if segment == "new":
+        columns = columns.replace("co_status", "subcat, publishing_day")
+    return f"""SELECT '{rule}' AS rule, (SELECT count(*) FROM ({written}) WHERE segment = '{segment}')::BIGINT AS rows,
+(SELECT count(*) FROM (SELECT {columns} FROM ({written}) WHERE segment = '{segment}'
+                       EXCEPT ALL SELECT {columns} FROM ({alternative}) WHERE segment = '{segment}'))::BIGINT AS rows_changed,
+(SELECT coalesce(sum(available_qty * new_pb_IM), 0) FROM ({written}) WHERE segment = '{segment}')::DOUBLE AS value_written,
+(SELECT coalesce(sum(available_qty * new_pb_IM), 0) FROM ({alternative}) WHERE segment = '{segment}')::DOUBLE AS value_alternative"""
+
+
+RULE_ALTERNATIVES_SQL = (_alternative("burn_end", SEASONAL_PRICED, _OWN_END, "new") + " UNION ALL "
+                         + _alternative("new_co_uplift", CARRYOVER_PRICED, _UPLIFTED, "carryover"))
+
 REFERENCE_SQL: dict[str, str] = {
     "catalogue_intake": CATALOGUE_INTAKE_SQL,
     "carryover_intake": CARRYOVER_INTAKE_SQL,
@@ -808,4 +875,7 @@ REFERENCE_SQL: dict[str, str] = {
     "price_book_update": PRICE_BOOK_UPDATE_SQL,
     "sell_through_vs_goal": SELL_THROUGH_VS_GOAL_SQL,
     "reseller_market_gaps": RESELLER_MARKET_GAPS_SQL,
+    "pricing_outcomes": PRICING_OUTCOMES_SQL,
+    "leaked_exclusions": LEAKED_EXCLUSIONS_SQL,
+    "rule_alternatives": RULE_ALTERNATIVES_SQL,
 }

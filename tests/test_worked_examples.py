@@ -145,3 +145,28 @@ def test_burn_end_date_option(spark):
     run = run_pricing(builders.inputs(spark, products=builders.products(spark, {})), cfg)
     row = run.summary("current").first()
     assert row.tm_reduction == pytest.approx(0.55 / (452 / 7) * 7.924, abs=1e-3)
+
+
+def test_restricted_rows_take_the_margin_of_a_share_of_list_price(spark):
+    """The catalogue filter keeps them from the policies, so here they are given to the policies directly."""
+    from pricewright.operators.metrics import stock_coverage, stock_metrics
+    from pricewright.operators.policies import revise_carryover, revise_seasonal_margins
+
+    cfg, day = RunConfig(), F.lit("2025-09-15").cast("date")
+    rows = [{"sku": f"{season}{i}", "season": season, "season_group": group, "pb_row1": row1, "eur_cost_price": 100.0}
+            for season in ("SS26", "AW25", "SS25", "AW23")
+            for i, (group, row1) in enumerate((("4. Restricted", 200.0), ("4. Restricted", 0.0), ("4. Restricted", None), ("3. Seasonal", 200.0)))]
+    seasonal = builders.products(spark, *rows).withColumns({"publishing_day": day, "segment": F.create_map(
+        *[F.lit(x) for x in ("SS26", "new", "AW25", "current", "SS25", "last", "AW23", "old")])[F.col("season")]})
+    held = builders.carryovers(spark, *[r | {"season": "CO"} for r in rows[:4]]).withColumn("ops_day", F.lit("2026-01-20").cast("date"))
+    for out in (revise_seasonal_margins(stock_metrics(seasonal, cfg), cfg),
+                revise_carryover(stock_coverage(stock_metrics(held, cfg), cfg.calc_date), cfg)):
+        got = {r.sku: (r.new_margin, r.margin_known if "margin_known" in out.columns else None) for r in out.collect()}
+        for sku, (margin, known) in got.items():
+            if sku.endswith("0"):
+                assert margin == 1 - 100.0 / (200.0 * 0.8) == 0.375
+            if sku.endswith("2"):  # no list price: the share of it is unknown, and so is the margin
+                assert margin is None
+            if sku.endswith("3"):
+                assert margin is not None and margin != 0.375
+            assert known in (None, margin is not None)
