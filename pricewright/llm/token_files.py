@@ -18,10 +18,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from pricewright.llm.common import documents, slices, text_bytes
+from pricewright.llm.common import documents, slices
 from pricewright.session import fresh_dir
 
 END = 1  # id that follows every document
@@ -30,10 +31,11 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1  # of the
 BLOCKS = "shard int, block int, doc_ids array<{}>, counts array<long>, control binary, data binary"
 
 
-class WordIds(dict):
+class WordIds:
     """Ids of words as little-endian numbers of type ``kind``, encoded when first asked for.
 
-    The tokenizer never merges across white space, so a text's ids are those of its words in turn.
+    The tokenizer never merges across white space, so a text's ids are those of its words in turn. The ids of all
+    known words stand in one array; ``places`` tells each word's number, and the number where its ids start and end.
     """
 
     def __init__(self, path: str):
@@ -42,28 +44,46 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.kind = "<u2" if max(vocabulary.values()) < 1 << 16 else "<u4"
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that close a piece of a word
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of all ``words``; they are remembered while there is room."""
-        alike: dict[int, list[str]] = {0: [], 1: [], 2: []}
-        for word in words:
-            if word not in self:
-                text = word.decode()
-                alike[1 if text.isalpha() else 2 if text[-1] in ".,;:!?" and text[:-1].isalpha() else 0].append(text)
-        ids: dict[bytes, bytes] = {}
-        for pieces, new in alike.items():
-            ids.update(zip(map(str.encode, new), self._together(new, pieces) or self._one_by_one(new)))
-        if len(self) + len(ids) <= KNOWN_WORDS:
-            self.update(ids)
-            return self
-        return ids | {w: self[w] for w in words if w in self}
-
-    def _one_by_one(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _together(self, words: list[str], pieces: int) -> list[bytes] | None:
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that close a piece of a word
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.places: dict[str, int] = {}
+        self.ids = np.array([END], self.kind)  # word 0 is the end of a text
+        self.ends = np.array([0, 1])  # word i has the ids from ends[i] to ends[i + 1]
+
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each of the distinct ``words``, and the ids and ends in which to look them up.
+
+        New words are remembered while there is room; after that their ids are for this call only.
+        """
+        places = np.fromiter((self.places.get(word, -1) for word in words), np.int64, len(words))
+        new = np.flatnonzero(places < 0)
+        if not len(new):
+            return places, self.ids, self.ends
+        alike: dict[int, list[int]] = {0: [], 1: [], 2: []}
+        for at in new.tolist():
+            word = words[at]
+            alike[1 if word.isalpha() else 2 if word[-1:] in (*".,;:!?",) and word[:-1].isalpha() else 0].append(at)
+        ids, ends, known = [self.ids], [self.ends], len(self.ends) - 1
+        for pieces, group in alike.items():
+            texts = [words[at] for at in group]
+            found, lengths = self._together(texts, pieces) or self._one_by_one(texts)
+            places[group] = known + np.arange(len(group))
+            known += len(group)
+            ids.append(found)
+            ends.append(ends[-1][-1] + np.cumsum(lengths))
+            if not len(group):
+                ends.pop()
+        all_ids, all_ends = np.concatenate(ids), np.concatenate(ends)
+        if len(all_ends) <= KNOWN_WORDS:
+            self.places.update((words[at], int(places[at])) for at in new)
+            self.ids, self.ends = all_ids, all_ends
+        return places, all_ids, all_ends
+
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], self.kind), np.array([len(ids) for ids in found], np.int64)
+
+    def _together(self, words: list[str], pieces: int) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of words that have at least ``pieces`` pieces each, encoded as one text, which is faster.
 
         If there are no more pieces than that in all, each word has just as many, and their ends tell the
@@ -72,17 +92,23 @@ class WordIds(dict):
         if not words or not pieces:
             return None
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.kind)
-        ends = np.flatnonzero(self.ends[ids]) + 1
+        ends = np.flatnonzero(self.last[ids]) + 1
         if len(ends) != pieces * len(words):
             return None
-        data, cuts = ids.tobytes(), [0, *(ends[pieces - 1::pieces] * ids.itemsize).tolist()]
-        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
-        """Ids of each text with the end id; NULL is an empty text."""
-        split = [(t or b"").split() for t in texts]
-        ids, end = self.learn(set().union(*split)), np.array(END, self.kind).tobytes()
-        return [np.frombuffer(b"".join(map(ids.__getitem__, words)) + end, self.kind) for words in split]
+        return ids, np.diff(ends[pieces - 1::pieces], prepend=0)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, each with the end id, and how many each text has; NULL is an empty text."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        places, ids, ends = self._learn(words.dictionary.to_pylist())
+        bounds = split.offsets.to_numpy()
+        bounds = bounds[1:] - bounds[0]
+        used = np.insert(places[words.indices.to_numpy()], bounds, 0)  # word 0 after each text
+        starts, lengths = ends[used], ends[used + 1] - ends[used]
+        before = np.cumsum(lengths)
+        found = ids[np.arange(before[-1] if len(before) else 0) + np.repeat(starts - before + lengths, lengths)]
+        return found, np.diff(before[bounds + np.arange(len(bounds))], prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -121,13 +147,15 @@ def _encoded(docs: DataFrame, path: str, root: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words(path)
         width = np.dtype(words.kind).itemsize
-        for batch in slices(batches):
-            ids = [t.tobytes() for t in words.encode(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([width] * len(ids), pa.int32()), pa.array(ids, pa.binary())],
+        for batch in slices(batches, 1024):
+            ids, counts = words.encode(batch.column(1))
+            ends = np.append(0, np.cumsum(counts) * width).astype(np.int32)
+            held = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([width] * len(counts), pa.int32()), held],
                                              names=["doc_id", "width", "ids"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, width int, ids binary"
-    docs.select("doc_id", text_bytes()).mapInArrow(encoded, schema).write.option("compression", "zstd").parquet(f"{root}/encoded")
+    docs.select("doc_id", "text").mapInArrow(encoded, schema).write.option("compression", "zstd").parquet(f"{root}/encoded")
     return docs.sparkSession.read.schema(schema).parquet(f"{root}/encoded")
 
 

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pricewright.llm import token_files as t
@@ -39,8 +40,11 @@ def test_files_hold_what_the_tokenizer_gives(spark, scratch, monkeypatch):
 
 def test_words_beyond_the_known_ones_are_encoded_too(monkeypatch):
     monkeypatch.setattr(t, "KNOWN_WORDS", 3)
-    words, texts = t.WordIds(PATH), [b"one two", b"three four five", b"one six", b"two one"]
+    words, texts = t.WordIds(PATH), ["one two", "three four five", "", "one six", "two one", "two, it's 4"]
     plain = Tokenizer.from_file(PATH)
-    for _ in range(2):
-        for text in texts:
-            assert words.encode([text])[0].tolist() == plain.encode(text.decode(), add_special_tokens=False).ids + [1]
+    want = [plain.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+    for size in (1, 1, 4, 6):
+        for start in range(0, len(texts), size):
+            ids, counts = words.encode(pa.array(texts)[start:start + size])
+            assert ids.tolist() == sum(want[start:start + size], []) and counts.tolist() == [len(w) for w in want[start:start + size]]
+    assert words.encode(pa.array([], pa.string()))[1].tolist() == []
