@@ -141,7 +141,8 @@ class LineIndex:
             log = self._read("references", REFERENCES, earlier).select("*", F.lit(0).alias("now"))
             log = log.drop("batch").unionByName(new.select("*", F.lit(1).alias("now")))
             before, after = F.sum(F.when(F.col("now") == 0, F.col("change")).otherwise(0)), F.sum("change")
-            by_doc = (log.join(known, KEY, "left_semi").groupBy(*KEY, "doc_id")
+            # Dealt out by document too, since one line may be in a third of them.
+            by_doc = (log.join(known, KEY, "left_semi").repartition(*KEY, "doc_id").groupBy(*KEY, "doc_id")
                       .agg((before > 0).alias("before"), (after > 0).alias("after")))
             recounted = by_doc.groupBy(*KEY).agg(F.count_if("before").alias("docs_before"), F.count_if("after").alias("docs"),
                                                  F.max(F.when(F.col("after"), F.col("doc_id"))).alias("last_doc"))
