@@ -3,12 +3,12 @@
 At each level a document draws a number for every child: ``-ln(u) / weight``, where ``u`` in (0, 1)
 is a hash of the document's id and the child's name. The smallest draw wins, so a child receives
 rows in proportion to its weight. A child's draw depends on nothing but its own name and weight;
-when a weight changes, rows move only into or out of the subtree whose weight changed.
+when a weight changes or a child comes or goes, rows move only into or out of that subtree.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -18,53 +18,67 @@ LAW = "key"
 
 
 @dataclass(frozen=True)
-class ShardTree:
-    """Regions of racks of shards; each shard is a pair of its number and its weight."""
+class Node:
+    """A shard with its number and weight, or a region or rack with its ``children``.
 
-    regions: tuple[tuple[tuple[tuple[int, float], ...], ...], ...]
+    ``name`` must differ among the children of one node and stay the same for as long as the node has rows.
+    A weight of 0 drains a shard: its rows move to others, and no other rows move but those its region or rack loses.
+    """
+
+    name: str
+    children: tuple[Node, ...] = ()
+    shard: int | None = None
+    weight: float = 1.0
+
+    @property
+    def total(self) -> float:
+        """The weight of all shards at or below this node."""
+        return self.weight if self.shard is not None else sum(child.total for child in self.children)
+
+    def shards(self) -> list[int]:
+        return [self.shard] if self.shard is not None else [s for child in self.children for s in child.shards()]
 
-    @staticmethod
-    def balanced(regions: int = 4, racks: int = 2, shards: int = 2) -> ShardTree:
-        """A tree of equal shards, numbered from 0 in the order of the tree."""
-        def number(r: int, k: int, s: int) -> int:
-            return (r * racks + k) * shards + s
-        return ShardTree(tuple(tuple(tuple((number(r, k, s), 1.0) for s in range(shards))
-                                     for k in range(racks)) for r in range(regions)))
 
-    def grown(self, weight: float = 1.0) -> ShardTree:
-        """The tree with one more shard, in a region of its own: rows move only into that shard."""
-        last = max(s for region in self.regions for rack in region for s, _ in rack)
-        return ShardTree((*self.regions, (((last + 1, weight),),)))
+def balanced_tree(regions: int = 4, racks: int = 2, shards: int = 2) -> Node:
+    """A tree of equal shards, numbered from 0 in the order of the tree."""
+    def leaf(r: int, k: int, s: int) -> Node:
+        return Node(f"shard{s}", shard=(r * racks + k) * shards + s)
+    return Node("", tuple(Node(f"region{r}", tuple(Node(f"rack{k}", tuple(leaf(r, k, s) for s in range(shards)))
+                                                   for k in range(racks))) for r in range(regions)))
 
 
-def _weight(node) -> float:
-    return node[1] if isinstance(node[0], int) else sum(_weight(child) for child in node)
+def grown_tree(tree: Node, weight: float = 1.0) -> Node:
+    """The tree with one more shard, in a region of its own: rows move only into that shard."""
+    new = max(tree.shards()) + 1
+    return replace(tree, children=(*tree.children, Node(f"added{new}", (Node("shard0", shard=new, weight=weight),))))
 
 
-def _descend(key: Column, node, path: str) -> Column:
+def _descend(key: Column, node: Node, path: str) -> Column:
     """The number of the shard that ``key`` reaches below ``node``."""
-    if isinstance(node[0], int):
-        return F.lit(node[0])
-    if len(node) == 1:
-        return _descend(key, node[0], f"{path}/0")
+    if node.shard is not None:
+        return F.lit(node.shard)
+    children = [child for child in node.children if child.total > 0]
+    if len(children) == 1:
+        return _descend(key, children[0], f"{path}/{children[0].name}")
     draws = []
-    for i, child in enumerate(node):
-        name = child[0] if isinstance(child[0], int) else i
-        u = (F.shiftrightunsigned(F.xxhash64(key, F.lit(f"{path}/{name}")), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
-        draws.append(F.struct((-F.ln(u) / F.lit(_weight(child))).alias("draw"), F.lit(i).alias("child")))
+    for i, child in enumerate(children):
+        u = (F.shiftrightunsigned(F.xxhash64(key, F.lit(f"{path}/{child.name}")), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
+        draws.append(F.struct((-F.ln(u) / F.lit(float(child.total))).alias("draw"), F.lit(i).alias("child")))
     winner = F.least(*draws)["child"]
     below = F.lit(None).cast("int")
-    for i, child in enumerate(node):
-        below = F.when(winner == i, _descend(key, child, f"{path}/{i}")).otherwise(below)
+    for i, child in enumerate(children):
+        below = F.when(winner == i, _descend(key, child, f"{path}/{child.name}")).otherwise(below)
     return below
 
 
-def shard_of(key: Column, tree: ShardTree) -> Column:
+def shard_of(key: Column, tree: Node) -> Column:
     """The shard number of a key. Equal keys share a shard; so do all NULL keys."""
-    return _descend(key, tree.regions, "")
+    if not tree.total > 0:
+        raise ValueError("no shard has a weight above 0")
+    return _descend(key, tree, "")
 
 
-def place(docs: DataFrame, tree: ShardTree, grown: ShardTree | None = None) -> DataFrame:
+def place(docs: DataFrame, tree: Node, grown: Node | None = None) -> DataFrame:
     """One row per document with its shard and its slot, which counts from 0 in each shard.
 
     ``size`` is the text's UTF-8 bytes plus one and ``text_crc32`` its checksum; a NULL text counts
@@ -92,5 +106,5 @@ def place(docs: DataFrame, tree: ShardTree, grown: ShardTree | None = None) -> D
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents on 16 equal shards, and where they would be with one shard more."""
-    tree = ShardTree.balanced()
-    return place(documents(spark, tables_dir), tree, tree.grown())
+    tree = balanced_tree()
+    return place(documents(spark, tables_dir), tree, grown_tree(tree))
