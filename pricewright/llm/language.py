@@ -114,6 +114,9 @@ def cut(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint8).reshape(-1, WINDOW), owner, np.maximum(filled, 1)
 
 
+SPARE = 4  # documents that are compared for each one chosen; some of them may lack a text
+
+
 def held_out():
     """Whether a document is kept away from training: a quarter of all ids, by their checksum."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -122,13 +125,19 @@ def held_out():
 def fit(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> LanguageModel:
     """Train on at most ``train_docs`` labelled documents of each language that are not held out.
 
-    Documents without a label or text are left out. Only windows of the chosen ones reach the driver.
+    Documents without a label or text are left out. Only windows of the chosen ones reach the driver. They are
+    those with the lowest hashes; as the size of each language tells how low these are, few others are compared.
     """
     last = F.greatest(F.octet_length("text") - WINDOW, F.lit(0))
     starts = [(last * i / (TRAIN_WINDOWS - 1)).cast("int") + 1 for i in range(TRAIN_WINDOWS)]
     windows = F.array_distinct(F.array(*[F.substring(text_bytes(), s, F.lit(WINDOW)) for s in starts]))
     chosen = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = (docs.where(~held_out() & F.col("lang").isNotNull() & (F.octet_length("text") > 0))
+    labelled = docs.where(~held_out() & F.col("lang").isNotNull())
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row a language
+    bounds = [F.lit(x) for lang, n in sizes.items()
+              for x in (lang, min(2 ** 63 - 1, int(2 ** 64 * SPARE * train_docs / n) - 2 ** 63))]
+    low = F.xxhash64("doc_id") <= F.create_map(*bounds)[F.col("lang")] if bounds else F.lit(False)
+    rows = (labelled.where(low & (F.octet_length("text") > 0))
             .select("lang", "doc_id", windows.alias("windows")).withColumn("n", chosen)
             .where(F.col("n") <= train_docs).select("lang", "windows").collect())
     languages = tuple(sorted({r.lang for r in rows}))
