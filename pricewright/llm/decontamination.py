@@ -27,6 +27,7 @@ SEED_WORDS = 3
 RARE = 8  # a seed is rare if at most so many times the documents of the item's median seed hold it
 MIN_SCORE = 0.5
 BLOCK_ITEMS = 20_000  # items that are matched in one pass over the documents
+BLOCK_BYTES = 64 << 20  # of their texts
 
 
 class Items:
@@ -46,6 +47,15 @@ class Items:
         self.sizes = np.array([len(words) for words in self.words], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.all_words = np.concatenate([np.zeros(0, np.int64), *self.words])
+        self.short: dict[int, list[int]] = {}  # items too short for a seed, by the number of their words
+        for item, words in enumerate(self.words):
+            for code in self.short_codes(words)[-1:].tolist() if len(words) < SEED_WORDS else ():
+                self.short.setdefault(code, []).append(item)
+
+    def short_codes(self, words: np.ndarray) -> np.ndarray:
+        """A number for each word, and then for each pair of words; 0 where a word is in no item."""
+        a, b = words[:-1], words[1:]
+        return np.append(words, np.where((a > 0) & (b > 0), a * (len(self.vocabulary) + 1) + b, 0))
 
     def codes(self, words: np.ndarray) -> np.ndarray:
         """A number for each run of three words; 0 where a word is in no item.
@@ -70,6 +80,16 @@ class Items:
         found = self.seeds[seed] == codes[at]
         return at[found], seed[found]
 
+    def short_hits(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each item of one or two words that stands in a text word for word, and its last place there."""
+        if not self.short:
+            return
+        codes = self.short_codes(words)
+        places = np.append(np.arange(len(words)), np.arange(1, len(words)))
+        known = np.flatnonzero(np.isin(codes, list(self.short)))
+        for code, last in dict(zip(codes[known].tolist(), places[known].tolist())).items():
+            yield from ((item, last) for item in self.short[code])
+
     def mark_rare(self, holders: dict[int, int]) -> None:
         """Tell rare seeds from those that far more documents hold than the median of the item's seeds in use."""
         held = pd.Series([holders.get(code, 0) for code in self.places[:, 0].tolist()], dtype="int64")
@@ -135,10 +155,12 @@ def _passages(items: Items, words: np.ndarray, min_score: float) -> Iterator[tup
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """One row per document and item it holds: ``doc_id``, ``item_id``, ``score``, ``last_word``.
 
-    ``last_word`` is the place of the copy's last word in the document, from 0. Items of fewer than
-    three words have no seed and are never found; NULL texts hold nothing.
+    ``last_word`` is the place of the copy's last word in the document, from 0. Items of one or two
+    words have no seed; they are found word for word, so a benchmark of single common words finds most
+    documents. NULL texts and items without words hold nothing.
     """
-    blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
+    total = benchmark.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    blocks = max(1, -(-total.items // BLOCK_ITEMS), -(-total.bytes // BLOCK_BYTES))
     numbered = benchmark.select("item_id", text_bytes(), F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block"))
     return reduce(DataFrame.unionByName, [
         _search(docs, Items([(r.item_id, r.text) for r in numbered.where(F.col("block") == block).collect()]),
@@ -162,6 +184,7 @@ def _search(docs: DataFrame, items: Items, item_kind: str, min_score: float) ->
             joined = []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 words = items.number(text)
+                found.update(((row, item), (1.0, last)) for item, last in items.short_hits(words))
                 for item, start, end in _passages(items, words, min_score):
                     joined.append((row, item, start, words[start:end]))
                     if len(joined) == 256:

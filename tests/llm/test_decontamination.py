@@ -72,3 +72,29 @@ def test_the_way_of_frequent_seeds_loses_no_copy():
         assert scores[0] == scores[1]
         pairs += len(scores[0])
     assert pairs > 20
+
+
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["yes", "No, yes!", "a b a", "b a", "ab", "a, B yes a b", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "Yes"), (2, "a b"), (3, "yes"), (4, ""), (5, "never seen")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.score, r.last_word) for r in d.contaminated(docs, tests).collect()}
+    assert got == {(0, 1, 1.0, 0), (0, 3, 1.0, 0), (1, 1, 1.0, 1), (1, 3, 1.0, 1), (2, 2, 1.0, 1), (5, 1, 1.0, 2), (5, 3, 1.0, 2), (5, 2, 1.0, 4)}
+
+
+def test_search_equals_aligning_every_item_with_every_text(spark):
+    """Texts of few different words, so that seeds are frequent and copies overlap."""
+    rng = random.Random(9)
+    items = [[f"w{rng.randrange(30)}" for _ in range(rng.randrange(8, 14))] for _ in range(8)]
+    texts = []
+    for _ in range(40):
+        copy = [w for w in rng.choice(items) if rng.random() > 0.1]
+        texts.append([f"w{rng.randrange(30)}" for _ in range(rng.randrange(12))] + copy + [f"x{rng.randrange(9)}"] * rng.randrange(9))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): round(r.score, 9) for r in d.contaminated(docs, tests).collect()}
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            score = plain_score(item, text) / len(item)
+            seeded = any(item[a:a + 3] == text[b:b + 3] for a in range(len(item) - 2) for b in range(len(text) - 2))
+            assert got.get((i, j), 0) == (round(score, 9) if seeded and score >= d.MIN_SCORE else 0), (i, j)
