@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricewright.llm.common import documents, stored
-from pricewright.llm.decontamination import contaminated
+from pricewright.llm.decontamination import SEED_WORDS, contaminated
 from pricewright.llm.language import UNDETERMINED, fit, identify
 from pricewright.llm.packing import pack_documents
 from pricewright.llm.passages import cut_passages
@@ -45,8 +45,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark's test item."""
-    return _without(docs, contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")))
+    """Drop documents that hold a benchmark's test item.
+
+    Items of one or two words are left out: documents without any connection to the benchmark hold them too.
+    """
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return _without(docs, contaminated(docs, benchmark.where(F.regexp_count("text", F.lit(r"\S+")) >= SEED_WORDS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
