@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from pricewright.llm.common import documents, slices, stored, text_bytes
+from pricewright.llm.cuckoo import CuckooFilter
 from pricewright.operators.joins import join_by_key
 from pricewright.session import fresh_dir
 from pricewright.sources.publishing import Publication
@@ -60,8 +61,6 @@ def references(changes: DataFrame) -> DataFrame:
 
 
 def _filters(table: pa.Table) -> list[CuckooFilter]:
-    from pricewright.llm.cuckoo import CuckooFilter
-
     return [CuckooFilter.from_bytes(f) for f in table["filters"][0].as_py()] if len(table) else []
 
 
@@ -76,8 +75,6 @@ def _known(keys: pa.Table, filters: pa.Table) -> pa.Table:
 
 def _updated(keys: pa.Table, filters: pa.Table) -> pa.Table:
     """The filters of one shard after its keys came and went; a further one once they are full."""
-    from pricewright.llm.cuckoo import CuckooFilter
-
     held = _filters(filters)
     if len(keys):
         values, came = keys["key"].to_numpy(), keys["came"].to_numpy()
@@ -166,8 +163,10 @@ class LineIndex:
         documents that were never committed stay whole.
         """
         refs = self._read("references", REFERENCES, self._batches())
-        # Deleted references are left in: they name lines of texts that the table no longer has.
-        drops = (refs.select(*KEY, "doc_id").join(self.repeated(min_docs), KEY).where("doc_id != last_doc")
+        # Stored first, so that Spark can split the join where a third of all documents hold one line. Deleted
+        # references are left in: they name lines of texts that the table no longer has.
+        repeated = stored(self.repeated(min_docs), "repeated-lines")
+        drops = (refs.select(*KEY, "doc_id").join(repeated, KEY).where("doc_id != last_doc")
                  .groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias("drops")))
         given = join_by_key(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes()), drops, "doc_id")
         schema = StructType([StructField("doc_id", LongType()), StructField("text", BinaryType()),
