@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +20,12 @@ from pyspark.sql.types import StructType
 CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it lies."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Write ``df`` to the new folder ``path`` and return its rows, counted while they are written."""
     seen = Observation()
@@ -46,12 +51,9 @@ class Publication:
     def versions(self) -> dict[str, str]:
         """The version that readers see of each part, by part."""
         path, files = self._records()
-        try:
-            names = sorted(f.getPath().getName() for f in files.listStatus(path))
-        except Py4JJavaError as error:
-            if "FileNotFoundException" not in error.java_exception.getClass().getName():
-                raise
+        if not files.exists(path):
             return {}
+        names = [f.getPath().getName() for f in files.listStatus(path)]
         return {part: version for part, _, version in sorted((n.rsplit(".", 2) for n in names), key=lambda n: n[1:])}
 
     def publish(self, tables: dict[str, DataFrame], part: str = "") -> dict[str, int]:

@@ -8,9 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StructField, StructType
 
+from pricewright.sources.publishing import exists
 
 
 class KeyedDeltaTable:
@@ -41,17 +41,14 @@ class KeyedDeltaTable:
 
     def _latest_base(self, spark: SparkSession) -> int | None:
         """Batch id covered by the newest base that was written to its end, as noted in ``_committed``."""
-        try:
-            return spark.read.schema("upto long").parquet(f"{self.path}/_committed").agg(F.max("upto")).first()[0]
-        except AnalysisException:
+        if not exists(spark, f"{self.path}/_committed"):
             return None
+        return spark.read.schema("upto long").parquet(f"{self.path}/_committed").agg(F.max("upto")).first()[0]
 
     def _deltas(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema(StructType(self.schema.fields + [StructField("batch_id", LongType())])) \
-                .parquet(self.path)
-        except AnalysisException:
+        if not exists(spark, self.path):
             return None
+        return spark.read.schema(StructType(self.schema.fields + [StructField("batch_id", LongType())])).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table: the latest compacted base plus newer deltas, reduced to one row per key."""
