@@ -36,7 +36,7 @@ def _largest(mask: int, room: int) -> int:
 def best_fit(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int], list[int], list[int]]:
     """Sequence and offset of each piece, and the length of each sequence.
 
-    ``sizes`` must fall and fit the longest length. Ties go to the sequence opened last.
+    ``sizes`` must fall and fit the longest length. Ties go to the sequence that was filled last.
     """
     waiting = np.bincount(sizes, minlength=1).tolist() if sizes else []
     sized = sum(1 << size for size, n in enumerate(waiting) if n)  # bit s: a piece of s tokens waits

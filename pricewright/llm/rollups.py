@@ -3,7 +3,8 @@
 A change is a document's image with a sign: +1 for a document that came in, -1 for one that went.
 A revised document is both: its old image with -1 and its new one with +1. Each batch of changes is
 summed into a few signed rows and committed under its own id; the totals are the sums over all
-committed batches. Committing a batch again replaces its rows, so a replay changes nothing.
+committed batches. Committing a batch again replaces its rows, so a replay changes nothing. From time
+to time the batches so far are folded into one, so that reading the totals doesn't take longer and longer.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricewright.llm.tokens import VOCABULARY, vocabulary_path, with_token_counts
+from pricewright.sources.publishing import Publication
 
 KEYS = ["source", "lang", "tokenizer"]
 DELTA_SCHEMA = "source string, lang string, tokenizer string, docs long, tokens long"
@@ -32,23 +34,49 @@ def signed_totals(changes: DataFrame, path: str, tokenizer: str = VOCABULARY) ->
 
 @dataclass(frozen=True)
 class TokenTotals:
-    """The totals kept in one folder, with one subfolder per committed batch."""
+    """The totals kept in one folder: the sums of each batch, and of all batches folded so far."""
 
     spark: SparkSession
     root: str
 
+    def _batches(self) -> Publication:
+        return Publication(self.spark, f"{self.root}/batches")
+
+    def _folded(self) -> tuple[DataFrame, set[int]]:
+        """The sums of the folded batches, and which these are. One table holds both, so they always agree."""
+        folded = Publication(self.spark, f"{self.root}/folded")
+        if not folded.versions():
+            return self.spark.createDataFrame([], DELTA_SCHEMA), set()
+        rows = folded.read(schema=f"{DELTA_SCHEMA}, batch long")
+        ids = {r.batch for r in rows.where("batch IS NOT NULL").select("batch").collect()}
+        return rows.where("batch IS NULL").drop("batch"), ids
+
+    def _sums(self) -> tuple[DataFrame, set[int]]:
+        """Totals over all committed batches, and which these are."""
+        rows, folded = self._folded()
+        new = {part: int(part.removeprefix("batch=")) for part in self._batches().versions()}
+        new = {part: batch for part, batch in new.items() if batch not in folded}
+        if new:
+            rows = rows.unionByName(self._batches().read(parts=list(new), schema=DELTA_SCHEMA).drop("batch"))
+        sums = rows.groupBy(*KEYS).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
+        return sums.where((F.col("docs") != 0) | (F.col("tokens") != 0)), folded | set(new.values())
+
     def commit(self, batch_id: int, changes: DataFrame, path: str | None = None,
                tokenizer: str = VOCABULARY) -> None:
         """Commit the changes of batch ``batch_id``, or replace what it committed before.
 
-        The batch's files appear together when its job ends. If the job is lost before that, the
-        batch counts as missing until it is committed again.
+        If the job fails, the totals stay as they were. A folded batch is final: committing it again does nothing.
         """
-        deltas = signed_totals(changes, path or vocabulary_path(tokenizer), tokenizer)
-        deltas.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}")
+        if batch_id not in self._folded()[1]:
+            deltas = signed_totals(changes, path or vocabulary_path(tokenizer), tokenizer)
+            self._batches().publish({"": deltas}, f"batch={int(batch_id)}")
+
+    def fold(self) -> None:
+        """Sum up all batches committed so far, so that later reads start from one small table."""
+        sums, batches = self._sums()
+        ids = self.spark.createDataFrame([(batch,) for batch in sorted(batches)], "batch long")
+        Publication(self.spark, f"{self.root}/folded").publish({"": sums.unionByName(ids, allowMissingColumns=True)})
 
     def totals(self) -> DataFrame:
         """Documents and tokens of each group; groups whose documents have all gone are left out."""
-        deltas = self.spark.read.schema(DELTA_SCHEMA).parquet(self.root)
-        return (deltas.groupBy(*KEYS).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
-                .where((F.col("docs") != 0) | (F.col("tokens") != 0)))
+        return self._sums()[0]

@@ -1,6 +1,8 @@
 import random
 
-from pricewright.llm.language import fit, identify
+import numpy as np
+
+from pricewright.llm.language import FILTERS, WIDTHS, WINDOW, LanguageModel, fit, identify
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 # Made-up texts from common words of each language.
@@ -30,3 +32,15 @@ def test_held_out_accuracy_and_odd_rows(spark):
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None, "")], SCHEMA)
     assert [(r.lang_pred, r.score) for r in identify(docs, fit(docs)).collect()] == [("und", 0.0)]
+
+
+def test_probabilities_equal_a_plain_convolution():
+    rng = np.random.default_rng(4)
+    tables = {w: rng.normal(size=(w, 256, FILTERS)).astype(np.float32) for w in WIDTHS}
+    model = LanguageModel(("a", "b", "c"), tables, rng.normal(size=(len(WIDTHS) * FILTERS, 3)).astype(np.float32), np.zeros(3, np.float32))
+    windows = rng.integers(0, 256, (5, WINDOW), dtype=np.uint8)
+    for window, got in zip(windows, model.probabilities(windows)):
+        pooled = [max(sum(tables[w][o, window[at + o], f] for o in range(w)) for at in range(WINDOW - 3))
+                  for w in WIDTHS for f in range(FILTERS)]
+        scores = np.exp(np.array(pooled) @ model.weights)
+        assert np.allclose(got, scores / scores.sum(), atol=1e-4)

@@ -36,3 +36,20 @@ def test_best_fit_takes_the_fullest_sequence_and_shrinks_it():
     assert best_fit([60, 50, 39, 10], (64, 100)) == ([0, 1, 0, 1], [0, 0, 60, 50], [100, 64])
     assert best_fit([64, 1], (64, 100)) == ([0, 1], [0, 0], [64, 64])
     assert best_fit([]) == ([], [], [])
+
+
+def test_best_fit_equals_trying_every_open_sequence():
+    rng = random.Random(5)
+    for _ in range(50):
+        sizes = sorted((rng.randint(1, 100) for _ in range(80)), reverse=True)
+        used, offsets = [], []
+        for size in sizes:
+            fullest = max((i for i, u in enumerate(used) if u + size <= 100), key=used.__getitem__, default=None)
+            if fullest is None:
+                fullest = len(used)
+                used.append(0)
+            offsets.append(used[fullest])
+            used[fullest] += size
+        sequence, offset, lengths = best_fit(sizes, (100,))
+        assert offset == offsets and len(lengths) == len(used)
+        assert sorted(sum(s for s, q in zip(sizes, sequence) if q == i) for i in range(len(used))) == sorted(used)
