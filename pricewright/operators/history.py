@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions import null_divide
@@ -39,6 +39,29 @@ def lowest_prior_price(consolidated: DataFrame, archive: DataFrame, calc_date: s
                     (F.col("new_pb_IM") < F.col("prior_low")).alias("is_reduction")))
 
 
+def weekly_price_alerts(priced: DataFrame, archive: DataFrame, previous_run: Column) -> DataFrame:
+    """SKUs whose IM price moved since ``previous_run`` by more margin than their policy's weekly step.
+
+    Policies limit a step from the price that stands in the price book. The price that customers saw can still
+    jump, for example if last week's prices were never loaded or the cost changed. Moves of up to 1 EUR come from
+    rounding and don't count. ``stock_effect`` is what the move does to the sales value of the stock. A repeated SKU
+    counts with its lowest price.
+    """
+    before = (archive.where((F.col("calc_date") == previous_run) & F.col("sku").isNotNull() & (F.col("pb_im_arc") > 0))
+              .groupBy("sku").agg(F.min("pb_im_arc").alias("pb_im_arc")))
+    # A condition inside the aggregate: as a filter, the price's whole formula would be repeated below the policies.
+    usable = (F.col("new_pb_IM") > 0) & F.col("eur_cost_price").isNotNull() & F.col("max_reduction").isNotNull()
+    row = F.struct("new_pb_IM", "segment", "eur_cost_price", F.abs("max_reduction").alias("max_step"))
+    now = (priced.where(F.col("sku").isNotNull()).groupBy("sku")
+           .agg(F.min(F.when(usable, row)).alias("_row"), F.sum("available_qty").alias("_stock")).select("sku", "_row.*", "_stock"))
+    moved = F.col("eur_cost_price") / F.col("pb_im_arc") - F.col("eur_cost_price") / F.col("new_pb_IM")
+    price_move = F.col("new_pb_IM") - F.col("pb_im_arc")
+    return (now.join(before, "sku").withColumn("margin_change", moved)
+            .where((F.abs("margin_change") > F.col("max_step")) & (F.abs(price_move) > 1))
+            .select("sku", "segment", "pb_im_arc", "new_pb_IM", "margin_change", "max_step",
+                    (price_move * F.coalesce("_stock", F.lit(0))).alias("stock_effect")))
+
+
 def price_history_periods(archive: DataFrame) -> DataFrame:
     """One row for each longest series of runs in which a SKU was there and none of its prices changed.
 

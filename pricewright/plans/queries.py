@@ -392,6 +392,17 @@ def lowest_prior_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.lowest_prior_price(run.consolidated, run.inputs.price_archive, DEFAULT.calc_date)
 
 
+def weekly_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs whose live IM price moves by more than a weekly step against the previous run, to check before publishing."""
+    run = _run(spark, tables_dir)
+    columns = ["segment", "sku", "brand", "season", "eur_cost_price", "max_reduction", "available_qty", "new_pb_IM", "pb_im"]
+    rows = union_segments(run.carryover_priced.select("last_season", *columns), run.seasonal_priced.select(*columns))
+    blocks_im = run.inputs.brand_exclusions.where("tier = 0")  # the other tiers would only repeat rows
+    flagged = flag_brand_exclusions(label_season_tier(rows.where(F.col("pb_im") > 0), DEFAULT), blocks_im)
+    return history.weekly_price_alerts(flagged.where(F.col("im_exc") == "n"), run.inputs.price_archive,
+                                       previous_run_date(run.inputs.price_archive, DEFAULT.calc_date))
+
+
 def price_history_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The periods in which a SKU's archived channel prices stayed the same."""
     return history.price_history_periods(_inputs(spark, tables_dir).price_archive)

@@ -700,6 +700,31 @@ SELECT n.sku, n.new_pb_IM, l.prior_low,
 FROM n LEFT JOIN l ON l.sku = n.sku
 """
 
+WEEKLY_PRICE_ALERTS_SQL = f"""
+WITH u AS (
+  SELECT segment, sku, brand, season, NULL::VARCHAR AS last_season, pb_im, eur_cost_price, abs(max_reduction) AS max_step,
+         available_qty, new_pb_IM FROM ({SEASONAL_PRICED})
+  UNION ALL
+  SELECT segment, sku, brand, season, last_season, pb_im, eur_cost_price, abs(max_reduction), available_qty, new_pb_IM
+  FROM ({CARRYOVER_PRICED})),
+t AS (
+  SELECT *, CASE WHEN 'SS26' IN (season, last_season) THEN '1' WHEN 'AW25' IN (season, last_season) THEN '2'
+                 WHEN 'SS25' IN (season, last_season) THEN '3' ELSE '4' END AS exc_tier_season
+  FROM u WHERE pb_im > 0),
+n AS (
+  SELECT *, sum(available_qty) OVER (PARTITION BY sku) AS stock,
+         new_pb_IM > 0 AND eur_cost_price IS NOT NULL AND max_step IS NOT NULL AS usable,
+         row_number() OVER (PARTITION BY sku, coalesce(usable, false) ORDER BY new_pb_IM, segment, eur_cost_price, max_step) AS place
+  FROM (SELECT t.* FROM t {_exclusion_join('e0', 0)} WHERE e0.k IS NULL)),
+b AS (
+  SELECT sku, min(pb_im_arc) AS pb_im_arc FROM price_archive
+  WHERE pb_im_arc > 0 AND calc_date = (SELECT max(calc_date) FROM price_archive WHERE calc_date < {CALC}) GROUP BY sku)
+SELECT sku, segment, pb_im_arc, new_pb_IM, eur_cost_price / pb_im_arc - eur_cost_price / new_pb_IM AS margin_change, max_step,
+       ((new_pb_IM - pb_im_arc) * coalesce(stock, 0))::DOUBLE AS stock_effect
+FROM n JOIN b USING (sku)
+WHERE usable AND place = 1 AND abs(margin_change) > max_step AND abs(new_pb_IM - pb_im_arc) > 1
+"""
+
 PRICE_HISTORY_PERIODS_SQL = """
 WITH d AS (SELECT calc_date, row_number() OVER (ORDER BY calc_date) AS run FROM (SELECT DISTINCT calc_date FROM price_archive)),
 p AS (SELECT sku, run, calc_date, max(pb_im_arc) AS im, max(pb_ce_arc) AS ce, max(pb_xsln1_arc) AS xs
@@ -870,6 +895,7 @@ REFERENCE_SQL: dict[str, str] = {
     "carryover_summary": CARRYOVER_SUMMARY_SQL,
     "consolidated_prices": CONSOLIDATED_PRICES_SQL,
     "lowest_prior_price": LOWEST_PRIOR_PRICE_SQL,
+    "weekly_price_alerts": WEEKLY_PRICE_ALERTS_SQL,
     "price_history_periods": PRICE_HISTORY_PERIODS_SQL,
     "markdown_history": MARKDOWN_HISTORY_SQL,
     "price_book_update": PRICE_BOOK_UPDATE_SQL,

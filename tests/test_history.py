@@ -2,7 +2,10 @@
 
 import datetime as dt
 
-from pricewright.operators.history import lowest_prior_price, markdown_history, price_history_periods
+import pytest
+from pyspark.sql import functions as F
+
+from pricewright.operators.history import lowest_prior_price, markdown_history, price_history_periods, weekly_price_alerts
 from pricewright.operators.reviews import reseller_market_gaps
 from pricewright.config import MARKETS
 from pricewright.sources import read_dated, write_archive
@@ -66,3 +69,15 @@ def test_market_gaps_name_the_first_of_equal_markets(spark):
     df = spark.createDataFrame(rows, "sku string, " + ", ".join(f"{n} double" for n in names))
     got = {r.sku: tuple(r)[1:] for r in reseller_market_gaps(df, MARKETS).collect()}
     assert got == {"A": ("row1", 100.0, "cn", 200.0, 1.0), "B": (None,) * 5}
+
+
+def test_price_alerts_are_moves_beyond_one_step(spark):
+    past = archive(spark, ("A", "2026-01-20", 500.0), ("A", "2026-01-27", 100.0), ("B", "2026-01-27", 100.0), ("C", "2026-01-27", 2.0),
+                   ("D", "2026-01-27", 0.0), (None, "2026-01-27", 9.0))
+    now = spark.createDataFrame(
+        [("A", 80.0, 2), ("A", 95.0, 3),  # a repeated SKU: half its price is cost, so 80 takes an eighth off its margin
+         ("B", 90.0, 1), ("C", 1.5, 1), ("D", 50.0, 1), ("E", 50.0, 1), (None, 1.0, 1)], "sku string, new_pb_IM double, available_qty long",
+    ).selectExpr("*", "'last' AS segment", "50D AS eur_cost_price", "-0.1D AS max_reduction")
+    found = weekly_price_alerts(now, past, F.lit(day("2026-01-27"))).collect()
+    assert [(r.sku, r.segment, r.pb_im_arc, r.new_pb_IM, r.stock_effect) for r in found] == [("A", "last", 100.0, 80.0, -100.0)]
+    assert found[0].margin_change == pytest.approx(-0.125)
