@@ -9,7 +9,9 @@ from pricewright.plans import queries
 from pricewright.plans.weekly_run import run_pricing
 from pricewright.sources import load_inputs
 from pricewright import schemas
-from pricewright.operators.joins import join_by_key
+from pricewright.config import PRICE_BOOK_COLUMNS
+from pricewright.operators.joins import gather_by_key, join_by_key
+from pricewright.operators.price_books import widen_price_books
 from pricewright.sources import (
     Publication,
     read_csv,
@@ -173,6 +175,41 @@ def test_wide_price_table_is_aggregated_once_and_reused_by_the_join(spark, data_
     assert text.count("ReadSchema: struct<book:string,sku:string,amount:double>") == 1
 
 
+def rows_out(plan, step):
+    """Rows that the steps of an executed plan made whose text holds ``step``."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_out(plan.executedPlan(), step)
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_out(plan.plan(), step)
+    below = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = plan.metrics().apply("numOutputRows").value() if step in plan.simpleString(1000) else 0
+    return own + sum(rows_out(p, step) for p in below)
+
+
+def test_tasks_hold_one_wide_price_row_for_each_sku(spark):
+    # Made-up price-book rows: the 18 rows of each of 200 SKUs are scattered over the input.
+    rows = [{"sku": f"S{i % 200}", "book": book, "amount": float(i % 7 + n)} for n, (book, _) in enumerate(PRICE_BOOK_COLUMNS)
+            for i in range(200)]
+    books = builders.frame(spark, "price_books", rows).repartition(12)
+    wide = widen_price_books(books)
+    found = {r.sku: r for r in wide.collect()}
+    held = rows_out(wide._jdf.queryExecution().executedPlan(), "partial_max")
+    assert len(found) == 200 and all(found[r["sku"]][dict(PRICE_BOOK_COLUMNS)[r["book"]]] == r["amount"] for r in rows)
+    assert held == 200
+
+
+def test_a_sku_with_very_many_rows_is_spread_over_tasks(spark):
+    # Made-up rows, all of one SKU.
+    rows = spark.range(0, 400_000, 1, 16).selectExpr("'A' AS sku", "CAST(id AS string) AS other")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        tasks = gather_by_key(rows).groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("count"), F.max("other")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 400_000
+
+
 def test_rows_without_a_key_are_spread_over_the_join(spark):
     rows = spark.range(4000).selectExpr("IF(id % 2 = 0, NULL, CAST(id AS string)) AS sku", "id AS available_qty")
     lookup = spark.range(4000).selectExpr("CAST(id AS string) AS sku", "id AS n").hint("merge")
