@@ -186,18 +186,41 @@ def rows_out(plan, step):
     return own + sum(rows_out(p, step) for p in below)
 
 
+# Made-up price-book rows: 18 for each of 200 SKUs.
+BOOK_ROWS = [{"sku": f"S{i}", "book": book, "amount": float(i % 7 + n)}
+             for n, (book, _) in enumerate(PRICE_BOOK_COLUMNS) for i in range(200)]
+
+
+def wide_rows_held(df):
+    """Wide price rows that the tasks of ``df`` held before they merged them; runs ``df``."""
+    df.collect()
+    return rows_out(df._jdf.queryExecution().executedPlan(), "partial_max(CASE WHEN (book")
+
+
 def test_tasks_hold_one_wide_price_row_for_each_sku(spark):
-    # Made-up price-book rows: the 18 rows of each of 200 SKUs are scattered over the input.
-    rows = [{"sku": f"S{i % 200}", "book": book, "amount": float(i % 7 + n)} for n, (book, _) in enumerate(PRICE_BOOK_COLUMNS)
-            for i in range(200)]
-    books = builders.frame(spark, "price_books", rows).repartition(12)
-    wide = widen_price_books(books)
-    found = {r.sku: r for r in wide.collect()}
-    held = rows_out(wide._jdf.queryExecution().executedPlan(), "partial_max")
+    rows = BOOK_ROWS
+    wide = widen_price_books(builders.frame(spark, "price_books", rows).repartition(12))
+    held, found = wide_rows_held(wide), {r.sku: r for r in wide.collect()}
     assert len(found) == 200 and all(found[r["sku"]][dict(PRICE_BOOK_COLUMNS)[r["book"]]] == r["amount"] for r in rows)
     assert held == 200
 
 
+def test_a_stream_holds_one_wide_price_row_for_each_sku(spark, scratch):
+    from pricewright.streaming.keyed import read_stream, run_to_completion
+    from pricewright.streaming.price_books import wide_book_table
+
+    builders.frame(spark, "price_books", BOOK_ROWS).repartition(12).write.parquet(f"{scratch}/in")
+    table, held = wide_book_table(f"{scratch}/wide"), []
+
+    def watched(batch):
+        held.append(wide_rows_held(out := widen_price_books(batch)))
+        return out
+
+    table.reduce_batch = watched
+    run_to_completion(table.maintain(read_stream(spark, f"{scratch}/in", schemas.PRICE_BOOKS), f"{scratch}/checkpoint"))
+    assert held == [200] and table.read(spark).count() == 200
+
+
 def test_a_sku_with_very_many_rows_is_spread_over_tasks(spark):
     # Made-up rows, all of one SKU.
     rows = spark.range(0, 400_000, 1, 16).selectExpr("'A' AS sku", "CAST(id AS string) AS other")
