@@ -221,6 +221,20 @@ def test_a_stream_holds_one_wide_price_row_for_each_sku(spark, scratch):
     assert held == [200] and table.read(spark).count() == 200
 
 
+@pytest.mark.parametrize("job", [
+    "reseller_detail",
+])
+def test_reseller_jobs_hold_one_wide_price_row_for_each_sku(spark, monkeypatch, job):
+    # Made-up catalogue rows for some of the SKUs.
+    prices = [{"sku": f"S{i}", "pb_im": 100.0 + i, "eur_cost_price": 50.0, "season": "AW25"} for i in range(40)]
+    tables = builders.inputs(spark, products=builders.products(spark, *prices),
+                             carryovers=builders.carryovers(spark, {"sku": "S50", "season": "CO"}),
+                             price_books=builders.frame(spark, "price_books", BOOK_ROWS).repartition(12))
+    monkeypatch.setattr(queries, "load_inputs", lambda *_: tables)
+    df = run_pricing(tables).reseller_detail if job == "reseller_detail" else getattr(queries, job)(spark, "")
+    assert wide_rows_held(df) == 200
+
+
 def test_a_sku_with_very_many_rows_is_spread_over_tasks(spark):
     # Made-up rows, all of one SKU.
     rows = spark.range(0, 400_000, 1, 16).selectExpr("'A' AS sku", "CAST(id AS string) AS other")
