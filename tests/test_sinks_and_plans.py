@@ -224,6 +224,7 @@ def test_a_stream_holds_one_wide_price_row_for_each_sku(spark, scratch):
 @pytest.mark.parametrize("job", [
     "reseller_detail",
     "reseller_market_gaps",
+    "reseller_prices_from_margin",
     "reseller_summary",
 ])
 def test_reseller_jobs_hold_one_wide_price_row_for_each_sku(spark, monkeypatch, job):
