@@ -7,6 +7,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pricewright import schemas
 from pricewright.config import PRICE_BOOK_COLUMNS
+from pricewright.operators.joins import gather_by_key
 from pricewright.operators.price_books import dedupe_price_book, widen_price_books
 from pricewright.streaming.keyed import KeyedDeltaTable, max_reducer, read_stream
 
@@ -24,11 +25,15 @@ def deduped_book_table(path: str) -> KeyedDeltaTable:
 
 
 def wide_book_table(path: str) -> KeyedDeltaTable:
-    """One row per SKU with each book's highest amount, kept current from price-book rows."""
-    names = [name for _, name in PRICE_BOOK_COLUMNS]
+    """One row per SKU with each book's highest amount, kept current from price-book rows.
+
+    The rows that batches left of a SKU are brought together before they are folded, so that a task's memory does
+    not follow the size of the files it reads.
+    """
+    fold = max_reducer(["sku"], [name for _, name in PRICE_BOOK_COLUMNS])
     return KeyedDeltaTable(path, ["sku"], WIDE_SCHEMA,
                            reduce_batch=widen_price_books,
-                           reduce_all=max_reducer(["sku"], names))
+                           reduce_all=lambda rows: fold(gather_by_key(rows)))
 
 
 SOURCE_SCHEMA = schemas.PRICE_BOOKS

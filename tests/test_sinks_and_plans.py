@@ -191,10 +191,10 @@ BOOK_ROWS = [{"sku": f"S{i}", "book": book, "amount": float(i % 7 + n)}
              for n, (book, _) in enumerate(PRICE_BOOK_COLUMNS) for i in range(200)]
 
 
-def wide_rows_held(df):
+def wide_rows_held(df, step="partial_max(CASE WHEN (book"):
     """Wide price rows that the tasks of ``df`` held before they merged them; runs ``df``."""
     df.collect()
-    return rows_out(df._jdf.queryExecution().executedPlan(), "partial_max(CASE WHEN (book")
+    return rows_out(df._jdf.queryExecution().executedPlan(), step)
 
 
 def test_tasks_hold_one_wide_price_row_for_each_sku(spark):
@@ -221,6 +221,15 @@ def test_a_stream_holds_one_wide_price_row_for_each_sku(spark, scratch):
     assert held == [200] and table.read(spark).count() == 200
 
 
+def test_reading_a_streamed_table_holds_one_wide_price_row_for_each_sku(spark, scratch):
+    from pricewright.streaming.price_books import wide_book_table
+
+    table = wide_book_table(f"{scratch}/wide")
+    for batch in range(3):
+        table.write_batch(builders.frame(spark, "price_books", BOOK_ROWS), batch)
+    assert wide_rows_held(table.read(spark), "partial_max(") == 200
+
+
 @pytest.mark.parametrize("job", [
     "reseller_detail",
     "reseller_market_gaps",
